@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import margin
+from ledgerloom.operators import cash, margin, statements
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.store import Store
 from ledgerloom.session import run_dir
@@ -63,3 +63,43 @@ class MarginFacts:
 
 def margin_facts(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> MarginFacts:
     return MarginFacts(RawTables(spark, data_dir), as_of)
+
+
+@dataclass
+class CashFacts:
+    """Transactions, penalties, shipments and catalogue as the cash loaders
+    give them."""
+
+    raw: RawTables
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return cash.load_transactions(self.raw.payout_rows_raw, self.raw.uploads, self.raw.shops)
+
+    @cached_property
+    def penalties(self) -> DataFrame:
+        return cash.load_penalties(self.raw.fine_rows_raw, self.raw.uploads, self.raw.shops)
+
+    @cached_property
+    def shipment_lines(self) -> DataFrame:
+        return cash.shipment_lines(self.raw.shipment_rows_raw, self.raw.uploads, self.raw.shops)
+
+    @cached_property
+    def _shipment_load(self):
+        return cash.load_shipments(self.raw.shipment_rows_raw, self.raw.uploads, self.raw.shops, self.raw.products)
+
+    @property
+    def shipments(self) -> DataFrame:
+        return self._shipment_load[0]
+
+    @property
+    def catalogue(self) -> DataFrame:
+        return self._shipment_load[1]
+
+    @property
+    def stacked(self) -> DataFrame:
+        return statements.stacked_cash_facts(self.transactions, self.penalties)
+
+
+def cash_facts(spark: SparkSession, data_dir: str) -> CashFacts:
+    return CashFacts(RawTables(spark, data_dir))

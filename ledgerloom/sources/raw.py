@@ -99,6 +99,18 @@ class RawTables:
     def fine_rows(self) -> DataFrame:
         return self.rows("fine_rows")
 
+    @property
+    def shipment_rows_raw(self) -> DataFrame:
+        return self.table("shipment_rows")
+
+    @property
+    def payout_rows_raw(self) -> DataFrame:
+        return self.table("payout_rows")
+
+    @property
+    def fine_rows_raw(self) -> DataFrame:
+        return self.table("fine_rows")
+
     @property
     def price_edits(self) -> DataFrame:
         return self.table("price_edits")
