@@ -143,6 +143,30 @@ def price_donors(products: DataFrame) -> DataFrame:
     )
 
 
+CATALOGUE_COLUMNS = ["product_id", "shop", "spu_id", "skc_id", "sku_id", "name", "spec", "declared_price", "cost_price"]
+
+
+def catalogue_table(products: DataFrame, new_products: DataFrame) -> DataFrame:
+    """The margin catalogue after a load: product_prices rows (keys with NULL
+    as '') followed by the variants the load registered (no product_id)."""
+    known = products.select(
+        F.col("product_id").cast("bigint").alias("product_id"),
+        F.col("shop_name").alias("shop"),
+        _blank_null("spu_id").alias("spu_id"),
+        _blank_null("skc_id").alias("skc_id"),
+        F.col("sku_id"),
+        F.col("name"),
+        _blank_null("spec").alias("spec"),
+        F.col("declared_price").cast(MONEY).alias("declared_price"),
+        F.col("cost_price").cast(MONEY).alias("cost_price"),
+    )
+    new = new_products.select(
+        F.lit(None).cast("bigint").alias("product_id"), "shop", "spu_id", "skc_id",
+        F.lit(None).cast("string").alias("sku_id"), "name", "spec", "declared_price", "cost_price",
+    )
+    return known.unionByName(new)
+
+
 def inherit_prices(loaded: DataFrame, products: DataFrame) -> DataFrame:
     """Variants of loaded shipments that the catalogue lacks, with the prices
     they inherit and the name of their first line."""

@@ -17,41 +17,53 @@ from ledgerloom.functions import month_start
 
 
 class Store:
-    """A folder of stored tables."""
+    """A folder of stored tables.
+
+    Every write of a table goes to a new version folder (``name/v1``,
+    ``name/v2``, ...) and becomes the current version only once complete, so
+    a job can read one version while writing the next, and a failed write
+    never damages the current one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.versions: dict[str, int] = {}
+        self.schemas: dict[str, object] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def path(self, name: str, version: int | None = None) -> str:
+        v = self.versions.get(name, 0) if version is None else version
+        return f"{self.root}/{name}/v{v}"
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(p)
+    def has(self, name: str) -> bool:
+        return name in self.versions
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in self.schemas:
+            # An empty table has no files to infer a schema from.
+            reader = reader.schema(self.schemas[name])
+        return reader.parquet(self.path(name))
 
     def write(
         self,
         name: str,
         df: DataFrame,
         partition_by: Sequence[str] | None = None,
-        mode: str = "overwrite",
+        mode: str = "errorifexists",
     ) -> DataFrame:
         """Write ``df`` as table ``name`` and return the table read back, with
         the columns in ``df``'s order."""
         columns = df.columns
+        version = self.versions.get(name, 0) + 1
         writer = df.write.mode(mode)
         if partition_by:
             # Group each task's rows by partition value so a task writes few files.
             df = df.sortWithinPartitions(*partition_by)
             writer = df.write.mode(mode).partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self.path(name, version))
+        self.versions[name] = version
+        self.schemas[name] = df.schema
         return self.read(name).select(*columns)
 
     def write_facts(self, name: str, df: DataFrame, day: str = "day") -> DataFrame:
