@@ -55,9 +55,13 @@ def _blank_null(c: str):
 
 
 def _dated(df: DataFrame, day, as_of: _dt.date) -> DataFrame:
-    return df.withColumn("_d", day).withColumn("day_defaulted", F.col("_d").isNull()).withColumn(
-        "day", F.coalesce(F.col("_d"), F.lit(as_of))
-    ).drop("_d")
+    """Add ``day`` (``as_of`` when undatable) and ``day_defaulted``."""
+    with_d = df.select("*", day.alias("_d"))
+    return with_d.select(
+        *[c for c in df.columns if c != "day"],
+        F.coalesce(F.col("_d"), F.lit(as_of)).alias("day"),
+        F.col("_d").isNull().alias("day_defaulted"),
+    )
 
 
 # --------------------------------------------------------------------------
@@ -196,14 +200,17 @@ def price_lines(loaded: DataFrame, products: DataFrame) -> DataFrame:
         F.lit(True).alias("_known"),
     )
     priced = loaded.join(known, VARIANT_KEY, "left").join(price_donors(products), ["shop", "skc_id"], "left")
-    unit_declared = F.when(F.col("_known"), F.col("cat_declared")).otherwise(F.col("donor_declared"))
-    unit_cost = F.when(F.col("_known"), F.col("cat_cost")).otherwise(F.col("donor_cost"))
-    return (
-        priced.withColumn("unit_declared", F.coalesce(unit_declared, money(0)).cast(MONEY))
-        .withColumn("unit_cost", F.coalesce(unit_cost, money(0)).cast(MONEY))
-        .withColumn("declared_total", (F.col("quantity") * F.col("unit_declared")).cast(MONEY))
-        .withColumn("cost_total", (F.col("quantity") * F.col("unit_cost")).cast(MONEY))
-        .drop("cat_declared", "cat_cost", "_known", "donor_declared", "donor_cost")
+    unit_declared = F.coalesce(
+        F.when(F.col("_known"), F.col("cat_declared")).otherwise(F.col("donor_declared")), money(0)
+    ).cast(MONEY)
+    unit_cost = F.coalesce(
+        F.when(F.col("_known"), F.col("cat_cost")).otherwise(F.col("donor_cost")), money(0)
+    ).cast(MONEY)
+    units = priced.select(*loaded.columns, unit_declared.alias("unit_declared"), unit_cost.alias("unit_cost"))
+    return units.select(
+        "*",
+        (F.col("quantity") * F.col("unit_declared")).cast(MONEY).alias("declared_total"),
+        (F.col("quantity") * F.col("unit_cost")).cast(MONEY).alias("cost_total"),
     )
 
 

@@ -124,14 +124,6 @@ def period_sums(stacked: DataFrame, by: Sequence[str] = ("period",)) -> DataFram
     return stacked.groupBy(*by).agg(*_sums())
 
 
-def _apply_manual_cost(df: DataFrame, use_manual: bool) -> DataFrame:
-    if use_manual:
-        return df.withColumn(
-            "cost", F.when(F.col("manual_cost") > 0, F.col("manual_cost")).otherwise(F.col("cost"))
-        )
-    return df
-
-
 def _m(c: str) -> Column:
     return F.col(c).cast(MONEY_SUM)
 
@@ -145,17 +137,21 @@ def shipment_metrics(df: DataFrame) -> DataFrame:
         F.col("activity") - F.col("cost") - F.col("service") - F.col("fine") - F.col("refund") - F.col("ad")
     ).cast(MONEY_SUM)
     df = df.withColumn("gross_profit", gp)
-    return (
-        df.withColumn("roi", ratio("gross_profit", "cost"))
-        .withColumn("declared_per_ticket", ratio("declared", "qty"))
-        .withColumn("profit_per_ticket", ratio("gross_profit", "qty"))
-        .withColumn("refund_rate", ratio("refund", "activity"))
-        .withColumn("actual_discount_rate", ratio("activity", "declared"))
-        .withColumn("ad_sales_ratio", ratio("ad", "activity"))
-        .withColumn("ad_profit_ratio", ratio("ad", "gross_profit"))
-        .withColumn("cost_sales_ratio", ratio("cost", "activity"))
-        .withColumn("sales_profit_rate", ratio("gross_profit", "activity"))
-    )
+    return df.select("*", *_shipment_ratios(F.col("gross_profit")))
+
+
+def _shipment_ratios(gp: Column) -> list[Column]:
+    return [
+        ratio(gp, "cost").alias("roi"),
+        ratio("declared", "qty").alias("declared_per_ticket"),
+        ratio(gp, "qty").alias("profit_per_ticket"),
+        ratio("refund", "activity").alias("refund_rate"),
+        ratio("activity", "declared").alias("actual_discount_rate"),
+        ratio("ad", "activity").alias("ad_sales_ratio"),
+        ratio("ad", gp).alias("ad_profit_ratio"),
+        ratio("cost", "activity").alias("cost_sales_ratio"),
+        ratio(gp, "activity").alias("sales_profit_rate"),
+    ]
 
 
 def payout_metrics(df: DataFrame, with_discount_diff: bool, gross_profit: bool = True) -> DataFrame:
@@ -172,27 +168,36 @@ def payout_metrics(df: DataFrame, with_discount_diff: bool, gross_profit: bool =
         ).cast(MONEY_SUM)
         df = df.withColumn("gross_profit", gp)
     diff = (ratio("income", "declared") - ratio("activity", "declared")) if with_discount_diff else F.lit(0.0)
-    return (
-        df.withColumn("roi", ratio(F.col("gross_profit"), F.col("cost") + F.col("service")))
-        .withColumn("declared_per_ticket", ratio("declared", "qty"))
-        .withColumn("profit_per_ticket", ratio("gross_profit", "qty"))
-        .withColumn("refund_rate", ratio("refund", "income"))
-        .withColumn("activity_discount", ratio("activity", "declared"))
-        .withColumn("settle_count_ratio", ratio("n", "qty"))
-        .withColumn("settle_amount_discount", ratio("income", "declared"))
-        .withColumn("settle_amount_progress", ratio("income", "activity"))
-        .withColumn("discount_diff", diff)
-        .withColumn("after_sales_rate", ratio(F.abs(F.col("fine")), F.col("income")))
-        .withColumn("delivery_fine_rate", ratio("delivery_fine", "income"))
+    gpc = F.col("gross_profit")
+    return df.select(
+        "*",
+        ratio(gpc, F.col("cost") + F.col("service")).alias("roi"),
+        ratio("declared", "qty").alias("declared_per_ticket"),
+        ratio(gpc, "qty").alias("profit_per_ticket"),
+        ratio("refund", "income").alias("refund_rate"),
+        ratio("activity", "declared").alias("activity_discount"),
+        ratio("n", "qty").alias("settle_count_ratio"),
+        ratio("income", "declared").alias("settle_amount_discount"),
+        ratio("income", "activity").alias("settle_amount_progress"),
+        diff.alias("discount_diff"),
+        ratio(F.abs(F.col("fine")), F.col("income")).alias("after_sales_rate"),
+        ratio("delivery_fine", "income").alias("delivery_fine_rate"),
     )
 
 
 def _finish_inputs(sums: DataFrame, use_manual: bool) -> DataFrame:
     """Refund magnitude after summing, manual-cost override, money types."""
-    df = _apply_manual_cost(sums, use_manual).withColumn("refund", F.abs(F.col("refund_sum")).cast(MONEY_SUM))
-    for c in ["declared", "cost", "activity", "service", "ad", "delivery_fine", "income", "subsidy", "fine"]:
-        df = df.withColumn(c, _m(c))
-    return df
+    cost = F.col("cost")
+    if use_manual:
+        cost = F.when(F.col("manual_cost") > 0, F.col("manual_cost")).otherwise(cost)
+    money_cols = ["declared", "activity", "service", "ad", "delivery_fine", "income", "subsidy", "fine"]
+    keep = [c for c in sums.columns if c not in money_cols + ["cost"]]
+    return sums.select(
+        *keep,
+        cost.cast(MONEY_SUM).alias("cost"),
+        *[_m(c).alias(c) for c in money_cols],
+        F.abs(F.col("refund_sum")).cast(MONEY_SUM).alias("refund"),
+    )
 
 
 def shipment_report(stacked: DataFrame, grain: str) -> DataFrame:
@@ -249,19 +254,7 @@ def _total(report: DataFrame, summed: Sequence[str]) -> DataFrame:
 def shipment_total(report: DataFrame) -> DataFrame:
     """Total row over listed shipment-basis rows, ratios recomputed."""
     totals = _total(report, _SHIPMENT_SUMMED)
-    gp = F.col("gross_profit")
-    df = (
-        totals.withColumn("roi", ratio(gp, "cost"))
-        .withColumn("declared_per_ticket", ratio("declared", "qty"))
-        .withColumn("profit_per_ticket", ratio(gp, "qty"))
-        .withColumn("refund_rate", ratio("refund", "activity"))
-        .withColumn("actual_discount_rate", ratio("activity", "declared"))
-        .withColumn("ad_sales_ratio", ratio("ad", "activity"))
-        .withColumn("ad_profit_ratio", ratio("ad", gp))
-        .withColumn("cost_sales_ratio", ratio("cost", "activity"))
-        .withColumn("sales_profit_rate", ratio(gp, "activity"))
-    )
-    return df.select(*SHIPMENT_REPORT)
+    return totals.select("*", *_shipment_ratios(F.col("gross_profit"))).select(*SHIPMENT_REPORT)
 
 
 def payout_total(report: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ def read_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return distinct_lines(read_table(spark, data_dir, name))
 
 
+
 def uploads_arrival(uploads: DataFrame) -> DataFrame:
     """Upload attributes every loader needs, one row per upload_id."""
     return uploads.select(
@@ -68,9 +69,14 @@ class RawTables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        # Resolving a Parquet dataset lists files and reads its footer; do it
+        # once per table.
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     def rows(self, name: str) -> DataFrame:
         return read_rows(self.spark, self.data_dir, name)
