@@ -261,3 +261,28 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten dated (stock order, day) pairs of loaded cash transactions."""
     t = cash_facts(spark, data_dir).transactions.filter(F.col("day").isNotNull())
     return t.select("stock_order", "day").distinct().orderBy(F.col("day").desc(), "stock_order").limit(10)
+
+
+def export_csv(
+    spark: SparkSession, data_dir: str, kind: str = "transactions", shop: str | None = None,
+    keyword: str | None = "WB25",
+) -> DataFrame:
+    """Write a search result as a UTF-8 CSV file with byte-order mark under
+    the shared folder and return the file read back line by line.
+
+    ``keyword`` filters the stock order of transactions and shipments, the
+    violation id of penalties and the SPU of products.
+    """
+    from ledgerloom.plans.common import new_store
+    from ledgerloom.sources.sheets import export_csv as write_csv
+
+    f = cash_facts(spark, data_dir)
+    if kind == "transactions":
+        result = search.search_transactions(f.transactions, shop, stock_order=keyword)
+    elif kind == "penalties":
+        result = search.search_penalties(f.penalties, shop, violation_id=keyword)
+    elif kind == "shipments":
+        result = search.search_shipments(f.shipments, shop=shop, stock_order=keyword)
+    else:
+        result = catalog.product_sales(f.catalogue, f.shipments, shop, spu=keyword)
+    return write_csv(spark, result, new_store(spark, "export").path(f"{kind}_export", 1))
