@@ -141,10 +141,12 @@ def statement_all_shops(stacked: DataFrame) -> DataFrame:
     return _net(agg).select("shop", "month", "day", *STATEMENT_SUMS, *STATEMENT_COUNTS, "net")
 
 
-def shop_board(summary: DataFrame, shops: DataFrame, day: _dt.date) -> DataFrame:
+def shop_board(summary: DataFrame, shops: DataFrame, day: _dt.date | None = None) -> DataFrame:
     """Every listed shop on one day, zero-filled, in display order, with net,
-    then a total row (shop and display_order NULL)."""
-    today = summary.filter(F.col("day") == F.lit(day))
+    then a total row (shop and display_order NULL).  Without a day, the
+    latest day of the summary."""
+    chosen = F.lit(day) if day is not None else summary.agg(F.max("day")).scalar()
+    today = summary.filter(F.col("day") == chosen)
     board = shop_list(shops).join(today, F.col("_shop") == F.col("shop"), "left")
     zero = money(0)
     rows = board.select(

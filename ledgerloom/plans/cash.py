@@ -13,10 +13,6 @@ from ledgerloom.operators.shops import resolve_uploads
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts
 from ledgerloom.sources.raw import RawTables
 
-# The standard day for the shop board and the standard reconciliation view.
-BOARD_DAY = _dt.date(2025, 10, 16)
-
-
 def _biggest_shop(spark: SparkSession, data_dir: str) -> str:
     """The first shop of the board (display order 1): the default shop of
     single-shop reports."""
@@ -95,10 +91,12 @@ def statement_all_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.statement_all_shops(cash_facts(spark, data_dir).stacked)
 
 
-def shop_board(spark: SparkSession, data_dir: str, day: _dt.date = BOARD_DAY) -> DataFrame:
-    """Every shop on one day with a total row."""
+def shop_board(spark: SparkSession, data_dir: str, day: _dt.date | None = None) -> DataFrame:
+    """Every shop on one day (default: the latest day of the summary) with a
+    total row."""
     f = cash_facts(spark, data_dir)
-    return statements.shop_board(statements.daily_summary(f.stacked), f.raw.shops, day)
+    summary = statements.daily_summary(f.stacked)
+    return statements.shop_board(summary, f.raw.shops, day)
 
 
 def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +200,7 @@ def shipment_stats(
     )
 
 
-def search_by_keyword(spark: SparkSession, data_dir: str, kind: str = "shipments", keyword: str = "WB2509") -> DataFrame:
+def search_by_keyword(spark: SparkSession, data_dir: str, kind: str = "shipments", keyword: str = "WB2504") -> DataFrame:
     """One keyword routed by its prefix to the matching cash search."""
     f = cash_facts(spark, data_dir)
     column = search.keyword_column(kind, keyword)
@@ -253,7 +251,8 @@ def monthly_product_sales(
 ) -> DataFrame:
     """Per product and spec of a shop-month: units, value, cost, orders."""
     f = cash_facts(spark, data_dir)
-    shop = shop if shop is not None else _biggest_shop(spark, data_dir)
+    if shop is None:
+        shop = catalog.top_shop(f.shipments, year, month)
     return catalog.monthly_product_sales(f.shipments, f.catalogue, shop, year, month)
 
 

@@ -23,7 +23,7 @@ from ledgerloom.session import run_dir
 AS_OF = _dt.date(2026, 6, 1)
 # Default report period.
 YEAR = 2025
-MONTH = 10
+MONTH = 4
 
 
 def new_store(spark: SparkSession, label: str) -> Store:

@@ -181,7 +181,7 @@ def latest_fines(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) ->
     return dashboard.latest_fines(margin_facts(spark, data_dir, as_of).ledger)
 
 
-def trace_order(spark: SparkSession, data_dir: str, q: str = "WB2509", as_of: _dt.date = AS_OF) -> DataFrame:
+def trace_order(spark: SparkSession, data_dir: str, q: str = "WB2504", as_of: _dt.date = AS_OF) -> DataFrame:
     """One keyword traced across shipments and ledger rows, newest first."""
     if not q or not q.strip():
         return spark.createDataFrame(
