@@ -87,7 +87,7 @@ def test_normalize_ids_is_idempotent(spark):
 
 
 def test_unicode_whitespace_trim(spark):
-    values = ["　 ab c\t\n", "\xa0x ", None, "  "]
+    values = ["\u3000 ab c\t\n", "\xa0x\u2009", None, "  "]
     assert one_col(spark, values, L.clean_text) == ["ab c", "x", "", ""]
     assert one_col(spark, values, L.strip_ws) == ["ab c", "x", None, ""]
 
