@@ -219,10 +219,16 @@ def load_shipments(
     """
     lines = shipment_lines(shipment_rows, uploads, shops)
     cat = full_catalogue(lines, products)
+    return price_shipments(lines, cat), cat
+
+
+def price_shipments(lines: DataFrame, cat: DataFrame) -> DataFrame:
+    """The first line of each shipment key of known shops, priced from the
+    catalogue after the load."""
     first = first_row_per_key(lines.filter(F.col("known")), SHIPMENT_KEY)
     priced = first.join(cat.select(*PRODUCT_KEY, F.col("unit_price").alias("_unit")), PRODUCT_KEY, "left")
     unit = F.coalesce(F.col("_unit"), money(0)).cast(MONEY)
     shipments = priced.withColumn("unit_price", unit).withColumn(
         "total_amount", (F.col("quantity") * F.col("unit_price")).cast(MONEY)
     )
-    return shipments.select(*SHIPMENT_COLUMNS, "uploaded_at"), cat
+    return shipments.select(*SHIPMENT_COLUMNS, "uploaded_at")

@@ -17,24 +17,38 @@ LATEST_FINES = 5
 
 def headline_kpis(shipments: DataFrame, ledger: DataFrame, daily_inputs: DataFrame, as_of: _dt.date) -> DataFrame:
     """Today's activity, units and income, and pending = all-time activity
-    minus all-time income; one row over all shops, empty sums 0."""
-    today = F.lit(as_of)
-    d = daily_inputs.agg(
-        F.sum(F.when(F.col("day") == today, F.col("activity"))).alias("today_activity"),
-        F.sum("activity").alias("all_activity"),
+    minus all-time income; one row over all shops, empty sums 0.
+
+    The three inputs are stacked and summed in one global aggregate."""
+    today = F.col("day") == F.lit(as_of)
+    zero = money(0)
+    d = daily_inputs.select(
+        F.when(today, F.col("activity")).otherwise(zero).alias("today_activity"),
+        F.lit(0).cast(LongType()).alias("today_units"),
+        zero.alias("today_income"),
+        F.col("activity").alias("activity"),
+        zero.alias("income"),
     )
-    s = shipments.agg(F.sum(F.when(F.col("day") == today, F.col("quantity"))).alias("today_units"))
-    l = ledger.agg(
-        F.sum(F.when(F.col("day") == today, F.col("income"))).alias("today_income"),
-        F.sum("income").alias("all_income"),
+    s = shipments.select(
+        zero.alias("today_activity"),
+        F.when(today, F.col("quantity")).otherwise(F.lit(0)).cast(LongType()).alias("today_units"),
+        zero.alias("today_income"), zero.alias("activity"), zero.alias("income"),
     )
-    return d.select(
-        F.coalesce("today_activity", money(0)).cast(MONEY_SUM).alias("today_activity"),
-        F.coalesce(s.scalar(), F.lit(0)).cast(LongType()).alias("today_units"),
-        F.coalesce(l.select("today_income").scalar(), money(0)).cast(MONEY_SUM).alias("today_income"),
-        (F.coalesce("all_activity", money(0)) - F.coalesce(l.select("all_income").scalar(), money(0)))
-        .cast(MONEY_SUM)
-        .alias("pending"),
+    l = ledger.select(
+        zero.alias("today_activity"), F.lit(0).cast(LongType()).alias("today_units"),
+        F.when(today, F.col("income")).otherwise(zero).alias("today_income"),
+        zero.alias("activity"), F.col("income").alias("income"),
+    )
+    t = d.unionByName(s).unionByName(l).agg(
+        F.coalesce(F.sum("today_activity"), zero).cast(MONEY_SUM).alias("today_activity"),
+        F.coalesce(F.sum("today_units"), F.lit(0)).cast(LongType()).alias("today_units"),
+        F.coalesce(F.sum("today_income"), zero).cast(MONEY_SUM).alias("today_income"),
+        F.coalesce(F.sum("activity"), zero).alias("_activity"),
+        F.coalesce(F.sum("income"), zero).alias("_income"),
+    )
+    return t.select(
+        "today_activity", "today_units", "today_income",
+        (F.col("_activity") - F.col("_income")).cast(MONEY_SUM).alias("pending"),
     )
 
 
@@ -49,17 +63,14 @@ def trailing_window(
     return latest.select(start_c.alias("start"), end_c.alias("end"), "latest")
 
 
-def volume_income_trend(shipments: DataFrame, ledger: DataFrame, window: DataFrame) -> DataFrame:
-    """Units and income per day in the window; a day appears when either
-    side has rows, the missing side 0.  ``window`` is trailing_window's row."""
-    start = window.select("start").scalar()
-    end = window.select("end").scalar()
-    s = shipments.filter(F.col("day").between(start, end)).select(
+def volume_income_trend(shipments: DataFrame, ledger: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Units and income per day from ``start`` to ``end`` inclusive; a day
+    appears when either side has rows, the missing side 0."""
+    in_range = F.col("day").between(F.lit(start), F.lit(end))
+    s = shipments.filter(in_range).select(
         "day", F.col("quantity").cast(LongType()).alias("units"), money(0).alias("income")
     )
-    l = ledger.filter(F.col("day").between(start, end)).select(
-        "day", F.lit(0).cast(LongType()).alias("units"), F.col("income")
-    )
+    l = ledger.filter(in_range).select("day", F.lit(0).cast(LongType()).alias("units"), F.col("income"))
     return s.unionByName(l).groupBy("day").agg(
         F.sum("units").cast(LongType()).alias("units"),
         F.sum("income").cast(MONEY_SUM).alias("income"),

@@ -145,8 +145,12 @@ def shop_board(summary: DataFrame, shops: DataFrame, day: _dt.date | None = None
     """Every listed shop on one day, zero-filled, in display order, with net,
     then a total row (shop and display_order NULL).  Without a day, the
     latest day of the summary."""
-    chosen = F.lit(day) if day is not None else summary.agg(F.max("day")).scalar()
-    today = summary.filter(F.col("day") == chosen)
+    if day is not None:
+        today = summary.filter(F.col("day") == F.lit(day))
+    else:
+        # A global aggregate has exactly one row, so broadcasting it is safe.
+        latest = summary.agg(F.max("day").alias("day"))
+        today = summary.join(F.broadcast(latest), "day")
     board = shop_list(shops).join(today, F.col("_shop") == F.col("shop"), "left")
     zero = money(0)
     rows = board.select(

@@ -72,7 +72,7 @@ def derive_order_dates(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_
     ).distinct()
     cash_day = order_day_cash("stock_order")
     margin_day = order_day_margin("stock_order")
-    cash = orders.select(F.lit("cash").alias("rules"), "stock_order", cash_day.alias("day"), cash_day.isNull().alias("defaulted"))
+    cash = orders.select(F.lit("cash").alias("rules"), "stock_order", cash_day.alias("day"), F.lit(False).alias("defaulted"))
     marg = orders.select(
         F.lit("margin").alias("rules"), "stock_order",
         F.coalesce(margin_day, F.lit(as_of)).alias("day"), margin_day.isNull().alias("defaulted"),
@@ -91,7 +91,7 @@ def derive_posting_dates(spark: SparkSession, data_dir: str, as_of: _dt.date = A
     )
     cash_day = posting_day_cash("posted_at")
     margin_day = posting_day_margin("posted_at")
-    cash = texts.select(F.lit("cash").alias("rules"), "posted_at", cash_day.alias("day"), cash_day.isNull().alias("defaulted"))
+    cash = texts.select(F.lit("cash").alias("rules"), "posted_at", cash_day.alias("day"), F.lit(False).alias("defaulted"))
     marg = texts.select(
         F.lit("margin").alias("rules"), "posted_at",
         F.coalesce(margin_day, F.lit(as_of)).alias("day"), margin_day.isNull().alias("defaulted"),

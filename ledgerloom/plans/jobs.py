@@ -144,18 +144,25 @@ def monthly_close(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -
 # --------------------------------------------------------------------------
 
 
-def cash_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_outcomes(
+    spark: SparkSession, data_dir: str, transactions: DataFrame | None = None,
+    penalties: DataFrame | None = None, shipments: DataFrame | None = None,
+) -> DataFrame:
     """(upload_id, target, inserted, skipped, rejected) of the three cash
-    loaders over all uploads."""
+    loaders over all uploads.  Loaded tables already written can be passed in
+    and are then counted instead of loaded again."""
     f = cash_facts(spark, data_dir)
     raw = f.raw
     tx_lines = cash.transaction_lines(raw.payout_rows_raw, raw.uploads, raw.shops)
     pen_lines = cash.penalty_lines(raw.fine_rows_raw, raw.uploads, raw.shops)
     ship_lines = f.shipment_lines
+    tx = transactions if transactions is not None else f.transactions
+    pen = penalties if penalties is not None else f.penalties
+    ship = shipments if shipments is not None else f.shipments
     return (
-        uploads.outcomes("transactions", tx_lines, f.transactions, tx_lines.filter(~F.col("known")))
-        .unionByName(uploads.outcomes("penalties", pen_lines, f.penalties, pen_lines.filter(~F.col("known") | F.col("bad_amount"))))
-        .unionByName(uploads.outcomes("shipments", ship_lines, f.shipments, ship_lines.filter(~F.col("known"))))
+        uploads.outcomes("transactions", tx_lines, tx, tx_lines.filter(~F.col("known")))
+        .unionByName(uploads.outcomes("penalties", pen_lines, pen, pen_lines.filter(~F.col("known") | F.col("bad_amount"))))
+        .unionByName(uploads.outcomes("shipments", ship_lines, ship, ship_lines.filter(~F.col("known"))))
     )
 
 
@@ -196,12 +203,13 @@ class CashLoad:
 
 def run_cash_load(spark: SparkSession, data_dir: str, store: Store) -> CashLoad:
     """Load every upload under the cash rules and write the fact tables, the
-    catalogue and the stored daily summary."""
+    catalogue and the stored daily summary.  Shipments are priced from the
+    written catalogue, so the shipment lines are not worked out twice."""
     f = cash_facts(spark, data_dir)
     tx = store.write_facts("transactions", f.transactions)
     pen = store.write_facts("penalties", f.penalties)
-    ship = store.write_facts("shipments", f.shipments)
-    cat = store.write("catalogue", f.catalogue)
+    cat = store.write("catalogue", cash.full_catalogue(f.shipment_lines, f.raw.products))
+    ship = store.write_facts("shipments", cash.price_shipments(f.shipment_lines, cat))
     store.write("daily_summary", statements.all_shop_summary(statements.stacked_cash_facts(tx, pen)))
     return CashLoad(store, tx, pen, ship, cat)
 
@@ -211,7 +219,8 @@ def cash_import(spark: SparkSession, data_dir: str) -> DataFrame:
     every upload, refresh the stored daily summaries, and report per upload
     and target the inserted, skipped and rejected lines."""
     load = run_cash_load(spark, data_dir, new_store(spark, "cash-import"))
-    out = load.store.write("load_outcomes", cash_outcomes(spark, data_dir))
+    outcomes = cash_outcomes(spark, data_dir, load.transactions, load.penalties, load.shipments)
+    out = load.store.write("load_outcomes", outcomes)
     return out.select("upload_id", "target", "inserted", "skipped", "rejected")
 
 

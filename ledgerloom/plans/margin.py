@@ -119,8 +119,12 @@ def volume_income_trend(
 ) -> DataFrame:
     """Units and income per day over the dashboard range."""
     f = margin_facts(spark, data_dir, as_of)
-    window = dashboard.trailing_window(f.shipments, as_of, start, end)
-    return dashboard.volume_income_trend(f.shipments, f.ledger, window)
+    if start is None or end is None:
+        # The default range needs the latest shipment day: one value, read
+        # once, so the report's own plan filters on plain dates.
+        window = dashboard.trailing_window(f.shipments, as_of, start, end).first()
+        start, end = window["start"], window["end"]
+    return dashboard.volume_income_trend(f.shipments, f.ledger, start, end)
 
 
 def shop_volume_share(
