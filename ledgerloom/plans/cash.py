@@ -46,6 +46,12 @@ def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.discover_products(f.shipment_lines, f.raw.products)
 
 
+def cash_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash catalogue after a load: one row per (shop, spu_id, spec),
+    product_prices first, discovered products flagged."""
+    return cash_facts(spark, data_dir).catalogue
+
+
 def attach_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's shop resolved against the shop list."""
     raw = RawTables(spark, data_dir)

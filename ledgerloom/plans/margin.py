@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerloom.functions import MONEY, in_period
+from ledgerloom.functions import MONEY, MONEY_SUM, in_period
 from ledgerloom.operators import catalog, dashboard, margin
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR, margin_facts
 from ledgerloom.sources.raw import RawTables
@@ -47,6 +47,24 @@ def inherit_prices(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF)
     )
 
 
+def margin_catalogue(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The catalogue after a margin load: product_prices rows and the
+    variants the load registered (those have no product_id yet)."""
+    f = margin_facts(spark, data_dir, as_of)
+    loaded = margin.dedupe_shipments(margin.shipment_lines(f.raw.table("shipment_rows"), f.raw.uploads))
+    return margin.catalogue_table(f.raw.products, margin.inherit_prices(loaded, f.raw.products))
+
+
+def ledger_daily_summary(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per shop and day of the margin ledger: income, refunds, subsidies,
+    fines and line count -- the summary the landing-folder stream keeps."""
+    led = margin_facts(spark, data_dir, as_of).ledger
+    return led.groupBy("shop", "day").agg(
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("income", "refund", "subsidy", "fine")],
+        F.count(F.lit(1)).cast(LongType()).alias("n"),
+    )
+
+
 def price_shipments(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Unit prices and totals of every margin-loaded shipment line."""
     s = margin_facts(spark, data_dir, as_of).shipments
@@ -207,7 +225,3 @@ def trace_order(spark: SparkSession, data_dir: str, q: str = "WB2504", as_of: _d
         F.col("sku_id").alias("sku_or_skc"), "day", F.col("amount").cast(MONEY).alias("amount"),
     )
     return s.unionByName(l).orderBy(F.col("day").desc(), "side", "upload_id", "sheet_no", "row_no")
-
-
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("upload_id").agg(F.count(F.lit(1)).cast(LongType()).alias(name))

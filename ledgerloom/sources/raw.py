@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.schemas import schema
+
 POSITION = ["upload_id", "sheet_no", "row_no"]
 ROW_TABLES = ("shipment_rows", "payout_rows", "fine_rows")
 
@@ -26,10 +28,25 @@ PAYOUT_CELLS = [
 ]
 FINE_CELLS = ["violation_id", "sku_id", "goods_name", "amount_text", "currency", "posted_at"]
 
+_POSITION_TYPES = "upload_id bigint, sheet_no int, row_no bigint"
+# Row tables have a fixed layout (position plus string cells), so their
+# schemas are declared rather than read from file footers on every job.
+ROW_SCHEMAS = {
+    name: schema(_POSITION_TYPES + "".join(f", {c} string" for c in cells))
+    for name, cells in (
+        ("shipment_rows", SHIPMENT_CELLS),
+        ("payout_rows", PAYOUT_CELLS),
+        ("fine_rows", FINE_CELLS),
+    )
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table of a data folder, as stored."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in ROW_SCHEMAS:
+        reader = reader.schema(ROW_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
