@@ -15,7 +15,6 @@ from ledgerloom.functions.numbers import (
     MONEY_SUM,
     amount_or_zero,
     money,
-    money_sum,
     plain_decimal,
     quantity_cash,
     quantity_margin,
@@ -23,7 +22,6 @@ from ledgerloom.functions.numbers import (
 from ledgerloom.functions.orders import split_order_cash, split_order_margin
 from ledgerloom.functions.text import (
     clean_text,
-    contains_ci,
     filler_to_null,
     is_filler,
     normalize_id,
@@ -36,13 +34,11 @@ __all__ = [
     "amount_or_zero",
     "cash_class",
     "clean_text",
-    "contains_ci",
     "filler_to_null",
     "in_period",
     "is_filler",
     "margin_class",
     "money",
-    "money_sum",
     "month_start",
     "normalize_id",
     "order_day_cash",

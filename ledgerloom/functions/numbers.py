@@ -27,11 +27,6 @@ def amount_or_zero(c: Column | str) -> Column:
     return F.coalesce(plain_decimal(c), F.lit(0).cast(MONEY))
 
 
-def is_blank(c: Column | str) -> Column:
-    t = strip_ws(c)
-    return t.isNull() | (t == "")
-
-
 def quantity_cash(c: Column | str) -> Column:
     """A plain number truncated toward zero, else 1."""
     t = strip_ws(c)
@@ -53,6 +48,3 @@ def money(value) -> Column:
     return F.lit(value).cast(MONEY)
 
 
-def money_sum(c: Column | str) -> Column:
-    """Sum as decimal(38,4), 0 for no rows."""
-    return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM)

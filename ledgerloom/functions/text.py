@@ -38,20 +38,6 @@ def normalize_id(c: Column | str) -> Column:
     return F.regexp_replace(strip_ws(c), r"^([0-9]+)\.0$", "$1")
 
 
-def like_escape_free(pattern: str) -> str:
-    """A LIKE pattern matching text that contains ``pattern``.
-
-    '%' and '_' inside the argument keep their LIKE meaning, as the seller's
-    search boxes always allowed.
-    """
-    return f"%{pattern}%"
-
-
-def contains_ci(c: Column | str, needle: str) -> Column:
-    """Case-insensitive 'contains' with LIKE wildcards in ``needle``."""
-    return _col(c).ilike(like_escape_free(needle))
-
-
 def contains_literal_ci(c: Column | str, needle: str) -> Column:
     """Case-insensitive 'contains' treating ``needle`` as literal text."""
     return F.instr(F.lower(_col(c)), needle.lower()) > 0

@@ -147,9 +147,6 @@ def price_donors(products: DataFrame) -> DataFrame:
     )
 
 
-CATALOGUE_COLUMNS = ["product_id", "shop", "spu_id", "skc_id", "sku_id", "name", "spec", "declared_price", "cost_price"]
-
-
 def catalogue_table(products: DataFrame, new_products: DataFrame) -> DataFrame:
     """The margin catalogue after a load: product_prices rows (keys with NULL
     as '') followed by the variants the load registered (no product_id)."""

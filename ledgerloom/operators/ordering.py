@@ -1,10 +1,13 @@
-"""Order-dependent steps: first row per key and fill-down within a file.
+"""Order-dependent steps: first row per key, earliest upload per key and
+fill-down within a file.
 
-Both are written so that no single key or file has to pass through one task:
+Each is written so that no single key or file has to pass through one task:
 
-* ``first_per_key`` finds each key's earliest row with a partial (map-side)
-  aggregate, which combines a hot key's rows before the shuffle, and then
-  keeps rows by semi-joining on the winners' unique file position.
+* ``first_row_per_key`` keeps each key's earliest row with one aggregate
+  that carries the row in a struct; partial (map-side) aggregation combines
+  a hot key's rows before the shuffle.
+* ``earliest_upload_per_key`` aggregates each key's earliest upload (again
+  combined map-side) and semi-joins it back; AQE splits a skewed join side.
 * ``fill_down`` splits every file into fixed-size row buckets, fills within a
   bucket, and carries the last value of earlier buckets in through a small
   per-bucket table.
@@ -25,32 +28,6 @@ POSITION = ["upload_id", "sheet_no", "row_no"]
 FILL_BUCKET_ROWS = 1 << 16
 
 
-def first_per_key(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str] = ARRIVAL,
-    position: Sequence[str] = POSITION,
-) -> DataFrame:
-    """Rows that come first in ``order`` among rows with the same ``key``.
-
-    ``position`` must identify a row; ``order`` must end with it so there are
-    no ties.  Rows with a NULL in ``key`` never match another row and are all
-    kept.
-    """
-    key = list(key)
-    has_key = F.lit(True)
-    for k in key:
-        has_key = has_key & F.col(k).isNotNull()
-    keyed = df.filter(has_key)
-    winners = (
-        keyed.groupBy(*key)
-        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_w"))
-        .select(*[F.col(f"_w.{c}").alias(c) for c in position])
-    )
-    first = keyed.join(winners, list(position), "left_semi")
-    return first.unionByName(df.filter(~has_key))
-
-
 def first_row_per_key(
     df: DataFrame,
     key: Sequence[str],
@@ -79,57 +56,6 @@ def first_row_per_key(
     return winners.select(*[F.col(f"_w.{c}").alias(c) for c in df.columns])
 
 
-def flag_first_per_key(
-    df: DataFrame,
-    key: Sequence[str],
-    flag: str,
-    order: Sequence[str] = ARRIVAL,
-    position: Sequence[str] = POSITION,
-) -> DataFrame:
-    """``df`` with a boolean ``flag``: true on the rows ``first_per_key``
-    keeps, false on the later rows of a key."""
-    key = list(key)
-    has_key = F.lit(True)
-    for k in key:
-        has_key = has_key & F.col(k).isNotNull()
-    winners = (
-        df.filter(has_key)
-        .groupBy(*key)
-        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_w"))
-        .select(*[F.col(f"_w.{c}").alias(c) for c in position], F.lit(True).alias("_won"))
-    )
-    return (
-        df.join(winners, list(position), "left")
-        .withColumn(flag, F.when(has_key, F.coalesce(F.col("_won"), F.lit(False))).otherwise(F.lit(True)))
-        .drop("_won")
-    )
-
-
-def flag_earliest_upload(
-    df: DataFrame,
-    key: Sequence[str],
-    flag: str,
-    upload_order: Sequence[str] = ("uploaded_at", "upload_id"),
-) -> DataFrame:
-    """``df`` with a boolean ``flag``: true on rows whose upload is the
-    earliest holding their key (or whose key has a NULL), else false."""
-    key = list(key)
-    has_key = F.lit(True)
-    for k in key:
-        has_key = has_key & F.col(k).isNotNull()
-    winners = (
-        df.filter(has_key)
-        .groupBy(*key)
-        .agg(F.min(F.struct(*[F.col(c) for c in upload_order])).alias("_w"))
-        .select(*key, F.col("_w.upload_id").alias("_win_upload"))
-    )
-    joined = df.join(winners, key, "left")
-    return joined.withColumn(
-        flag,
-        F.when(has_key, F.coalesce(F.col("_win_upload") == F.col("upload_id"), F.lit(False))).otherwise(F.lit(True)),
-    ).drop("_win_upload")
-
-
 def earliest_upload_per_key(
     df: DataFrame,
     key: Sequence[str],

@@ -35,9 +35,6 @@ from ledgerloom.operators.ordering import first_row_per_key
 from ledgerloom.plans.common import AS_OF
 from ledgerloom.sources.raw import RawTables, distinct_lines, uploads_arrival
 
-RULES = ("cash", "margin")
-
-
 def coerce_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity text of payout and shipment lines as whole units, both rules."""
     raw = RawTables(spark, data_dir)

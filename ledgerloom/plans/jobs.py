@@ -20,9 +20,6 @@ from ledgerloom.plans.common import AS_OF, cash_facts, new_store
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.store import Store
 
-LEDGER_TARGETS = ("transactions", "fines")
-
-
 # --------------------------------------------------------------------------
 # Margin loads
 # --------------------------------------------------------------------------
