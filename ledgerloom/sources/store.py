@@ -57,8 +57,10 @@ class Store:
         version = self.versions.get(name, 0) + 1
         writer = df.write.mode(mode)
         if partition_by:
-            # Group each task's rows by partition value so a task writes few files.
-            df = df.sortWithinPartitions(*partition_by)
+            # Rebalance by the partition columns: AQE sizes the output tasks,
+            # splitting a large month over several tasks and merging small
+            # ones, so each partition folder gets a few well-sized files.
+            df = df.hint("rebalance", *partition_by)
             writer = df.write.mode(mode).partitionBy(*partition_by)
         writer.parquet(self.path(name, version))
         self.versions[name] = version
