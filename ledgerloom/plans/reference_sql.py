@@ -406,3 +406,143 @@ def statement_all_shops_sql() -> str:
         f"SELECT shop, month, day, {sums} FROM m GROUP BY shop, month, day\n"
         f"UNION ALL SELECT shop, month, NULL, {sums} FROM m GROUP BY shop, month"
     )
+
+
+def cash_shipments_sql() -> str:
+    """CTE cship: loaded cash shipments, priced from the catalogue after the
+    load (product_prices, then products discovered from first lines)."""
+    cell_after = f"trim(replace(split_part(cell, '，', 2), '件', ''), {WS})"
+    return f"""
+csr AS (SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM shipment_rows),
+cs1 AS (
+  SELECT s.upload_id, s.sheet_no, s.row_no, k.uploaded_at, k.shop, {_clean('s.order_cell')} AS cell,
+    {_clean('s.spu_id')} AS spu_id, {_clean('s.skc_id')} AS skc_id, {_clean('s.sku_id')} AS sku_id,
+    {_clean('s.goods_name')} AS name, {_clean('s.spec')} AS spec,
+    coalesce(CASE WHEN regexp_matches(trim(s.declared_price_text, {WS}), {PLAIN})
+      THEN TRY_CAST(trim(s.declared_price_text, {WS}) AS DECIMAL(18,4)) END, 0) AS file_declared
+  FROM csr s JOIN kup k ON s.upload_id = k.upload_id
+),
+cs2 AS (
+  SELECT *,
+    CASE WHEN contains(cell, '，') THEN trim(split_part(cell, '，', 1), {WS}) ELSE cell END AS stock_order,
+    CASE WHEN contains(cell, '，') THEN coalesce(
+      CASE WHEN regexp_matches({cell_after}, '^[0-9]+$') THEN TRY_CAST({cell_after} AS BIGINT) END, 1) ELSE 1 END AS quantity
+  FROM cs1
+),
+cs3 AS (SELECT *, {_cash_order_day('stock_order')} AS day FROM cs2),
+ccat0 AS (
+  SELECT {_clean('shop_name')} AS shop, {_clean('spu_id')} AS spu_id, {_clean('spec')} AS spec,
+    arg_min(declared_price, product_id) AS unit_price
+  FROM product_prices GROUP BY ALL
+),
+cdisc AS (
+  SELECT shop, spu_id, spec,
+    arg_min(file_declared, {{'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}}) AS unit_price
+  FROM cs3 GROUP BY ALL
+),
+ccat AS (
+  SELECT * FROM ccat0
+  UNION ALL SELECT d.* FROM cdisc d ANTI JOIN ccat0 c ON c.shop = d.shop AND c.spu_id = d.spu_id AND c.spec = d.spec
+),
+cship AS (
+  SELECT cs3.upload_id, cs3.sheet_no, cs3.row_no, cs3.uploaded_at, cs3.shop, cs3.stock_order, cs3.spu_id, cs3.skc_id,
+    cs3.sku_id, cs3.name, cs3.spec, cs3.quantity, CAST(coalesce(ccat.unit_price, 0) AS DECIMAL(18,4)) AS unit_price,
+    CAST(cs3.quantity * coalesce(ccat.unit_price, 0) AS DECIMAL(18,4)) AS total_amount, cs3.day
+  FROM cs3 LEFT JOIN ccat ON ccat.shop = cs3.shop AND ccat.spu_id = cs3.spu_id AND ccat.spec = cs3.spec
+  QUALIFY row_number() OVER (
+    PARTITION BY cs3.shop, cs3.stock_order, cs3.sku_id ORDER BY cs3.uploaded_at, cs3.upload_id, cs3.sheet_no, cs3.row_no) = 1
+)"""
+
+
+def load_cash_shipments_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + "\nSELECT upload_id, sheet_no, row_no, shop, stock_order, "
+        "spu_id, skc_id, sku_id, name, spec, quantity, unit_price, total_amount, day FROM cship"
+    )
+
+
+def reconcile_shipments_sql() -> str:
+    """reconcile_shipments for the first shop of the board, all days."""
+    first_shop = "(SELECT shop_name FROM shops ORDER BY display_order LIMIT 1)"
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + f""",
+rs AS (
+  SELECT stock_order, spu_id, spec,
+    arg_min({{'skc_id': skc_id, 'sku_id': sku_id, 'name': name, 'day': day}},
+            {{'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}}) AS f,
+    CAST(sum(quantity) AS BIGINT) AS shipped_qty, sum(total_amount) AS shipped_amount
+  FROM cship WHERE shop = {first_shop} GROUP BY ALL
+),
+rp AS (
+  SELECT stock_order, sum(amount) AS paid_amount, CAST(sum(quantity) AS BIGINT) AS paid_qty, count(*) AS paid_count
+  FROM ctx WHERE shop = {first_shop} AND txn_type = '{SALE}' GROUP BY ALL
+)
+SELECT rs.stock_order, rs.spu_id, rs.spec, f.skc_id, f.sku_id, f.name, f.day, shipped_qty, shipped_amount,
+  coalesce(paid_amount, 0) AS paid_amount, CAST(coalesce(paid_qty, 0) AS BIGINT) AS paid_qty,
+  CAST(coalesce(paid_count, 0) AS BIGINT) AS paid_count,
+  CASE WHEN shipped_amount > 0 THEN 100.0 * CAST(coalesce(paid_amount, 0) AS DOUBLE) / CAST(shipped_amount AS DOUBLE)
+       ELSE 0.0 END AS rate
+FROM rs LEFT JOIN rp ON rp.stock_order = rs.stock_order"""
+    )
+
+
+def unpaid_orders_sql(as_of=AS_OF) -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + f"""
+SELECT shop, stock_order, min(day) AS day, CAST(sum(quantity) AS BIGINT) AS shipped_qty,
+  sum(total_amount) AS shipped_amount, CAST(DATE '{as_of.isoformat()}' - min(day) AS INTEGER) AS age_days
+FROM cship s
+WHERE day IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ctx t WHERE t.shop = s.shop AND t.stock_order = s.stock_order AND t.txn_type = '{SALE}')
+GROUP BY shop, stock_order"""
+    )
+
+
+def all_shop_summary_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "\nSELECT shop, day, sum(sales) AS total_sales, sum(refunds) AS total_refunds, "
+        "sum(subsidies) AS total_subsidies, sum(penalties) AS total_after_sales FROM cstack GROUP BY GROUPING SETS ((shop, day), (day))"
+    )
+
+
+def daily_net_income_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "\nSELECT shop, day, sum(sales) + sum(subsidies) AS income, "
+        "sum(refunds) + sum(penalties) AS expense, sum(sales) + sum(subsidies) - sum(refunds) - sum(penalties) AS net "
+        "FROM cstack GROUP BY shop, day"
+    )
+
+
+def monthly_statement_sql(year: int = YEAR, month: int = MONTH) -> str:
+    """monthly_statement for all shops together."""
+    return (
+        "WITH" + cash_facts_sql() + "\nSELECT day, sum(sales) AS sales, sum(refunds) AS refunds, sum(subsidies) AS subsidies, "
+        "sum(penalties) AS penalties, CAST(sum(n_sales) AS BIGINT) AS n_sales, CAST(sum(n_refunds) AS BIGINT) AS n_refunds, "
+        "CAST(sum(n_subsidies) AS BIGINT) AS n_subsidies, CAST(sum(n_penalties) AS BIGINT) AS n_penalties, "
+        "sum(sales) + sum(subsidies) - sum(refunds) - sum(penalties) AS net "
+        f"FROM cstack WHERE {_month(year, month)} GROUP BY day ORDER BY day"
+    )
+
+
+def active_days_sql() -> str:
+    return "WITH" + cash_facts_sql() + "\nSELECT DISTINCT shop, day FROM cstack"
+
+
+def classify_transactions_sql() -> str:
+    t = f"coalesce(trim(txn_type, {WS}), '')"
+    return f"""
+WITH types AS (SELECT DISTINCT {t} AS txn_type FROM payout_rows)
+SELECT 'cash' AS rules, txn_type, CASE txn_type WHEN '{SALE}' THEN 'sale' WHEN '{REFUND}' THEN 'refund'
+  WHEN '{SUBSIDY}' THEN 'subsidy' ELSE 'ignored' END AS class FROM types
+UNION ALL
+SELECT 'margin', txn_type, CASE WHEN contains(txn_type, '售后') OR contains(txn_type, '冲回') THEN 'refund'
+  WHEN contains(txn_type, '补贴') THEN 'subsidy' ELSE 'income' END FROM types"""
+
+
+def coerce_amounts_sql() -> str:
+    return (
+        "SELECT DISTINCT ON (upload_id, sheet_no, row_no) upload_id, sheet_no, row_no, "
+        f"{_amount('amount_text')} AS amount, {_amount('coupon_text')} AS coupon, "
+        f"{_amount('store_coupon_text')} AS store_coupon, {_amount('declared_discount_text')} AS declared_discount "
+        "FROM payout_rows"
+    )

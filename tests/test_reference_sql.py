@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_rows, duck_rows
-from ledgerloom.plans import cash, margin, profit
+from ledgerloom.plans import cash, cleaning, margin, profit
 from ledgerloom.plans import reference_sql as ref
 
 CASES = {
@@ -20,6 +20,15 @@ CASES = {
     "load_cash_penalties": (cash.load_cash_penalties, ref.load_cash_penalties_sql),
     "daily_summary": (cash.daily_summary, ref.daily_summary_sql),
     "statement_all_shops": (cash.statement_all_shops, ref.statement_all_shops_sql),
+    "load_cash_shipments": (cash.load_cash_shipments, ref.load_cash_shipments_sql),
+    "reconcile_shipments": (cash.reconcile_shipments, ref.reconcile_shipments_sql),
+    "unpaid_orders": (cash.unpaid_orders, ref.unpaid_orders_sql),
+    "all_shop_summary": (cash.all_shop_summary, ref.all_shop_summary_sql),
+    "daily_net_income": (cash.daily_net_income, ref.daily_net_income_sql),
+    "monthly_statement": (cash.monthly_statement, ref.monthly_statement_sql),
+    "active_days": (cash.active_days, ref.active_days_sql),
+    "classify_transactions": (cleaning.classify_transactions, ref.classify_transactions_sql),
+    "coerce_amounts": (cleaning.coerce_amounts, ref.coerce_amounts_sql),
 }
 
 
