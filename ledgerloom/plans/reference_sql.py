@@ -546,3 +546,140 @@ def coerce_amounts_sql() -> str:
         f"{_amount('store_coupon_text')} AS store_coupon, {_amount('declared_discount_text')} AS declared_discount "
         "FROM payout_rows"
     )
+
+
+def monthly_totals_sql(year: int = YEAR, month: int = MONTH) -> str:
+    """monthly_totals for all shops together."""
+    return (
+        "WITH" + cash_facts_sql() + f""",
+m AS (SELECT * FROM cstack WHERE {_month(year, month)})
+SELECT CAST(coalesce(sum(sales), 0) AS DECIMAL(38,4)) AS sales, CAST(coalesce(sum(refunds), 0) AS DECIMAL(38,4)) AS refunds,
+  CAST(coalesce(sum(subsidies), 0) AS DECIMAL(38,4)) AS subsidies, CAST(coalesce(sum(penalties), 0) AS DECIMAL(38,4)) AS penalties,
+  CAST(coalesce(sum(n_sales + n_refunds + n_subsidies), 0) AS BIGINT) AS n_transactions,
+  CAST(coalesce(sum(n_penalties), 0) AS BIGINT) AS n_penalties,
+  coalesce(sum(sales), 0) + coalesce(sum(subsidies), 0) AS income,
+  coalesce(sum(refunds), 0) + coalesce(sum(penalties), 0) AS expense,
+  coalesce(sum(sales), 0) + coalesce(sum(subsidies), 0) - coalesce(sum(refunds), 0) - coalesce(sum(penalties), 0) AS net
+FROM m"""
+    )
+
+
+def _contains_ascii_ci(col: str, needle: str) -> str:
+    return f"contains(lower({col}), '{needle.lower()}')"
+
+
+def search_transactions_sql(stock_order: str = "WB25") -> str:
+    return (
+        "WITH" + cash_facts_sql() + f"""
+SELECT upload_id, sheet_no, row_no, shop, stock_order, order_id, sku_id, txn_type, amount, posted_at, day
+FROM ctx WHERE {_contains_ascii_ci('stock_order', stock_order)}
+ORDER BY day DESC NULLS LAST, posted_at DESC, upload_id, sheet_no, row_no"""
+    )
+
+
+def search_penalties_sql(violation_id: str = "vl") -> str:
+    return (
+        "WITH" + cash_facts_sql() + f"""
+SELECT upload_id, sheet_no, row_no, shop, violation_id, sku_id, amount, posted_at, day
+FROM cpen WHERE {_contains_ascii_ci('violation_id', violation_id)}
+ORDER BY day DESC NULLS LAST, posted_at DESC, upload_id, sheet_no, row_no"""
+    )
+
+
+def date_coverage_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + """,
+t AS (SELECT 'transactions' AS tbl, day FROM ctx UNION ALL SELECT 'penalties', day FROM cpen
+      UNION ALL SELECT 'shipments', day FROM cship)
+SELECT tbl AS "table", min(day) AS first_day, max(day) AS last_day, CAST(count(DISTINCT day) AS BIGINT) AS days,
+  CAST(count(*) FILTER (WHERE day IS NULL) AS BIGINT) AS rows_without_day
+FROM t GROUP BY tbl"""
+    )
+
+
+def available_dates_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + """,
+t AS (SELECT 'transactions' AS tbl, day FROM ctx UNION ALL SELECT 'penalties', day FROM cpen
+      UNION ALL SELECT 'shipments', day FROM cship)
+SELECT DISTINCT tbl AS "table", day FROM t WHERE day IS NOT NULL ORDER BY "table", day DESC"""
+    )
+
+
+def preview_rows_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "\nSELECT DISTINCT stock_order, day FROM ctx WHERE day IS NOT NULL "
+        "ORDER BY day DESC, stock_order LIMIT 10"
+    )
+
+
+def _trend_sql(source: str, value: str, out: str, cast: str, year: int, month: int | None) -> str:
+    label = "strftime(day, '%Y-%m-%d')" if month else "strftime(day, '%Y-%m')"
+    where = _month(year, month) if month else _year(year)
+    return f"SELECT {label} AS label, CAST(sum({value}) AS {cast}) AS {out} FROM {source} WHERE {where} GROUP BY 1 ORDER BY 1"
+
+
+def shipment_trend_sql(year: int = YEAR) -> str:
+    return "WITH" + margin_facts_sql() + "\n" + _trend_sql("ship", "quantity", "units", "BIGINT", year, None)
+
+
+def income_trend_sql(year: int = YEAR) -> str:
+    return "WITH" + margin_facts_sql() + "\n" + _trend_sql("ledger", "income", "income", "DECIMAL(38,4)", year, None)
+
+
+def shop_volume_share_sql(year: int = YEAR) -> str:
+    return (
+        "WITH" + margin_facts_sql() + f"\nSELECT shop, CAST(sum(quantity) AS BIGINT) AS units FROM ship "
+        f"WHERE {_year(year)} GROUP BY shop ORDER BY units DESC, shop"
+    )
+
+
+def funds_mix_sql(year: int = YEAR) -> str:
+    return (
+        "WITH" + margin_facts_sql() + f""",
+t AS (SELECT coalesce(sum(income), 0) AS income, abs(coalesce(sum(refund), 0)) AS refunds,
+             abs(coalesce(sum(fine), 0)) AS fines FROM ledger WHERE {_year(year)})
+SELECT 'income' AS component, CAST(income AS DECIMAL(38,4)) AS amount FROM t
+UNION ALL SELECT 'refunds', CAST(refunds AS DECIMAL(38,4)) FROM t
+UNION ALL SELECT 'fines', CAST(fines AS DECIMAL(38,4)) FROM t"""
+    )
+
+
+def filter_period_sql(year: int = YEAR, month: int = MONTH) -> str:
+    return (
+        "WITH" + margin_facts_sql() + f"\nSELECT upload_id, sheet_no, row_no, shop, day FROM ledger WHERE {_month(year, month)}"
+    )
+
+
+def headline_kpis_sql(as_of=AS_OF) -> str:
+    a = f"DATE '{as_of.isoformat()}'"
+    return (
+        "WITH" + margin_facts_sql(as_of) + f"""
+SELECT CAST(coalesce((SELECT sum(activity) FROM daily WHERE day = {a}), 0) AS DECIMAL(38,4)) AS today_activity,
+  CAST(coalesce((SELECT sum(quantity) FROM ship WHERE day = {a}), 0) AS BIGINT) AS today_units,
+  CAST(coalesce((SELECT sum(income) FROM ledger WHERE day = {a}), 0) AS DECIMAL(38,4)) AS today_income,
+  CAST(coalesce((SELECT sum(activity) FROM daily), 0) - coalesce((SELECT sum(income) FROM ledger), 0) AS DECIMAL(38,4)) AS pending"""
+    )
+
+
+def payout_profit_by_shop_month_sql(as_of=AS_OF) -> str:
+    gp = "(income - ad - cost - service - refund - subsidy - abs(fine) - delivery_fine)"
+    return (
+        "WITH" + margin_facts_sql(as_of) + f""",
+inputs AS (
+  SELECT shop, CAST(date_trunc('month', day) AS DATE) AS period, quantity AS qty, 0 AS n, cost_total AS cost,
+    0 AS service, 0 AS ad, 0 AS delivery_fine, 0 AS income, 0 AS subsidy, 0 AS refund_sum, 0 AS fine FROM ship
+  UNION ALL SELECT shop, CAST(date_trunc('month', day) AS DATE), 0, 1, 0, 0, 0, 0, income, subsidy, refund, fine FROM ledger
+  UNION ALL SELECT shop, CAST(date_trunc('month', day) AS DATE), 0, 0, 0, service, ad, delivery_fine, 0, 0, 0, 0 FROM daily
+),
+sums AS (
+  SELECT CASE WHEN grouping(shop) = 0 THEN shop END AS shop, period, CAST(sum(qty) AS BIGINT) AS qty,
+    CAST(sum(n) AS BIGINT) AS n, sum(cost) AS cost, sum(service) AS service, sum(ad) AS ad,
+    sum(delivery_fine) AS delivery_fine, sum(income) AS income, sum(subsidy) AS subsidy,
+    abs(sum(refund_sum)) AS refund, sum(fine) AS fine
+  FROM inputs GROUP BY GROUPING SETS ((shop, period), (period))
+)
+SELECT shop, period AS month, qty, income, refund, fine, cost, ad, {gp} AS gross_profit,
+  {_ratio(gp, 'cost + service')} AS roi, {_ratio('refund', 'income')} AS refund_rate, {_ratio('n', 'qty')} AS settle_count_ratio
+FROM sums WHERE income <> 0 OR qty <> 0"""
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_rows, duck_rows
-from ledgerloom.plans import cash, cleaning, margin, profit
+from ledgerloom.plans import cash, cleaning, jobs, margin, profit
 from ledgerloom.plans import reference_sql as ref
 
 CASES = {
@@ -29,6 +29,19 @@ CASES = {
     "active_days": (cash.active_days, ref.active_days_sql),
     "classify_transactions": (cleaning.classify_transactions, ref.classify_transactions_sql),
     "coerce_amounts": (cleaning.coerce_amounts, ref.coerce_amounts_sql),
+    "monthly_totals": (cash.monthly_totals, ref.monthly_totals_sql),
+    "search_transactions": (cash.search_transactions, ref.search_transactions_sql),
+    "search_penalties": (cash.search_penalties, ref.search_penalties_sql),
+    "date_coverage": (jobs.date_coverage, ref.date_coverage_sql),
+    "available_dates": (cash.available_dates, ref.available_dates_sql),
+    "preview_rows": (cash.preview_rows, ref.preview_rows_sql),
+    "shipment_trend": (margin.shipment_trend, ref.shipment_trend_sql),
+    "income_trend": (margin.income_trend, ref.income_trend_sql),
+    "shop_volume_share": (margin.shop_volume_share, ref.shop_volume_share_sql),
+    "funds_mix": (margin.funds_mix, ref.funds_mix_sql),
+    "filter_period": (margin.filter_period, ref.filter_period_sql),
+    "headline_kpis": (margin.headline_kpis, ref.headline_kpis_sql),
+    "payout_profit_by_shop_month": (profit.payout_profit_by_shop_month, ref.payout_profit_by_shop_month_sql),
 }
 
 
