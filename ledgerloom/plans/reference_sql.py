@@ -683,3 +683,212 @@ SELECT shop, period AS month, qty, income, refund, fine, cost, ad, {gp} AS gross
   {_ratio(gp, 'cost + service')} AS roi, {_ratio('refund', 'income')} AS refund_rate, {_ratio('n', 'qty')} AS settle_count_ratio
 FROM sums WHERE income <> 0 OR qty <> 0"""
     )
+
+
+# --------------------------------------------------------------------------
+# Cleaning steps, catalogue and remaining margin views
+# --------------------------------------------------------------------------
+
+_DISTINCT_SHIP = "(SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM shipment_rows)"
+_DISTINCT_PAY = "(SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM payout_rows)"
+
+
+def _cash_qty(expr: str) -> str:
+    t = f"trim({expr}, {WS})"
+    return (
+        f"coalesce(CASE WHEN regexp_matches({t}, {PLAIN}) THEN TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38,4))) AS BIGINT) END, 1)"
+    )
+
+
+def _margin_qty(expr: str) -> str:
+    t = f"trim({expr}, {WS})"
+    return (
+        f"coalesce(CASE WHEN regexp_matches({t}, {PLAIN}) THEN TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38,4))) AS BIGINT) END, "
+        f"TRY_CAST(nullif(regexp_extract({t}, '([0-9]+)', 1), '') AS BIGINT), 1)"
+    )
+
+
+def coerce_quantities_sql() -> str:
+    parts = []
+    for table, src in (("payout", _DISTINCT_PAY), ("shipment", _DISTINCT_SHIP)):
+        parts.append(f"SELECT 'cash' AS rules, '{table}' AS \"table\", upload_id, sheet_no, row_no, {_cash_qty('qty_text')} AS quantity FROM {src}")
+        parts.append(f"SELECT 'margin', '{table}', upload_id, sheet_no, row_no, {_margin_qty('qty_text')} FROM {src}")
+    return "\nUNION ALL ".join(parts)
+
+
+def normalize_ids_sql() -> str:
+    parts = [f"SELECT '{c}' AS \"column\", {c} AS raw FROM shipment_rows WHERE {c} IS NOT NULL" for c in ("spu_id", "skc_id", "sku_id")]
+    parts.append("SELECT 'sku_id', sku_id FROM payout_rows WHERE sku_id IS NOT NULL")
+    return (
+        "WITH ids AS (SELECT DISTINCT * FROM (" + " UNION ALL ".join(parts) + "))\n"
+        f"SELECT \"column\", raw, regexp_replace(trim(raw, {WS}), '^([0-9]+)\\.0$', '\\1') AS id FROM ids"
+    )
+
+
+def drop_filler_rows_sql() -> str:
+    sku = f"CASE WHEN custom_sku IS NULL OR lower(trim(custom_sku, {WS})) IN ('', '-', 'nan') THEN NULL ELSE trim(custom_sku, {WS}) END"
+    name_filler = f"(goods_name IS NULL OR lower(trim(goods_name, {WS})) IN ('', '-', 'nan'))"
+    return (
+        f"SELECT upload_id, sheet_no, row_no, {sku} AS custom_sku, {_clean('goods_name')} AS goods_name FROM {_DISTINCT_SHIP} s "
+        f"WHERE NOT ({sku} IS NULL AND {name_filler})"
+    )
+
+
+def fill_merged_cells_sql() -> str:
+    w = "OVER (PARTITION BY upload_id, sheet_no ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return (
+        f"SELECT upload_id, sheet_no, row_no, last_value(order_cell IGNORE NULLS) {w} AS order_cell, "
+        f"last_value(shop_cell IGNORE NULLS) {w} AS shop_cell FROM {_DISTINCT_SHIP}"
+    )
+
+
+def keep_first_per_key_sql() -> str:
+    sku = f"CASE WHEN custom_sku IS NULL OR lower(trim(custom_sku, {WS})) IN ('', '-', 'nan') THEN NULL ELSE trim(custom_sku, {WS}) END"
+    return f"""
+WITH s AS (
+  SELECT s.upload_id, s.sheet_no, s.row_no, u.uploaded_at, {sku} AS custom_sku
+  FROM {_DISTINCT_SHIP} s JOIN (SELECT upload_id, any_value(uploaded_at) AS uploaded_at FROM uploads GROUP BY 1) u
+    ON s.upload_id = u.upload_id
+)
+SELECT upload_id, sheet_no, row_no, custom_sku FROM s
+QUALIFY custom_sku IS NULL OR row_number() OVER (PARTITION BY custom_sku ORDER BY uploaded_at, upload_id, sheet_no, row_no) = 1"""
+
+
+def clean_text_sql() -> str:
+    cols = ["stock_order", "order_id", "after_sale_id", "order_type", "sku_id", "sku_code", "goods_name", "spec",
+            "txn_type", "currency", "posted_at"]
+    return "SELECT upload_id, sheet_no, row_no, " + ", ".join(f"{_clean(c)} AS {c}" for c in cols) + f" FROM {_DISTINCT_PAY}"
+
+
+def derive_order_dates_sql(as_of=AS_OF) -> str:
+    a = f"DATE '{as_of.isoformat()}'"
+    return f"""
+WITH o AS (SELECT DISTINCT coalesce(trim(stock_order, {WS}), '') AS stock_order FROM payout_rows)
+SELECT 'cash' AS rules, stock_order, {_cash_order_day('stock_order')} AS day, false AS defaulted FROM o
+UNION ALL
+SELECT 'margin', stock_order, coalesce({_margin_order_day('stock_order')}, {a}), {_margin_order_day('stock_order')} IS NULL FROM o"""
+
+
+def derive_posting_dates_sql(as_of=AS_OF) -> str:
+    a = f"DATE '{as_of.isoformat()}'"
+    return f"""
+WITH p AS (SELECT DISTINCT coalesce(posted_at, '') AS posted_at FROM
+  (SELECT posted_at FROM payout_rows UNION ALL SELECT posted_at FROM fine_rows))
+SELECT 'cash' AS rules, posted_at, {_cash_posting_day(f"trim(posted_at, {WS})")} AS day, false AS defaulted FROM p
+UNION ALL
+SELECT 'margin', posted_at, coalesce({_margin_posting_day('posted_at')}, {a}), {_margin_posting_day('posted_at')} IS NULL FROM p"""
+
+
+def attach_shops_sql() -> str:
+    return f"""
+SELECT u.upload_id, trim(u.shop_name, {WS}) AS shop, s.shop_name IS NOT NULL AS known,
+  s.display_order AS display_order, s.shop_name IS NOT NULL AS accepted_cash
+FROM uploads u LEFT JOIN shops s ON s.shop_name = trim(u.shop_name, {WS})"""
+
+
+def unpriced_products_sql() -> str:
+    return """
+WITH m AS (SELECT * FROM product_prices WHERE declared_price = 0 OR cost_price = 0)
+SELECT product_id, shop_name, spu_id, spec, declared_price, cost_price,
+  count(*) OVER (PARTITION BY shop_name) AS shop_missing FROM m"""
+
+
+def search_products_sql(q: str = "6000000") -> str:
+    def norm(c: str) -> str:
+        return f"regexp_replace(trim({c}, {WS}), '^([0-9]+)\\.0$', '\\1')"
+
+    cond = " OR ".join(f"contains(lower({e}), '{q.lower()}')" for e in (norm("spu_id"), norm("skc_id"), "name"))
+    return f"SELECT product_id, shop_name, spu_id, skc_id, name, spec, declared_price, cost_price FROM product_prices WHERE {cond}"
+
+
+def load_margin_transactions_sql() -> str:
+    return (
+        "WITH" + margin_facts_sql() + "\nSELECT upload_id, sheet_no, row_no, shop, stock_order, sku_id, day, txn_type, "
+        "amount, income, refund, subsidy, fine, violation_id, day_defaulted FROM tx"
+    )
+
+
+def load_margin_fines_sql() -> str:
+    return (
+        "WITH" + margin_facts_sql() + "\nSELECT upload_id, sheet_no, row_no, shop, stock_order, sku_id, day, txn_type, "
+        "amount, income, refund, subsidy, fine, violation_id, day_defaulted FROM fx"
+    )
+
+
+def price_shipments_sql() -> str:
+    return (
+        "WITH" + margin_facts_sql() + "\nSELECT upload_id, sheet_no, row_no, quantity, unit_declared, unit_cost, "
+        "declared_total, cost_total FROM ship"
+    )
+
+
+def inherit_prices_sql() -> str:
+    return (
+        "WITH" + margin_facts_sql() + """,
+seen AS (
+  SELECT shop, spu_id, skc_id, spec, arg_min(name, {'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}) AS name
+  FROM ship GROUP BY ALL
+)
+SELECT s.shop, s.spu_id, s.skc_id, s.spec, s.name,
+  CAST(coalesce(don.d, 0) AS DECIMAL(18,4)) AS declared_price, CAST(coalesce(don.c, 0) AS DECIMAL(18,4)) AS cost_price
+FROM seen s
+LEFT JOIN don ON don.shop = s.shop AND don.skc_id = s.skc_id
+WHERE NOT EXISTS (SELECT 1 FROM cat WHERE cat.shop = s.shop AND cat.spu_id = s.spu_id AND cat.skc_id = s.skc_id AND cat.spec = s.spec)"""
+    )
+
+
+def latest_fines_sql() -> str:
+    return (
+        "WITH" + margin_facts_sql() + f"""
+SELECT CAST(row_number() OVER (ORDER BY day DESC, uploaded_at, upload_id, sheet_no, row_no) AS INTEGER) AS rank,
+  upload_id, sheet_no, row_no, shop, day, CASE WHEN stock_order <> '' THEN stock_order ELSE sku_id END AS label, amount
+FROM ledger WHERE fine < 0 OR contains(txn_type, '罚款')
+ORDER BY day DESC, uploaded_at, upload_id, sheet_no, row_no LIMIT 5"""
+    )
+
+
+def trailing_window_sql(as_of=AS_OF) -> str:
+    a = f"DATE '{as_of.isoformat()}'"
+    return (
+        "WITH" + margin_facts_sql(as_of) + f",\nl AS (SELECT coalesce(max(day), {a}) AS latest FROM ship)\n"
+        "SELECT CAST(latest - INTERVAL 29 DAY AS DATE) AS start, latest AS \"end\", latest FROM l"
+    )
+
+
+def shipment_profit_total_sql(year: int = YEAR, as_of=AS_OF) -> str:
+    rows = shipment_profit_monthly_sql(year, as_of)
+    gp = "gross_profit"
+    return f"""
+WITH rows AS ({rows}),
+t AS (
+  SELECT CAST(sum(qty) AS BIGINT) AS qty, sum(declared) AS declared, sum(cost) AS cost, sum(activity) AS activity,
+    sum(service) AS service, sum(ad) AS ad, sum(fine) AS fine, sum(refund) AS refund, sum(gross_profit) AS gross_profit,
+    count(*) AS n_rows FROM rows
+)
+SELECT qty, declared, cost, activity, service, ad, fine, refund, gross_profit,
+  {_ratio(gp, 'cost')} AS roi, {_ratio('declared', 'qty')} AS declared_per_ticket, {_ratio(gp, 'qty')} AS profit_per_ticket,
+  {_ratio('refund', 'activity')} AS refund_rate, {_ratio('activity', 'declared')} AS actual_discount_rate,
+  {_ratio('ad', 'activity')} AS ad_sales_ratio, {_ratio('ad', gp)} AS ad_profit_ratio,
+  {_ratio('cost', 'activity')} AS cost_sales_ratio, {_ratio(gp, 'activity')} AS sales_profit_rate
+FROM t WHERE n_rows > 0"""
+
+
+def payout_profit_total_sql(year: int = YEAR, as_of=AS_OF) -> str:
+    rows = payout_profit_monthly_sql(year, as_of)
+    gp = "gross_profit"
+    return f"""
+WITH rows AS ({rows}),
+t AS (
+  SELECT CAST(sum(qty) AS BIGINT) AS qty, sum(declared) AS declared, sum(cost) AS cost, sum(activity) AS activity,
+    sum(service) AS service, sum(ad) AS ad, sum(delivery_fine) AS delivery_fine, sum(income) AS income,
+    sum(subsidy) AS subsidy, sum(refund) AS refund, sum(fine) AS fine, CAST(sum(n) AS BIGINT) AS n,
+    sum(gross_profit) AS gross_profit, count(*) AS n_rows FROM rows
+)
+SELECT qty, declared, cost, activity, service, ad, delivery_fine, income, subsidy, refund, fine, n, gross_profit,
+  {_ratio(gp, 'cost + service')} AS roi, {_ratio('declared', 'qty')} AS declared_per_ticket,
+  {_ratio(gp, 'qty')} AS profit_per_ticket, {_ratio('refund', 'income')} AS refund_rate,
+  {_ratio('activity', 'declared')} AS activity_discount, {_ratio('n', 'qty')} AS settle_count_ratio,
+  {_ratio('income', 'declared')} AS settle_amount_discount, {_ratio('income', 'activity')} AS settle_amount_progress,
+  0.0 AS discount_diff, {_ratio('abs(fine)', 'income')} AS after_sales_rate,
+  {_ratio('delivery_fine', 'income')} AS delivery_fine_rate
+FROM t WHERE n_rows > 0"""

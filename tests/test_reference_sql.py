@@ -42,6 +42,25 @@ CASES = {
     "filter_period": (margin.filter_period, ref.filter_period_sql),
     "headline_kpis": (margin.headline_kpis, ref.headline_kpis_sql),
     "payout_profit_by_shop_month": (profit.payout_profit_by_shop_month, ref.payout_profit_by_shop_month_sql),
+    "coerce_quantities": (cleaning.coerce_quantities, ref.coerce_quantities_sql),
+    "normalize_ids": (cleaning.normalize_ids, ref.normalize_ids_sql),
+    "drop_filler_rows": (cleaning.drop_filler_rows, ref.drop_filler_rows_sql),
+    "fill_merged_cells": (cleaning.fill_merged_cells, ref.fill_merged_cells_sql),
+    "keep_first_per_key": (cleaning.keep_first_per_key, ref.keep_first_per_key_sql),
+    "clean_text": (cleaning.clean_text_job, ref.clean_text_sql),
+    "derive_order_dates": (cleaning.derive_order_dates, ref.derive_order_dates_sql),
+    "derive_posting_dates": (cleaning.derive_posting_dates, ref.derive_posting_dates_sql),
+    "attach_shops": (cash.attach_shops, ref.attach_shops_sql),
+    "unpriced_products": (margin.unpriced_products, ref.unpriced_products_sql),
+    "search_products": (margin.search_products, ref.search_products_sql),
+    "load_margin_transactions": (margin.load_margin_transactions, ref.load_margin_transactions_sql),
+    "load_margin_fines": (margin.load_margin_fines, ref.load_margin_fines_sql),
+    "price_shipments": (margin.price_shipments, ref.price_shipments_sql),
+    "inherit_prices": (margin.inherit_prices, ref.inherit_prices_sql),
+    "latest_fines": (margin.latest_fines, ref.latest_fines_sql),
+    "trailing_window": (margin.trailing_window, ref.trailing_window_sql),
+    "shipment_profit_total": (profit.shipment_profit_total, ref.shipment_profit_total_sql),
+    "payout_profit_total": (profit.payout_profit_total, ref.payout_profit_total_sql),
 }
 
 
