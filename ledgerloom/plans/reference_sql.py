@@ -892,3 +892,164 @@ SELECT qty, declared, cost, activity, service, ad, delivery_fine, income, subsid
   0.0 AS discount_diff, {_ratio('abs(fine)', 'income')} AS after_sales_rate,
   {_ratio('delivery_fine', 'income')} AS delivery_fine_rate
 FROM t WHERE n_rows > 0"""
+
+
+def table_counts_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + """,
+t AS (
+  SELECT 'shops' AS tbl, shop_name AS shop FROM shops
+  UNION ALL SELECT 'transactions', shop FROM ctx
+  UNION ALL SELECT 'penalties', shop FROM cpen
+  UNION ALL SELECT 'shipments', shop FROM cship
+  UNION ALL SELECT 'products', shop FROM ccat
+)
+SELECT tbl AS "table", CASE WHEN grouping(shop) = 0 THEN shop END AS shop, CAST(count(*) AS BIGINT) AS "rows"
+FROM t GROUP BY GROUPING SETS ((tbl, shop), (tbl))"""
+    )
+
+
+def shop_board_sql() -> str:
+    """shop_board on the latest day of the cash summary."""
+    return (
+        "WITH" + cash_facts_sql() + """,
+sm AS (SELECT shop, day, sum(sales) AS s, sum(refunds) AS r, sum(subsidies) AS b, sum(penalties) AS p FROM cstack GROUP BY ALL),
+rowz AS (
+  SELECT sh.shop_name AS shop, sh.display_order, coalesce(sm.s, 0) AS total_sales, coalesce(sm.r, 0) AS total_refunds,
+    coalesce(sm.b, 0) AS total_subsidies, coalesce(sm.p, 0) AS total_after_sales
+  FROM shops sh LEFT JOIN sm ON sm.shop = sh.shop_name AND sm.day = (SELECT max(day) FROM sm)
+),
+board AS (
+  SELECT shop, display_order, total_sales, total_refunds, total_subsidies, total_after_sales, 0 AS g FROM rowz
+  UNION ALL
+  SELECT NULL, NULL, sum(total_sales), sum(total_refunds), sum(total_subsidies), sum(total_after_sales), 1 FROM rowz
+)
+SELECT shop, display_order, total_sales, total_refunds, total_subsidies, total_after_sales,
+  total_sales + total_subsidies - total_refunds - total_after_sales AS net
+FROM board ORDER BY g, display_order"""
+    )
+
+
+def _orders_sql() -> str:
+    return """,
+ro AS (
+  SELECT r.stock_order, sum(r.shipped_amount) AS shipped, max(r.paid_amount) AS paid FROM recon r GROUP BY r.stock_order
+),
+rated AS (
+  SELECT *, CASE WHEN shipped > 0 THEN 100.0 * CAST(paid AS DOUBLE) / CAST(shipped AS DOUBLE) ELSE 0.0 END AS rate FROM ro
+)"""
+
+
+def reconciliation_totals_sql() -> str:
+    return (
+        "WITH recon AS (" + reconcile_shipments_sql() + ")" + _orders_sql() + """
+SELECT CAST(count(*) AS BIGINT) AS orders, CAST(coalesce(sum(shipped), 0) AS DECIMAL(38,4)) AS shipped,
+  CAST(coalesce(sum(paid), 0) AS DECIMAL(38,4)) AS paid,
+  CASE WHEN coalesce(sum(shipped), 0) > 0 THEN 100.0 * CAST(sum(paid) AS DOUBLE) / CAST(sum(shipped) AS DOUBLE) ELSE 0.0 END AS rate
+FROM rated"""
+    )
+
+
+def reconciliation_status_sql() -> str:
+    return (
+        "WITH recon AS (" + reconcile_shipments_sql() + ")" + _orders_sql() + """,
+banded AS (
+  SELECT *, CASE WHEN rate >= 100 THEN 'full' WHEN rate >= 80 THEN 'high' WHEN rate >= 50 THEN 'partial'
+    WHEN rate > 0 THEN 'low' ELSE 'unpaid' END AS band FROM rated
+),
+bands AS (SELECT * FROM (VALUES ('full', 0), ('high', 1), ('partial', 2), ('low', 3), ('unpaid', 4)) v(band, o))
+SELECT b.band, CAST(count(x.stock_order) AS BIGINT) AS orders, CAST(coalesce(sum(x.shipped), 0) AS DECIMAL(38,4)) AS shipped,
+  CAST(coalesce(sum(x.paid), 0) AS DECIMAL(38,4)) AS paid, CAST(count(*) FILTER (WHERE x.rate < 70) AS BIGINT) AS flagged
+FROM bands b LEFT JOIN banded x ON x.band = b.band GROUP BY b.band, b.o ORDER BY b.o"""
+    )
+
+
+def search_shipments_sql(stock_order: str = "WB25") -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + f"""
+SELECT upload_id, sheet_no, row_no, shop, stock_order, spu_id, sku_id, name, spec, quantity, total_amount, day
+FROM cship WHERE {_contains_ascii_ci('stock_order', stock_order)}
+ORDER BY day DESC NULLS LAST, uploaded_at DESC, upload_id DESC, row_no DESC, sheet_no DESC"""
+    )
+
+
+def shipment_stats_sql(stock_order: str = "WB25") -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + f"""
+SELECT CAST(count(*) AS BIGINT) AS "rows", CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+  CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,4)) AS value, CAST(count(DISTINCT stock_order) AS BIGINT) AS orders,
+  CAST(count(DISTINCT name) AS BIGINT) AS names
+FROM cship WHERE {_contains_ascii_ci('stock_order', stock_order)}"""
+    )
+
+
+def volume_income_trend_sql(as_of=AS_OF) -> str:
+    a = f"DATE '{as_of.isoformat()}'"
+    return (
+        "WITH" + margin_facts_sql(as_of) + f""",
+w AS (SELECT coalesce(max(day), {a}) AS latest FROM ship),
+b AS (SELECT CAST(latest - INTERVAL 29 DAY AS DATE) AS lo, latest AS hi FROM w),
+t AS (
+  SELECT day, quantity AS units, 0 AS income FROM ship, b WHERE day BETWEEN lo AND hi
+  UNION ALL SELECT day, 0, income FROM ledger, b WHERE day BETWEEN lo AND hi
+)
+SELECT day, CAST(sum(units) AS BIGINT) AS units, CAST(sum(income) AS DECIMAL(38,4)) AS income FROM t GROUP BY day ORDER BY day"""
+    )
+
+
+def split_order_cells_sql() -> str:
+    cell = f"trim(order_cell, {WS})"
+    after = f"trim(replace(split_part({cell}, '，', 2), '件', ''), {WS})"
+    m_cell = f"trim(string_split({cell}, '/')[-1], {WS})"
+    qd = f"regexp_extract({m_cell}, '[,，]{WS_CLASS}*([0-9]+){WS_CLASS}*件', 1)"
+    return f"""
+WITH s AS (SELECT * FROM {_DISTINCT_SHIP} WHERE order_cell IS NOT NULL)
+SELECT 'cash' AS rules, upload_id, row_no,
+  CASE WHEN contains({cell}, '，') THEN trim(split_part({cell}, '，', 1), {WS}) ELSE {cell} END AS stock_order,
+  CASE WHEN contains({cell}, '，') THEN coalesce(CASE WHEN regexp_matches({after}, '^[0-9]+$') THEN TRY_CAST({after} AS BIGINT) END, 1)
+       ELSE 1 END AS quantity
+FROM s
+UNION ALL
+SELECT 'margin', upload_id, row_no,
+  CASE WHEN {qd} <> '' THEN trim(regexp_extract({m_cell}, '^([^,，]*)', 1), {WS}) ELSE {m_cell} END,
+  coalesce(TRY_CAST(nullif({qd}, '') AS BIGINT), 1)
+FROM s"""
+
+
+def _records_sql(as_of=AS_OF) -> str:
+    return "WITH" + margin_facts_sql(as_of) + """,
+acc AS (
+  SELECT upload_id, count(*) AS n FROM (SELECT upload_id FROM ship UNION ALL SELECT upload_id FROM ledger) GROUP BY 1
+),
+rec AS (
+  SELECT u.upload_id, u.filename, u.shop_name AS shop, u.upload_type AS kind, CAST(u.uploaded_at AS TIMESTAMP) AS uploaded_at,
+    CAST(CASE WHEN u.upload_type = 'settlement' AND coalesce(acc.n, 0) = 0 THEN -1 ELSE coalesce(acc.n, 0) END AS BIGINT) AS row_count
+  FROM uploads u LEFT JOIN acc ON acc.upload_id = u.upload_id
+)"""
+
+
+def register_uploads_sql(as_of=AS_OF) -> str:
+    return _records_sql(as_of) + "\nSELECT * FROM rec"
+
+
+def upload_history_sql(as_of=AS_OF) -> str:
+    return _records_sql(as_of) + """
+SELECT *, CASE WHEN row_count = -1 THEN 'failed' WHEN row_count = 0 THEN 'empty' ELSE 'loaded' END AS status
+FROM rec ORDER BY uploaded_at DESC, upload_id DESC"""
+
+
+def revoke_uploads_sql(as_of=AS_OF) -> str:
+    return (
+        "WITH" + margin_facts_sql(as_of) + """,
+rv AS (SELECT upload_id FROM uploads WHERE revoked_at IS NOT NULL)
+SELECT 'shipments' AS "table", upload_id, sheet_no, row_no FROM ship WHERE upload_id NOT IN (SELECT upload_id FROM rv)
+UNION ALL
+SELECT 'ledger', upload_id, sheet_no, row_no FROM ledger WHERE upload_id NOT IN (SELECT upload_id FROM rv)"""
+    )
+
+
+def product_variants_sql() -> str:
+    return """
+WITH f AS (SELECT shop_name, spu_id FROM product_prices ORDER BY product_id LIMIT 1)
+SELECT p.product_id, p.skc_id, p.sku_id, p.name, p.spec, p.declared_price, p.cost_price
+FROM product_prices p JOIN f ON p.shop_name = f.shop_name AND p.spu_id = f.spu_id ORDER BY p.spec, p.product_id"""

@@ -61,6 +61,18 @@ CASES = {
     "trailing_window": (margin.trailing_window, ref.trailing_window_sql),
     "shipment_profit_total": (profit.shipment_profit_total, ref.shipment_profit_total_sql),
     "payout_profit_total": (profit.payout_profit_total, ref.payout_profit_total_sql),
+    "table_counts": (jobs.table_counts, ref.table_counts_sql),
+    "shop_board": (cash.shop_board, ref.shop_board_sql),
+    "reconciliation_totals": (cash.reconciliation_totals, ref.reconciliation_totals_sql),
+    "reconciliation_status": (cash.reconciliation_status, ref.reconciliation_status_sql),
+    "search_shipments": (cash.search_shipments, ref.search_shipments_sql),
+    "shipment_stats": (cash.shipment_stats, ref.shipment_stats_sql),
+    "volume_income_trend": (margin.volume_income_trend, ref.volume_income_trend_sql),
+    "split_order_cells": (cleaning.split_order_cells, ref.split_order_cells_sql),
+    "register_uploads": (jobs.register_uploads, ref.register_uploads_sql),
+    "upload_history": (jobs.upload_history, ref.upload_history_sql),
+    "revoke_uploads": (jobs.revoke_uploads, ref.revoke_uploads_sql),
+    "product_variants": (margin.product_variants, ref.product_variants_sql),
 }
 
 
