@@ -1053,3 +1053,99 @@ def product_variants_sql() -> str:
 WITH f AS (SELECT shop_name, spu_id FROM product_prices ORDER BY product_id LIMIT 1)
 SELECT p.product_id, p.skc_id, p.sku_id, p.name, p.spec, p.declared_price, p.cost_price
 FROM product_prices p JOIN f ON p.shop_name = f.shop_name AND p.spu_id = f.spu_id ORDER BY p.spec, p.product_id"""
+
+
+def refresh_summary_sql() -> str:
+    """The refreshed summary equals the summary recomputed over all uploads."""
+    return all_shop_summary_sql()
+
+
+def _upload_records_of(kind: str, as_of=AS_OF) -> str:
+    return _records_sql(as_of) + f"""
+SELECT upload_id, filename, shop, uploaded_at, row_count,
+  CASE WHEN row_count = -1 THEN 'failed' WHEN row_count = 0 THEN 'empty' ELSE 'loaded' END AS status
+FROM rec WHERE kind = '{kind}' ORDER BY uploaded_at, upload_id"""
+
+
+def margin_shipment_upload_sql(as_of=AS_OF) -> str:
+    return _upload_records_of("shipment", as_of)
+
+
+def margin_settlement_upload_sql(as_of=AS_OF) -> str:
+    return _upload_records_of("settlement", as_of)
+
+
+def discover_products_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + f""",
+cs4 AS (
+  SELECT cs3.*, coalesce(CASE WHEN regexp_matches(trim(c.cost_price_text, {WS}), {PLAIN})
+      THEN TRY_CAST(trim(c.cost_price_text, {WS}) AS DECIMAL(18,4)) END, 0) AS file_cost
+  FROM cs3 JOIN csr c ON c.upload_id = cs3.upload_id AND c.sheet_no = cs3.sheet_no AND c.row_no = cs3.row_no
+),
+firsts AS (
+  SELECT shop, spu_id, spec,
+    arg_min({{'skc_id': skc_id, 'sku_id': sku_id, 'name': name, 'd': file_declared, 'c': file_cost}},
+            {{'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}}) AS f
+  FROM cs4 GROUP BY ALL
+)
+SELECT shop, spu_id, spec, f.skc_id, f.sku_id, f.name, CAST(f.d AS DECIMAL(18,4)) AS declared_price,
+  CAST(f.c AS DECIMAL(18,4)) AS cost_price
+FROM firsts x WHERE NOT EXISTS (SELECT 1 FROM ccat0 c WHERE c.shop = x.shop AND c.spu_id = x.spu_id AND c.spec = x.spec)"""
+    )
+
+
+def ledger_daily_summary_sql(as_of=AS_OF) -> str:
+    return (
+        "WITH" + margin_facts_sql(as_of) + "\nSELECT shop, day, sum(income) AS income, sum(refund) AS refund, "
+        "sum(subsidy) AS subsidy, sum(fine) AS fine, CAST(count(*) AS BIGINT) AS n FROM ledger GROUP BY shop, day"
+    )
+
+
+def monthly_close_sql(as_of=AS_OF) -> str:
+    """payout_profit_by_shop_month over facts without revoked uploads and
+    with shipment totals restated by the price edits."""
+    base = payout_profit_by_shop_month_sql(as_of)
+    restated = """,
+rv AS (SELECT upload_id FROM uploads WHERE revoked_at IS NOT NULL),
+ed AS (
+  SELECT shop_name AS shop, coalesce(spu_id, '') AS spu_id, coalesce(skc_id, '') AS skc_id, coalesce(spec, '') AS spec,
+    arg_max(declared_price, edit_id) FILTER (WHERE declared_price IS NOT NULL) AS d,
+    arg_max(cost_price, edit_id) FILTER (WHERE cost_price IS NOT NULL) AS c
+  FROM price_edits GROUP BY ALL
+),
+ship2 AS (
+  SELECT s.* REPLACE (
+    CASE WHEN ed.d IS NOT NULL THEN CAST(s.quantity * ed.d AS DECIMAL(18,4)) ELSE s.declared_total END AS declared_total,
+    CASE WHEN ed.c IS NOT NULL THEN CAST(s.quantity * ed.c AS DECIMAL(18,4)) ELSE s.cost_total END AS cost_total)
+  FROM ship s LEFT JOIN ed ON ed.shop = s.shop AND ed.spu_id = s.spu_id AND ed.skc_id = s.skc_id AND ed.spec = s.spec
+  WHERE s.upload_id NOT IN (SELECT upload_id FROM rv)
+),
+ledger2 AS (SELECT * FROM ledger WHERE upload_id NOT IN (SELECT upload_id FROM rv)),
+inputs AS ("""
+    base = base.replace(",\ninputs AS (", restated, 1)
+    return base.replace("FROM ship\n", "FROM ship2\n").replace("FROM ledger\n", "FROM ledger2\n")
+
+
+def page_results_sql(page: int = 1, per_page: int = 10) -> str:
+    return f"""
+WITH g AS (SELECT spu_id, count(*) AS n FROM product_prices GROUP BY spu_id),
+r AS (SELECT row_number() OVER (ORDER BY spu_id DESC) AS position, spu_id, n, count(*) OVER () AS total FROM g)
+SELECT CAST(position AS BIGINT) AS position, spu_id, CAST(n AS BIGINT) AS n_variants, CAST(total AS BIGINT) AS total
+FROM r WHERE position > {(page - 1) * per_page} AND position <= {page * per_page} ORDER BY position"""
+
+
+def trace_order_sql(q: str = "WB2504", as_of=AS_OF) -> str:
+    k = q.lower()
+    return (
+        "WITH" + margin_facts_sql(as_of) + f"""
+SELECT * FROM (
+  SELECT 'shipment' AS side, upload_id, sheet_no, row_no, shop, stock_order, skc_id AS sku_or_skc, day,
+    declared_total AS amount FROM ship
+  WHERE contains(lower(stock_order), '{k}') OR contains(lower(coalesce(custom_sku, '')), '{k}')
+     OR contains(lower(skc_id), '{k}') OR contains(lower(spu_id), '{k}')
+  UNION ALL
+  SELECT 'ledger', upload_id, sheet_no, row_no, shop, stock_order, sku_id, day, amount FROM ledger
+  WHERE contains(lower(stock_order), '{k}') OR contains(lower(sku_id), '{k}')
+) ORDER BY day DESC, side, upload_id, sheet_no, row_no"""
+    )

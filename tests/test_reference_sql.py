@@ -73,6 +73,14 @@ CASES = {
     "upload_history": (jobs.upload_history, ref.upload_history_sql),
     "revoke_uploads": (jobs.revoke_uploads, ref.revoke_uploads_sql),
     "product_variants": (margin.product_variants, ref.product_variants_sql),
+    "refresh_summary": (jobs.refresh_summary, ref.refresh_summary_sql),
+    "margin_shipment_upload": (jobs.margin_shipment_upload, ref.margin_shipment_upload_sql),
+    "margin_settlement_upload": (jobs.margin_settlement_upload, ref.margin_settlement_upload_sql),
+    "discover_products": (cash.discover_products, ref.discover_products_sql),
+    "ledger_daily_summary": (margin.ledger_daily_summary, ref.ledger_daily_summary_sql),
+    "monthly_close": (jobs.monthly_close, ref.monthly_close_sql),
+    "page_results": (margin.page_results, ref.page_results_sql),
+    "trace_order": (margin.trace_order, ref.trace_order_sql),
 }
 
 
