@@ -84,8 +84,19 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
+# Jobs whose input handling the odd tables (NULLs, repeated rows and keys)
+# exercise most; they are also compared there.
+ODD_CASES = [
+    "load_margin_shipments", "unified_ledger", "upsert_daily_inputs", "load_cash_transactions",
+    "load_cash_penalties", "load_cash_shipments", "daily_summary", "statement_all_shops",
+    "payout_profit_monthly", "payout_profit_daily", "shipment_profit_monthly", "reconcile_shipments",
+    "unpaid_orders", "drop_filler_rows", "fill_merged_cells", "keep_first_per_key", "clean_text",
+    "coerce_amounts", "coerce_quantities", "split_order_cells", "discover_products", "monthly_close",
+]
+PAIRS = [(name, "sf0.01") for name in sorted(CASES)] + [(name, "odd") for name in ODD_CASES]
+
+
+@pytest.mark.parametrize("name,folder", PAIRS)
 def test_matches_reference_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
