@@ -1149,3 +1149,108 @@ SELECT * FROM (
   WHERE contains(lower(stock_order), '{k}') OR contains(lower(sku_id), '{k}')
 ) ORDER BY day DESC, side, upload_id, sheet_no, row_no"""
     )
+
+
+def add_products_sql() -> str:
+    return f"""
+WITH e AS (
+  SELECT edit_id, {_clean('shop_name')} AS shop, {_clean('spu_id')} AS spu_id, {_clean('spec')} AS spec,
+    {_clean('new_name')} AS name, declared_price, cost_price
+  FROM price_edits WHERE new_name IS NOT NULL
+),
+last AS (
+  SELECT shop, spu_id, spec, arg_max({{'n': name, 'd': declared_price, 'c': cost_price}}, edit_id) AS x
+  FROM e WHERE spec <> '' AND shop <> '' AND spu_id <> '' AND name <> '' GROUP BY ALL
+),
+cat AS (
+  SELECT {_clean('shop_name')} AS shop, {_clean('spu_id')} AS spu_id, {_clean('spec')} AS spec,
+    arg_min({{'n': name, 'd': declared_price, 'c': cost_price}}, product_id) AS p
+  FROM product_prices GROUP BY ALL
+)
+SELECT coalesce(cat.shop, last.shop) AS shop, coalesce(cat.spu_id, last.spu_id) AS spu_id,
+  coalesce(cat.spec, last.spec) AS spec, coalesce(last.x.n, cat.p.n) AS name,
+  CAST(coalesce(last.x.d, cat.p.d, 0) AS DECIMAL(18,4)) AS declared_price,
+  CAST(coalesce(last.x.c, cat.p.c, 0) AS DECIMAL(18,4)) AS cost_price, cat.shop IS NULL AS added
+FROM cat FULL OUTER JOIN last ON cat.shop = last.shop AND cat.spu_id = last.spu_id AND cat.spec = last.spec"""
+
+
+def reprice_field_sql(as_of=AS_OF) -> str:
+    return (
+        "WITH" + margin_facts_sql(as_of) + """,
+ed AS (
+  SELECT shop_name AS shop, coalesce(spu_id, '') AS spu_id, coalesce(skc_id, '') AS skc_id, coalesce(spec, '') AS spec,
+    arg_max(declared_price, edit_id) FILTER (WHERE declared_price IS NOT NULL) AS d,
+    arg_max(cost_price, edit_id) FILTER (WHERE cost_price IS NOT NULL) AS c
+  FROM price_edits GROUP BY ALL
+)
+SELECT s.upload_id, s.sheet_no, s.row_no, s.shop, s.spu_id, s.skc_id, s.spec, s.quantity,
+  CASE WHEN ed.d IS NOT NULL THEN CAST(s.quantity * ed.d AS DECIMAL(18,4)) ELSE s.declared_total END AS declared_total,
+  CASE WHEN ed.c IS NOT NULL THEN CAST(s.quantity * ed.c AS DECIMAL(18,4)) ELSE s.cost_total END AS cost_total
+FROM ship s LEFT JOIN ed ON ed.shop = s.shop AND ed.spu_id = s.spu_id AND ed.skc_id = s.skc_id AND ed.spec = s.spec"""
+    )
+
+
+def _cash_catalogue_cte() -> str:
+    return f""",
+cc0 AS (
+  SELECT {_clean('shop_name')} AS shop, {_clean('spu_id')} AS spu_id, {_clean('spec')} AS spec,
+    arg_min({{'skc_id': {_clean('skc_id')}, 'sku_id': {_clean('sku_id')}, 'name': {_clean('name')},
+              'u': declared_price, 'c': cost_price}}, product_id) AS p
+  FROM product_prices GROUP BY ALL
+),
+cs4 AS (
+  SELECT cs3.*, coalesce(CASE WHEN regexp_matches(trim(c.cost_price_text, {WS}), {PLAIN})
+      THEN TRY_CAST(trim(c.cost_price_text, {WS}) AS DECIMAL(18,4)) END, 0) AS file_cost
+  FROM cs3 JOIN csr c ON c.upload_id = cs3.upload_id AND c.sheet_no = cs3.sheet_no AND c.row_no = cs3.row_no
+),
+firsts AS (
+  SELECT shop, spu_id, spec,
+    arg_min({{'skc_id': skc_id, 'sku_id': sku_id, 'name': name, 'u': file_declared, 'c': file_cost}},
+            {{'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}}) AS p
+  FROM cs4 GROUP BY ALL
+),
+ccfull AS (
+  SELECT shop, spu_id, spec, p.skc_id, p.sku_id, p.name, CAST(p.u AS DECIMAL(18,4)) AS unit_price,
+    CAST(p.c AS DECIMAL(18,4)) AS cost_price, false AS discovered FROM cc0
+  UNION ALL
+  SELECT f.shop, f.spu_id, f.spec, f.p.skc_id, f.p.sku_id, f.p.name, CAST(f.p.u AS DECIMAL(18,4)),
+    CAST(f.p.c AS DECIMAL(18,4)), true FROM firsts f
+  WHERE NOT EXISTS (SELECT 1 FROM cc0 c WHERE c.shop = f.shop AND c.spu_id = f.spu_id AND c.spec = f.spec)
+)"""
+
+
+def cash_catalogue_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_catalogue_cte()
+        + "\nSELECT shop, spu_id, spec, skc_id, sku_id, name, unit_price, cost_price, discovered FROM ccfull"
+    )
+
+
+def product_sales_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_catalogue_cte() + """,
+sold AS (SELECT shop, spu_id, spec, sum(quantity) AS units, sum(total_amount) AS value FROM cship GROUP BY ALL)
+SELECT c.shop, c.spu_id, c.spec, c.skc_id, c.sku_id, c.name, c.unit_price, c.cost_price,
+  CAST(coalesce(s.units, 0) AS BIGINT) AS units, CAST(coalesce(s.value, 0) AS DECIMAL(38,4)) AS value
+FROM ccfull c LEFT JOIN sold s ON s.shop = c.shop AND s.spu_id = c.spu_id AND s.spec = c.spec
+ORDER BY c.shop, c.spu_id, c.spec"""
+    )
+
+
+def search_by_keyword_sql(keyword: str = "WB2504") -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + f"""
+SELECT 'shipments' AS kind, upload_id, sheet_no, row_no, stock_order AS matched
+FROM cship WHERE {_contains_ascii_ci('stock_order', keyword)}
+ORDER BY day DESC NULLS LAST, uploaded_at DESC, upload_id DESC, row_no DESC, sheet_no DESC"""
+    )
+
+
+def reset_tables_sql() -> str:
+    others = ", ".join(f"('{t}')" for t in (
+        "uploads", "products", "shipments", "transactions", "penalties", "ledger", "daily_inputs", "daily_summary"
+    ))
+    return (
+        'SELECT \'shops\' AS "table", CAST(count(*) AS BIGINT) AS "rows" FROM shops\n'
+        f'UNION ALL SELECT t, CAST(0 AS BIGINT) FROM (VALUES {others}) v(t)'
+    )

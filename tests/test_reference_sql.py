@@ -81,6 +81,12 @@ CASES = {
     "monthly_close": (jobs.monthly_close, ref.monthly_close_sql),
     "page_results": (margin.page_results, ref.page_results_sql),
     "trace_order": (margin.trace_order, ref.trace_order_sql),
+    "add_products": (jobs.add_products, ref.add_products_sql),
+    "reprice_field": (jobs.reprice_field, ref.reprice_field_sql),
+    "cash_catalogue": (cash.cash_catalogue, ref.cash_catalogue_sql),
+    "product_sales": (cash.product_sales, ref.product_sales_sql),
+    "search_by_keyword": (cash.search_by_keyword, ref.search_by_keyword_sql),
+    "reset_tables": (jobs.reset_tables, ref.reset_tables_sql),
 }
 
 
