@@ -1254,3 +1254,74 @@ def reset_tables_sql() -> str:
         'SELECT \'shops\' AS "table", CAST(count(*) AS BIGINT) AS "rows" FROM shops\n'
         f'UNION ALL SELECT t, CAST(0 AS BIGINT) FROM (VALUES {others}) v(t)'
     )
+
+
+def reprice_products_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_catalogue_cte() + f""",
+e AS (
+  SELECT edit_id, {_clean('shop_name')} AS shop, {_clean('spu_id')} AS spu_id, {_clean('spec')} AS espec,
+    declared_price, cost_price, new_name
+  FROM price_edits WHERE declared_price IS NOT NULL OR cost_price IS NOT NULL OR new_name IS NOT NULL
+),
+t AS (
+  SELECT c.shop, c.spu_id, c.spec,
+    arg_max(e.declared_price, e.edit_id) FILTER (WHERE e.declared_price IS NOT NULL) AS d,
+    arg_max(e.cost_price, e.edit_id) FILTER (WHERE e.cost_price IS NOT NULL) AS cc,
+    arg_max(e.new_name, e.edit_id) FILTER (WHERE e.new_name IS NOT NULL) AS n
+  FROM ccfull c JOIN e ON e.shop = c.shop AND e.spu_id = c.spu_id AND (e.espec = '' OR e.espec = c.spec)
+  GROUP BY c.shop, c.spu_id, c.spec
+),
+cnt AS (SELECT shop, spu_id, spec, count(*) AS k FROM cship GROUP BY ALL)
+SELECT c.shop, c.spu_id, c.spec, coalesce(t.n, c.name) AS name,
+  CAST(coalesce(t.d, c.unit_price) AS DECIMAL(18,4)) AS unit_price,
+  CAST(coalesce(t.cc, c.cost_price) AS DECIMAL(18,4)) AS cost_price,
+  CAST(CASE WHEN t.shop IS NOT NULL THEN coalesce(cnt.k, 0) ELSE 0 END AS BIGINT) AS restated
+FROM ccfull c
+LEFT JOIN t ON t.shop = c.shop AND t.spu_id = c.spu_id AND t.spec = c.spec
+LEFT JOIN cnt ON cnt.shop = c.shop AND cnt.spu_id = c.spu_id AND cnt.spec = c.spec"""
+    )
+
+
+def resync_shipment_prices_sql() -> str:
+    """resync for every product of the first shop of the board."""
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_catalogue_cte() + """,
+fs AS (SELECT shop_name AS shop FROM shops ORDER BY display_order LIMIT 1),
+x AS (
+  SELECT s.*, c.name AS cname, c.unit_price AS cunit,
+    (s.shop = (SELECT shop FROM fs) AND c.unit_price IS NOT NULL) AS hit
+  FROM cship s LEFT JOIN ccfull c ON c.shop = s.shop AND c.spu_id = s.spu_id AND c.spec = s.spec
+),
+y AS (
+  SELECT upload_id, sheet_no, row_no, name AS old_name, unit_price AS old_unit, total_amount AS old_total,
+    CASE WHEN hit THEN cname ELSE name END AS name,
+    CAST(CASE WHEN hit THEN cunit ELSE unit_price END AS DECIMAL(18,4)) AS unit_price,
+    CASE WHEN hit THEN CAST(quantity * cunit AS DECIMAL(18,4)) ELSE total_amount END AS total_amount
+  FROM x
+)
+SELECT upload_id, sheet_no, row_no, name, unit_price, total_amount,
+  NOT (name IS NOT DISTINCT FROM old_name AND unit_price IS NOT DISTINCT FROM old_unit
+       AND total_amount IS NOT DISTINCT FROM old_total) AS changed
+FROM y"""
+    )
+
+
+def monthly_product_sales_sql(year: int = YEAR, month: int = MONTH) -> str:
+    """monthly_product_sales for the shop with the largest shipped value."""
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_catalogue_cte() + f""",
+m AS (SELECT * FROM cship WHERE {_month(year, month)}),
+top AS (SELECT shop FROM m GROUP BY shop ORDER BY sum(total_amount) DESC, shop LIMIT 1),
+a AS (
+  SELECT m.spu_id, m.spec,
+    arg_min(m.name, {{'t': m.uploaded_at, 'u': m.upload_id, 's': m.sheet_no, 'r': m.row_no}}) AS name,
+    CAST(sum(m.quantity) AS BIGINT) AS units, CAST(sum(m.total_amount) AS DECIMAL(38,4)) AS value,
+    CAST(coalesce(sum(m.quantity * coalesce(c.cost_price, 0)), 0) AS DECIMAL(38,4)) AS cost,
+    CAST(count(DISTINCT m.stock_order) AS BIGINT) AS orders
+  FROM m JOIN top ON top.shop = m.shop
+  LEFT JOIN ccfull c ON c.shop = m.shop AND c.spu_id = m.spu_id AND c.spec = m.spec
+  GROUP BY m.spu_id, m.spec
+)
+SELECT * FROM a WHERE units > 0 OR value > 0 ORDER BY value DESC, units DESC, spu_id, spec"""
+    )

@@ -34,3 +34,18 @@ def test_cash_catalogue_has_one_row_per_key(spark, mid_dir):
     assert len(keys) == len(set(keys))
     discovered = {(r.shop, r.spu_id, r.spec) for r in cash.discover_products(spark, mid_dir).collect()}
     assert {(r.shop, r.spu_id, r.spec) for r in rows if r.discovered} == discovered
+
+
+def test_product_groups_match_python_grouping(spark, mid_dir):
+    products = RawTables(spark, mid_dir).products.collect()
+    by_spu = defaultdict(list)
+    for p in products:
+        by_spu[p.spu_id].append(p)
+    got = margin.product_groups(spark, mid_dir).collect()
+    assert [g.spu_id for g in got] == sorted(by_spu, reverse=True)
+    for g in got:
+        rows = sorted(by_spu[g.spu_id], key=lambda p: p.product_id, reverse=True)
+        assert (g.shop, g.name, g.skc_id, g.n_variants) == (rows[0].shop_name, rows[0].name, rows[0].skc_id, len(rows))
+        assert [(v.product_id, v.shop, v.spec, v.declared_price, v.cost_price) for v in g.variants] == [
+            (p.product_id, p.shop_name, p.spec, p.declared_price, p.cost_price) for p in rows
+        ]

@@ -87,6 +87,9 @@ CASES = {
     "product_sales": (cash.product_sales, ref.product_sales_sql),
     "search_by_keyword": (cash.search_by_keyword, ref.search_by_keyword_sql),
     "reset_tables": (jobs.reset_tables, ref.reset_tables_sql),
+    "reprice_products": (jobs.reprice_products, ref.reprice_products_sql),
+    "resync_shipment_prices": (jobs.resync_shipment_prices, ref.resync_shipment_prices_sql),
+    "monthly_product_sales": (cash.monthly_product_sales, ref.monthly_product_sales_sql),
 }
 
 
