@@ -822,9 +822,9 @@ def price_shipments_sql() -> str:
     )
 
 
-def inherit_prices_sql() -> str:
+def inherit_prices_sql(as_of=AS_OF) -> str:
     return (
-        "WITH" + margin_facts_sql() + """,
+        "WITH" + margin_facts_sql(as_of) + """,
 seen AS (
   SELECT shop, spu_id, skc_id, spec, arg_min(name, {'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}) AS name
   FROM ship GROUP BY ALL
@@ -1325,3 +1325,85 @@ a AS (
 )
 SELECT * FROM a WHERE units > 0 OR value > 0 ORDER BY value DESC, units DESC, spu_id, spec"""
     )
+
+
+def _cash_outcomes_cte() -> str:
+    return """,
+cl_tx AS (
+  SELECT p.upload_id, count(*) AS lines, count(*) FILTER (WHERE k.upload_id IS NULL) AS rej
+  FROM cpr p JOIN cup u ON u.upload_id = p.upload_id LEFT JOIN kup k ON k.upload_id = p.upload_id GROUP BY 1
+),
+cl_pen AS (
+  SELECT f.upload_id, count(*) AS lines, count(*) FILTER (WHERE k.upload_id IS NULL) AS rej
+  FROM cfr f JOIN cup u ON u.upload_id = f.upload_id LEFT JOIN kup k ON k.upload_id = f.upload_id GROUP BY 1
+),
+bad_pen AS (SELECT upload_id, count(*) AS bad FROM p2 WHERE amount IS NULL GROUP BY 1),
+cl_ship AS (
+  SELECT s.upload_id, count(*) AS lines, count(*) FILTER (WHERE k.upload_id IS NULL) AS rej
+  FROM csr s JOIN cup u ON u.upload_id = s.upload_id LEFT JOIN kup k ON k.upload_id = s.upload_id GROUP BY 1
+),
+ins_tx AS (SELECT upload_id, count(*) AS n FROM ctx GROUP BY 1),
+ins_pen AS (SELECT upload_id, count(*) AS n FROM cpen GROUP BY 1),
+ins_ship AS (SELECT upload_id, count(*) AS n FROM cship GROUP BY 1),
+cash_out AS (
+  SELECT l.upload_id, 'transactions' AS target, coalesce(i.n, 0) AS inserted, l.rej AS rejected, l.lines
+  FROM cl_tx l LEFT JOIN ins_tx i ON i.upload_id = l.upload_id
+  UNION ALL
+  SELECT l.upload_id, 'penalties', coalesce(i.n, 0), l.rej + coalesce(b.bad, 0), l.lines
+  FROM cl_pen l LEFT JOIN ins_pen i ON i.upload_id = l.upload_id LEFT JOIN bad_pen b ON b.upload_id = l.upload_id
+  UNION ALL
+  SELECT l.upload_id, 'shipments', coalesce(i.n, 0), l.rej, l.lines
+  FROM cl_ship l LEFT JOIN ins_ship i ON i.upload_id = l.upload_id
+)"""
+
+
+def cash_import_sql() -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_outcomes_cte() + """
+SELECT upload_id, target, CAST(inserted AS BIGINT) AS inserted, CAST(lines - inserted - rejected AS BIGINT) AS skipped,
+  CAST(rejected AS BIGINT) AS rejected FROM cash_out"""
+    )
+
+
+def load_outcomes_sql(as_of=AS_OF) -> str:
+    return (
+        "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_outcomes_cte() + "," + margin_facts_sql(as_of) + """,
+m_out AS (
+  SELECT l.upload_id, 'shipments' AS target, coalesce(i.n, 0) AS inserted, l.rej AS rejected, l.lines
+  FROM (SELECT upload_id, count(*) AS lines, count(*) FILTER (WHERE rejected) AS rej FROM s3 GROUP BY 1) l
+  LEFT JOIN (SELECT upload_id, count(*) AS n FROM ship GROUP BY 1) i ON i.upload_id = l.upload_id
+  UNION ALL
+  SELECT l.upload_id, 'transactions', coalesce(i.n, 0), 0, l.lines
+  FROM (SELECT upload_id, count(*) AS lines FROM t1 GROUP BY 1) l
+  LEFT JOIN (SELECT upload_id, count(*) AS n FROM tx GROUP BY 1) i ON i.upload_id = l.upload_id
+  UNION ALL
+  SELECT l.upload_id, 'fines', coalesce(i.n, 0), l.rej, l.lines
+  FROM (SELECT upload_id, count(*) AS lines, count(*) FILTER (WHERE violation_id IS NULL) AS rej FROM f1 GROUP BY 1) l
+  LEFT JOIN (SELECT upload_id, count(*) AS n FROM fx GROUP BY 1) i ON i.upload_id = l.upload_id
+)
+SELECT 'cash' AS rules, upload_id, CASE WHEN target = 'penalties' THEN 'fines' ELSE target END AS target,
+  CAST(inserted AS BIGINT) AS inserted, CAST(lines - inserted - rejected AS BIGINT) AS skipped, CAST(rejected AS BIGINT) AS rejected
+FROM cash_out
+UNION ALL
+SELECT 'margin', upload_id, target, CAST(inserted AS BIGINT), CAST(lines - inserted - rejected AS BIGINT), CAST(rejected AS BIGINT)
+FROM m_out"""
+    )
+
+
+def margin_catalogue_sql(as_of=AS_OF) -> str:
+    new = inherit_prices_sql(as_of).split("\nSELECT s.shop", 1)
+    return (
+        new[0] + """,
+reg AS (
+  SELECT s.shop, s.spu_id, s.skc_id, s.spec, s.name,
+    CAST(coalesce(don.d, 0) AS DECIMAL(18,4)) AS declared_price, CAST(coalesce(don.c, 0) AS DECIMAL(18,4)) AS cost_price
+  FROM seen s LEFT JOIN don ON don.shop = s.shop AND don.skc_id = s.skc_id
+  WHERE NOT EXISTS (SELECT 1 FROM cat WHERE cat.shop = s.shop AND cat.spu_id = s.spu_id AND cat.skc_id = s.skc_id AND cat.spec = s.spec)
+)
+SELECT CAST(product_id AS BIGINT) AS product_id, shop_name AS shop, coalesce(spu_id, '') AS spu_id,
+  coalesce(skc_id, '') AS skc_id, sku_id, name, coalesce(spec, '') AS spec,
+  CAST(declared_price AS DECIMAL(18,4)) AS declared_price, CAST(cost_price AS DECIMAL(18,4)) AS cost_price
+FROM product_prices
+UNION ALL
+SELECT NULL, shop, spu_id, skc_id, NULL, name, spec, declared_price, cost_price FROM reg"""
+    )

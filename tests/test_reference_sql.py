@@ -90,6 +90,9 @@ CASES = {
     "reprice_products": (jobs.reprice_products, ref.reprice_products_sql),
     "resync_shipment_prices": (jobs.resync_shipment_prices, ref.resync_shipment_prices_sql),
     "monthly_product_sales": (cash.monthly_product_sales, ref.monthly_product_sales_sql),
+    "cash_import": (jobs.cash_import, ref.cash_import_sql),
+    "load_outcomes": (jobs.load_outcomes, ref.load_outcomes_sql),
+    "margin_catalogue": (margin.margin_catalogue, ref.margin_catalogue_sql),
 }
 
 
