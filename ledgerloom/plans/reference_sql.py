@@ -60,7 +60,7 @@ sf AS (
     PARTITION BY upload_id, sheet_no ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS order_f
   FROM sr
 ),
-s1 AS (
+ship_cells AS (
   SELECT sf.upload_id, sf.sheet_no, sf.row_no, up.uploaded_at, up.shop,
     trim(string_split(coalesce(trim(order_f, {WS}), ''), '/')[-1], {WS}) AS cell,
     CASE WHEN custom_sku IS NULL OR lower(trim(custom_sku, {WS})) IN ('', '-', 'nan') THEN NULL
@@ -69,8 +69,8 @@ s1 AS (
     coalesce(trim(goods_name, {WS}), '') AS name, goods_name, qty_text
   FROM sf JOIN up ON sf.upload_id = up.upload_id
 ),
-s2 AS (SELECT *, regexp_extract(cell, '[,，]{WS_CLASS}*([0-9]+){WS_CLASS}*件', 1) AS qd FROM s1),
-s3 AS (
+ship_digits AS (SELECT *, regexp_extract(cell, '[,，]{WS_CLASS}*([0-9]+){WS_CLASS}*件', 1) AS qd FROM ship_cells),
+ship_lines AS (
   SELECT *,
     CASE WHEN qd <> '' THEN trim(regexp_extract(cell, '^([^,，]*)', 1), {WS}) ELSE cell END AS stock_order,
     CASE WHEN qty_text IS NOT NULL THEN coalesce(
@@ -79,10 +79,10 @@ s3 AS (
         TRY_CAST(nullif(regexp_extract(trim(qty_text, {WS}), '([0-9]+)', 1), '') AS BIGINT), 1)
       ELSE coalesce(TRY_CAST(nullif(qd, '') AS BIGINT), 1) END AS quantity,
     (custom_sku IS NULL AND (goods_name IS NULL OR lower(trim(goods_name, {WS})) IN ('', '-', 'nan'))) AS rejected
-  FROM s2
+  FROM ship_digits
 ),
-s4 AS (
-  SELECT * FROM s3 WHERE NOT rejected
+ship_kept AS (
+  SELECT * FROM ship_lines WHERE NOT rejected
   QUALIFY custom_sku IS NULL
        OR row_number() OVER (PARTITION BY custom_sku ORDER BY uploaded_at, upload_id, sheet_no, row_no) = 1
 ),
@@ -96,14 +96,14 @@ don AS (
          arg_min(declared_price, product_id) AS d, arg_min(cost_price, product_id) AS c
   FROM product_prices WHERE declared_price > 0 OR cost_price > 0 GROUP BY ALL
 ),
-s5 AS (
-  SELECT s4.*,
+ship_priced AS (
+  SELECT ship_kept.*,
     CAST(coalesce(CASE WHEN cat.shop IS NOT NULL THEN cat.d ELSE don.d END, 0) AS DECIMAL(18,4)) AS unit_declared,
     CAST(coalesce(CASE WHEN cat.shop IS NOT NULL THEN cat.c ELSE don.c END, 0) AS DECIMAL(18,4)) AS unit_cost,
-    {_margin_order_day('s4.stock_order')} AS d0
-  FROM s4
-  LEFT JOIN cat ON cat.shop = s4.shop AND cat.spu_id = s4.spu_id AND cat.skc_id = s4.skc_id AND cat.spec = s4.spec
-  LEFT JOIN don ON don.shop = s4.shop AND don.skc_id = s4.skc_id
+    {_margin_order_day('ship_kept.stock_order')} AS d0
+  FROM ship_kept
+  LEFT JOIN cat ON cat.shop = ship_kept.shop AND cat.spu_id = ship_kept.spu_id AND cat.skc_id = ship_kept.skc_id AND cat.spec = ship_kept.spec
+  LEFT JOIN don ON don.shop = ship_kept.shop AND don.skc_id = ship_kept.skc_id
 ),
 ship AS (
   SELECT upload_id, sheet_no, row_no, uploaded_at, shop, stock_order, custom_sku, spu_id, skc_id, name, spec,
@@ -111,20 +111,20 @@ ship AS (
     CAST(quantity * unit_declared AS DECIMAL(18,4)) AS declared_total,
     CAST(quantity * unit_cost AS DECIMAL(18,4)) AS cost_total,
     coalesce(d0, {a}) AS day, d0 IS NULL AS day_defaulted
-  FROM s5
+  FROM ship_priced
 ),
 pr AS (SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM payout_rows),
-t1 AS (
+tx_cells AS (
   SELECT p.upload_id, p.sheet_no, p.row_no, up.uploaded_at, up.shop,
     coalesce(trim(p.stock_order, {WS}), '') AS stock_order, coalesce(p.sku_id, '') AS sku_id,
     coalesce(trim(p.txn_type, {WS}), '') AS txn_type, {_amount('p.amount_text')} AS amount
   FROM pr p JOIN up ON p.upload_id = up.upload_id
 ),
-t2 AS (SELECT *, {_margin_order_day('stock_order')} AS d0 FROM t1),
-t3 AS (
+tx_dated AS (SELECT *, {_margin_order_day('stock_order')} AS d0 FROM tx_cells),
+tx_kept AS (
   SELECT upload_id, sheet_no, row_no, uploaded_at, shop, stock_order, sku_id, coalesce(d0, {a}) AS day,
     txn_type, amount, d0 IS NULL AS day_defaulted
-  FROM t2
+  FROM tx_dated
   QUALIFY row_number() OVER (
     PARTITION BY sku_id, coalesce(d0, {a}), txn_type, stock_order, amount
     ORDER BY uploaded_at, upload_id, sheet_no, row_no) = 1
@@ -137,10 +137,10 @@ tx AS (
     CAST(CASE WHEN NOT (contains(txn_type, '售后') OR contains(txn_type, '冲回')) AND contains(txn_type, '补贴')
          THEN amount ELSE 0 END AS DECIMAL(18,4)) AS subsidy,
     CAST(0 AS DECIMAL(18,4)) AS fine, CAST(NULL AS VARCHAR) AS violation_id, day_defaulted
-  FROM t3
+  FROM tx_kept
 ),
 fr AS (SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM fine_rows),
-f1 AS (
+fine_cells AS (
   SELECT f.upload_id, f.sheet_no, f.row_no, up.uploaded_at, up.shop,
     nullif(trim(f.violation_id, {WS}), '') AS violation_id, coalesce(f.sku_id, '') AS sku_id,
     {_amount('f.amount_text')} AS amount, {_margin_posting_day('f.posted_at')} AS d0
@@ -150,7 +150,7 @@ fx AS (
   SELECT upload_id, sheet_no, row_no, uploaded_at, shop, '' AS stock_order, sku_id, coalesce(d0, {a}) AS day,
     '{FINE_TYPE}' AS txn_type, amount, CAST(0 AS DECIMAL(18,4)) AS income, CAST(0 AS DECIMAL(18,4)) AS refund,
     CAST(0 AS DECIMAL(18,4)) AS subsidy, amount AS fine, violation_id, d0 IS NULL AS day_defaulted
-  FROM f1 WHERE violation_id IS NOT NULL
+  FROM fine_cells WHERE violation_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY violation_id ORDER BY uploaded_at, upload_id, sheet_no, row_no) = 1
 ),
 ledger AS (SELECT * FROM tx UNION ALL SELECT * FROM fx),
@@ -322,7 +322,7 @@ cup AS (
 ),
 kup AS (SELECT cup.* FROM cup JOIN shops s ON s.shop_name = cup.shop),
 cpr AS (SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM payout_rows),
-c1 AS (
+cash_tx_cells AS (
   SELECT p.upload_id, p.sheet_no, p.row_no, k.uploaded_at, k.shop,
     {_clean('p.stock_order')} AS stock_order, {_clean('p.order_id')} AS order_id,
     {_clean('p.after_sale_id')} AS after_sale_id, {_clean('p.order_type')} AS order_type,
@@ -335,28 +335,28 @@ c1 AS (
     {_amount('p.amount_text')} AS amount, {_clean('p.currency')} AS currency, {_clean('p.posted_at')} AS posted_at
   FROM cpr p JOIN kup k ON p.upload_id = k.upload_id
 ),
-c2 AS (SELECT *, coalesce({_cash_order_day('stock_order')}, {_cash_posting_day('posted_at')}) AS day FROM c1),
+cash_tx_dated AS (SELECT *, coalesce({_cash_order_day('stock_order')}, {_cash_posting_day('posted_at')}) AS day FROM cash_tx_cells),
 ctx AS (
-  SELECT * FROM c2
+  SELECT * FROM cash_tx_dated
   QUALIFY day IS NULL OR upload_id = first_value(upload_id) OVER (
     PARTITION BY shop, sku_id, posted_at, txn_type, day ORDER BY uploaded_at, upload_id)
 ),
 cfr AS (SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM fine_rows),
-p1 AS (
+pen_cells AS (
   SELECT f.upload_id, f.sheet_no, f.row_no, k.uploaded_at, k.shop,
     {_clean('f.violation_id')} AS violation_id, {_clean('f.sku_id')} AS sku_id, {_clean('f.goods_name')} AS name,
     {_clean('f.amount_text')} AS amount_t, {_clean('f.currency')} AS currency, {_clean('f.posted_at')} AS posted_at
   FROM cfr f JOIN kup k ON f.upload_id = k.upload_id
 ),
-p2 AS (
+pen_parsed AS (
   SELECT *, CASE WHEN amount_t = '' THEN CAST(0 AS DECIMAL(18,4))
                  WHEN regexp_matches(amount_t, {PLAIN}) THEN TRY_CAST(amount_t AS DECIMAL(18,4)) END AS amount,
     {_cash_posting_day('posted_at')} AS day
-  FROM p1
+  FROM pen_cells
 ),
 cpen AS (
   SELECT upload_id, sheet_no, row_no, uploaded_at, shop, violation_id, sku_id, name, amount, currency, posted_at, day
-  FROM p2 WHERE amount IS NOT NULL
+  FROM pen_parsed WHERE amount IS NOT NULL
   QUALIFY day IS NULL OR upload_id = first_value(upload_id) OVER (
     PARTITION BY shop, violation_id, sku_id, posted_at, day ORDER BY uploaded_at, upload_id)
 ),
@@ -414,7 +414,7 @@ def cash_shipments_sql() -> str:
     cell_after = f"trim(replace(split_part(cell, '，', 2), '件', ''), {WS})"
     return f"""
 csr AS (SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM shipment_rows),
-cs1 AS (
+cship_cells AS (
   SELECT s.upload_id, s.sheet_no, s.row_no, k.uploaded_at, k.shop, {_clean('s.order_cell')} AS cell,
     {_clean('s.spu_id')} AS spu_id, {_clean('s.skc_id')} AS skc_id, {_clean('s.sku_id')} AS sku_id,
     {_clean('s.goods_name')} AS name, {_clean('s.spec')} AS spec,
@@ -422,14 +422,14 @@ cs1 AS (
       THEN TRY_CAST(trim(s.declared_price_text, {WS}) AS DECIMAL(18,4)) END, 0) AS file_declared
   FROM csr s JOIN kup k ON s.upload_id = k.upload_id
 ),
-cs2 AS (
+cship_split AS (
   SELECT *,
     CASE WHEN contains(cell, '，') THEN trim(split_part(cell, '，', 1), {WS}) ELSE cell END AS stock_order,
     CASE WHEN contains(cell, '，') THEN coalesce(
       CASE WHEN regexp_matches({cell_after}, '^[0-9]+$') THEN TRY_CAST({cell_after} AS BIGINT) END, 1) ELSE 1 END AS quantity
-  FROM cs1
+  FROM cship_cells
 ),
-cs3 AS (SELECT *, {_cash_order_day('stock_order')} AS day FROM cs2),
+cship_dated AS (SELECT *, {_cash_order_day('stock_order')} AS day FROM cship_split),
 ccat0 AS (
   SELECT {_clean('shop_name')} AS shop, {_clean('spu_id')} AS spu_id, {_clean('spec')} AS spec,
     arg_min(declared_price, product_id) AS unit_price
@@ -438,19 +438,19 @@ ccat0 AS (
 cdisc AS (
   SELECT shop, spu_id, spec,
     arg_min(file_declared, {{'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}}) AS unit_price
-  FROM cs3 GROUP BY ALL
+  FROM cship_dated GROUP BY ALL
 ),
 ccat AS (
   SELECT * FROM ccat0
   UNION ALL SELECT d.* FROM cdisc d ANTI JOIN ccat0 c ON c.shop = d.shop AND c.spu_id = d.spu_id AND c.spec = d.spec
 ),
 cship AS (
-  SELECT cs3.upload_id, cs3.sheet_no, cs3.row_no, cs3.uploaded_at, cs3.shop, cs3.stock_order, cs3.spu_id, cs3.skc_id,
-    cs3.sku_id, cs3.name, cs3.spec, cs3.quantity, CAST(coalesce(ccat.unit_price, 0) AS DECIMAL(18,4)) AS unit_price,
-    CAST(cs3.quantity * coalesce(ccat.unit_price, 0) AS DECIMAL(18,4)) AS total_amount, cs3.day
-  FROM cs3 LEFT JOIN ccat ON ccat.shop = cs3.shop AND ccat.spu_id = cs3.spu_id AND ccat.spec = cs3.spec
+  SELECT cship_dated.upload_id, cship_dated.sheet_no, cship_dated.row_no, cship_dated.uploaded_at, cship_dated.shop, cship_dated.stock_order, cship_dated.spu_id, cship_dated.skc_id,
+    cship_dated.sku_id, cship_dated.name, cship_dated.spec, cship_dated.quantity, CAST(coalesce(ccat.unit_price, 0) AS DECIMAL(18,4)) AS unit_price,
+    CAST(cship_dated.quantity * coalesce(ccat.unit_price, 0) AS DECIMAL(18,4)) AS total_amount, cship_dated.day
+  FROM cship_dated LEFT JOIN ccat ON ccat.shop = cship_dated.shop AND ccat.spu_id = cship_dated.spu_id AND ccat.spec = cship_dated.spec
   QUALIFY row_number() OVER (
-    PARTITION BY cs3.shop, cs3.stock_order, cs3.sku_id ORDER BY cs3.uploaded_at, cs3.upload_id, cs3.sheet_no, cs3.row_no) = 1
+    PARTITION BY cship_dated.shop, cship_dated.stock_order, cship_dated.sku_id ORDER BY cship_dated.uploaded_at, cship_dated.upload_id, cship_dated.sheet_no, cship_dated.row_no) = 1
 )"""
 
 
@@ -1078,16 +1078,16 @@ def margin_settlement_upload_sql(as_of=AS_OF) -> str:
 def discover_products_sql() -> str:
     return (
         "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + f""",
-cs4 AS (
-  SELECT cs3.*, coalesce(CASE WHEN regexp_matches(trim(c.cost_price_text, {WS}), {PLAIN})
+cship_costs AS (
+  SELECT cship_dated.*, coalesce(CASE WHEN regexp_matches(trim(c.cost_price_text, {WS}), {PLAIN})
       THEN TRY_CAST(trim(c.cost_price_text, {WS}) AS DECIMAL(18,4)) END, 0) AS file_cost
-  FROM cs3 JOIN csr c ON c.upload_id = cs3.upload_id AND c.sheet_no = cs3.sheet_no AND c.row_no = cs3.row_no
+  FROM cship_dated JOIN csr c ON c.upload_id = cship_dated.upload_id AND c.sheet_no = cship_dated.sheet_no AND c.row_no = cship_dated.row_no
 ),
 firsts AS (
   SELECT shop, spu_id, spec,
     arg_min({{'skc_id': skc_id, 'sku_id': sku_id, 'name': name, 'd': file_declared, 'c': file_cost}},
             {{'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}}) AS f
-  FROM cs4 GROUP BY ALL
+  FROM cship_costs GROUP BY ALL
 )
 SELECT shop, spu_id, spec, f.skc_id, f.sku_id, f.name, CAST(f.d AS DECIMAL(18,4)) AS declared_price,
   CAST(f.c AS DECIMAL(18,4)) AS cost_price
@@ -1198,16 +1198,16 @@ cc0 AS (
               'u': declared_price, 'c': cost_price}}, product_id) AS p
   FROM product_prices GROUP BY ALL
 ),
-cs4 AS (
-  SELECT cs3.*, coalesce(CASE WHEN regexp_matches(trim(c.cost_price_text, {WS}), {PLAIN})
+cship_costs AS (
+  SELECT cship_dated.*, coalesce(CASE WHEN regexp_matches(trim(c.cost_price_text, {WS}), {PLAIN})
       THEN TRY_CAST(trim(c.cost_price_text, {WS}) AS DECIMAL(18,4)) END, 0) AS file_cost
-  FROM cs3 JOIN csr c ON c.upload_id = cs3.upload_id AND c.sheet_no = cs3.sheet_no AND c.row_no = cs3.row_no
+  FROM cship_dated JOIN csr c ON c.upload_id = cship_dated.upload_id AND c.sheet_no = cship_dated.sheet_no AND c.row_no = cship_dated.row_no
 ),
 firsts AS (
   SELECT shop, spu_id, spec,
     arg_min({{'skc_id': skc_id, 'sku_id': sku_id, 'name': name, 'u': file_declared, 'c': file_cost}},
             {{'t': uploaded_at, 'u': upload_id, 's': sheet_no, 'r': row_no}}) AS p
-  FROM cs4 GROUP BY ALL
+  FROM cship_costs GROUP BY ALL
 ),
 ccfull AS (
   SELECT shop, spu_id, spec, p.skc_id, p.sku_id, p.name, CAST(p.u AS DECIMAL(18,4)) AS unit_price,
@@ -1337,7 +1337,7 @@ cl_pen AS (
   SELECT f.upload_id, count(*) AS lines, count(*) FILTER (WHERE k.upload_id IS NULL) AS rej
   FROM cfr f JOIN cup u ON u.upload_id = f.upload_id LEFT JOIN kup k ON k.upload_id = f.upload_id GROUP BY 1
 ),
-bad_pen AS (SELECT upload_id, count(*) AS bad FROM p2 WHERE amount IS NULL GROUP BY 1),
+bad_pen AS (SELECT upload_id, count(*) AS bad FROM pen_parsed WHERE amount IS NULL GROUP BY 1),
 cl_ship AS (
   SELECT s.upload_id, count(*) AS lines, count(*) FILTER (WHERE k.upload_id IS NULL) AS rej
   FROM csr s JOIN cup u ON u.upload_id = s.upload_id LEFT JOIN kup k ON k.upload_id = s.upload_id GROUP BY 1
@@ -1370,15 +1370,15 @@ def load_outcomes_sql(as_of=AS_OF) -> str:
         "WITH" + cash_facts_sql() + "," + cash_shipments_sql() + _cash_outcomes_cte() + "," + margin_facts_sql(as_of) + """,
 m_out AS (
   SELECT l.upload_id, 'shipments' AS target, coalesce(i.n, 0) AS inserted, l.rej AS rejected, l.lines
-  FROM (SELECT upload_id, count(*) AS lines, count(*) FILTER (WHERE rejected) AS rej FROM s3 GROUP BY 1) l
+  FROM (SELECT upload_id, count(*) AS lines, count(*) FILTER (WHERE rejected) AS rej FROM ship_lines GROUP BY 1) l
   LEFT JOIN (SELECT upload_id, count(*) AS n FROM ship GROUP BY 1) i ON i.upload_id = l.upload_id
   UNION ALL
   SELECT l.upload_id, 'transactions', coalesce(i.n, 0), 0, l.lines
-  FROM (SELECT upload_id, count(*) AS lines FROM t1 GROUP BY 1) l
+  FROM (SELECT upload_id, count(*) AS lines FROM tx_cells GROUP BY 1) l
   LEFT JOIN (SELECT upload_id, count(*) AS n FROM tx GROUP BY 1) i ON i.upload_id = l.upload_id
   UNION ALL
   SELECT l.upload_id, 'fines', coalesce(i.n, 0), l.rej, l.lines
-  FROM (SELECT upload_id, count(*) AS lines, count(*) FILTER (WHERE violation_id IS NULL) AS rej FROM f1 GROUP BY 1) l
+  FROM (SELECT upload_id, count(*) AS lines, count(*) FILTER (WHERE violation_id IS NULL) AS rej FROM fine_cells GROUP BY 1) l
   LEFT JOIN (SELECT upload_id, count(*) AS n FROM fx GROUP BY 1) i ON i.upload_id = l.upload_id
 )
 SELECT 'cash' AS rules, upload_id, CASE WHEN target = 'penalties' THEN 'fines' ELSE target END AS target,

@@ -15,7 +15,7 @@ def _rows(seed: int, files: int = 4, lines: int = 60):
     for f in range(files):
         for r in range(2, 2 + lines):
             order = rnd.choice([None, None, f"WB{f}{r}"])
-            shop = rnd.choice([None, "s1", "s2"])
+            shop = rnd.choice([None, "shop-a", "shop-b"])
             out.append((f, 1, r, order, shop))
     rnd.shuffle(out)
     return out
@@ -59,7 +59,7 @@ def _arrival_rows(seed: int):
     for u in range(6):
         at = f"2025-0{rnd.randint(1, 9)}-1{rnd.randint(0, 9)} 00:00:00"
         for r in range(2, 30):
-            out.append((at, u, 1, r, rnd.choice([None, "k1", "k2", "k3", f"u{u}"])))
+            out.append((at, u, 1, r, rnd.choice([None, "key-a", "key-b", "key-c", f"own-{u}"])))
     return out
 
 
