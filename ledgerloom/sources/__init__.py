@@ -1,0 +1,2 @@
+"""Reading raw tables and export files, and writing stored tables and CSV
+exports."""

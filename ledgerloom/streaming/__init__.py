@@ -1,0 +1 @@
+"""Structured Streaming ingest of export files from a landing folder."""
