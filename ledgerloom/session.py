@@ -30,6 +30,29 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# Target size of one task's input or shuffle partition: large enough that
+# scheduling stays cheap, small enough to sort and aggregate in memory.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of raw tables on a
+    cluster with ``cores`` task slots.
+
+    Scans split files into about 128 MiB pieces; the initial shuffle width
+    gives every core at least two tasks and no partition more than the
+    target size (AQE then merges small ones and splits skewed ones).
+    """
+    by_size = -(-input_bytes // TARGET_PARTITION_BYTES)
+    partitions = max(2 * cores, by_size, 1)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
