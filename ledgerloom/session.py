@@ -2,13 +2,16 @@
 
 Jobs write their stored tables under the folder named by the session's
 ``spark.checkpoint.dir`` -- on a cluster that is shared storage every executor
-can reach.  Nothing here ever falls back to a machine-local temporary folder:
-a session without that setting is refused.
+can reach, and a cluster session without that setting is refused.  Only a
+single-machine session (master ``local`` or ``local[...]``) gets a temporary
+folder of its own instead.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -56,11 +59,15 @@ def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the SparkContext's checkpoint folder when only that was set.
+    Falls back to the SparkContext's checkpoint folder when only that was set,
+    and to a temporary folder when everything runs on one machine.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not base and (master == "local" or master.startswith("local[")):
+        base = _single_machine_dir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -69,6 +76,11 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+@cache
+def _single_machine_dir() -> str:
+    return tempfile.mkdtemp(prefix="ledgerloom-")
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/ledgerloom/{label}-{uuid.uuid4().hex[:12]}"
