@@ -25,8 +25,8 @@ from ledgerloom.llm.staging import staged
 SPACES = b" \t\n\x0b\x0c\r"
 
 # Keys per shard and probes per lane: what one task holds at a time.
-SHARD_KEYS = 500_000
-LANE_PROBES = 1_000_000
+SHARD_KEYS = 100_000
+LANE_PROBES = 200_000
 
 
 def line_hashes(min_chars: int) -> Column:
@@ -140,7 +140,7 @@ def dropped_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, m
         "shard", F.pmod(F.xxhash64("doc"), "lanes").cast("int").alias("lane"), "doc", "no", "key", "check"
     )
     drops = probes.groupBy("shard", "lane").cogroup(arrays.groupBy("shard", "lane")).applyInArrow(_probe, DROPS)
-    return drops.groupBy("doc").agg(F.collect_set("no").alias("drops"))
+    return staged(drops.groupBy("doc").agg(F.collect_set("no").alias("drops")), "dropped-lines")
 
 
 def drop_repeated_lines(

@@ -2,10 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import run_dir
 
+# While a stage is written: hand texts to Python in batches of a few megabytes,
+# as some are very long, and delete shuffle files as soon as they are read.
+WRITE_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+@contextmanager
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``WRITE_SETTINGS`` and put the session's own values back after."""
+    before = {key: spark.conf.get(key, None) for key in WRITE_SETTINGS}
+    for key, value in WRITE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
@@ -14,7 +40,8 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     start from the written files.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with write_settings(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
