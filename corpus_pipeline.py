@@ -41,7 +41,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the first document of each group of near duplicates."""
     groups = near_duplicates(docs, shingle=4, max_bits=4)
     firsts = staged(groups.filter("doc_id = component_id").select("doc_id"), "group-firsts")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(firsts.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.lexicon import LONGEST, Lexicon, compile_lexicon
-from ledgerloom.llm.staging import write_shared_file
+from ledgerloom.llm.staging import write_settings, write_shared_file
 from ledgerloom.llm.vocabulary import split_pieces
 from ledgerloom.session import run_dir
 
@@ -95,13 +95,10 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
     returns the name under which workers find it.
     """
     spark = docs.sparkSession
-    frequent = (
-        count_pieces(docs, text_col)
-        .filter(F.octet_length("piece").between(1, LONGEST) & ~F.contains("piece", F.lit("\0")))
-        .orderBy(F.desc("n"), "piece")
-        .limit(max_words)
-        .collect()
-    )
+    usable = F.octet_length("piece").between(1, LONGEST) & ~F.contains("piece", F.lit("\0"))
+    most_frequent = count_pieces(docs, text_col).filter(usable).orderBy(F.desc("n"), "piece").limit(max_words)
+    with write_settings(spark):
+        frequent = most_frequent.collect()
     merger = Merger(tokenizer_file)
     data = io.BytesIO()
     np.save(data, compile_lexicon({r["piece"].encode(): merger.encode(r["piece"]) for r in frequent}))

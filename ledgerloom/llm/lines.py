@@ -157,7 +157,9 @@ def drop_repeated_lines(
     """
     drops = dropped_lines(docs, id_col, text_col, min_chars, min_docs)
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("doc")).join(drops, "doc", "left")
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("doc"))
+    # The drops grow with the corpus, so the join is planned alike at every size.
+    joined = rows.join(drops.hint("merge"), "doc", "left")
     lines = F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n")
     n_dropped = F.greatest(F.coalesce(F.size("drops"), F.lit(0)), F.lit(0))
     # Only texts that lose lines travel to Python.

@@ -365,7 +365,7 @@ def drop_repeated_passages(
         .agg(F.collect_list(F.struct("anchor", "start", "n", "shared")).alias("listed"))
     )
     segments = staged(
-        plain.join(firsts, "id")
+        plain.join(firsts.hint("merge"), "id")
         .select("id", F.inline(slicer(length)("text", "listed")))
         .withColumn("common", F.lit(gram_size(length))),
         "segment-bytes",
@@ -379,6 +379,6 @@ def drop_repeated_passages(
         "repeated-spans",
     )
     kept = [c for c in docs.columns if c not in ("left", "n_removed", "n_spans")]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("id")).join(spans, "id", "left")
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("id")).join(spans.hint("merge"), "id", "left")
     cut = rows.select("row", cutter(length)(F.col("row")[text_col].cast("binary"), F.col("spans")).alias("cut"))
     return cut.select(*[F.col("row")[c].alias(c) for c in kept], "cut.left", "cut.n_removed", "cut.n_spans")

@@ -16,6 +16,7 @@ from ledgerloom.llm.passages import drop_repeated_passages
 from ledgerloom.llm.quality import judge_quality
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.simhash import near_duplicates
+from ledgerloom.llm.staging import staged
 from ledgerloom.llm.warc import (
     base32_sha1,
     index_archives,
@@ -50,12 +51,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encode = encoder(word_vocabulary(), build_lexicon(docs, word_vocabulary()))
     coded = docs.select("doc_id", encode("text").alias("ids"))
     both = coded.select("doc_id", "ids", decoder(word_vocabulary())("ids").alias("decoded"))
-    return both.select(
+    digests = both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         hex_digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
         hex_digest(F.col("decoded")).alias("decoded_sha256"),
     )
+    return staged(digests, "encoded-documents")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     network = learn_languages(docs.filter(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), identify_language(F.col("text"), network).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return staged(found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"), "languages")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +115,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index_archives(spark, f"{folder}/records", f"{folder}/index")
     records = read_records(spark, f"{folder}/records", spark.read.parquet(f"{folder}/index"))
     number = r"<urn:page:(-?\d+)>"
-    return records.select(
+    pages = records.select(
         F.regexp_extract("record_id", number, 1).cast("long").alias("page_id"),
         F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
         F.coalesce(base32_sha1(F.col("payload")), "payload_digest").alias("payload_digest"),
         "record_type",
         F.regexp_extract("refers_to", number, 1).cast("long").alias("refers_to"),
     )
+    return staged(pages, "archived-pages")
 
 
 def passage_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.staging import staged
+from ledgerloom.llm.staging import staged, write_settings
 
 END = "\r\n\r\n"
 # An empty gzip member: it separates members where the text writer wants a
@@ -159,12 +159,9 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
                 yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
     members = _archives(spark, source).select("content").mapInArrow(rewrite, "member binary")
-    (
-        members.select(F.col("member").cast("string"))
-        .write.option("lineSep", EMPTY_MEMBER.decode("latin-1"))
-        .option("encoding", "ISO-8859-1")
-        .text(target)
-    )
+    writer = members.select(F.col("member").cast("string")).write.option("encoding", "ISO-8859-1")
+    with write_settings(spark):
+        writer.option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(target)
 
 
 def _walk(data: memoryview) -> Iterator[tuple[int, int]]:
@@ -192,7 +189,8 @@ def index_archives(spark: SparkSession, path: str, index_path: str) -> None:
                 yield pa.RecordBatch.from_pylist(rows, INDEX)
 
     entries = _archives(spark, path).select("path", "content").mapInArrow(walk, INDEX_COLUMNS)
-    entries.write.parquet(index_path)
+    with write_settings(spark):
+        entries.write.parquet(index_path)
 
 
 INDEX_COLUMNS = "archive string, offset bigint, length bigint, record_id string"
@@ -246,4 +244,4 @@ def read_records(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, RECORD)
 
     archives = _archives(spark, path).select(F.col("path").alias("archive"), "content")
-    return archives.join(spans, "archive").select("content", "spans").mapInArrow(read, RECORD_COLUMNS)
+    return archives.join(spans.hint("merge"), "archive").select("content", "spans").mapInArrow(read, RECORD_COLUMNS)
