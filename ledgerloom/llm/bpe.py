@@ -9,8 +9,8 @@ those of the vocabulary.
 from __future__ import annotations
 
 import io
-import json
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -23,52 +23,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.lexicon import LONGEST, Lexicon, compile_lexicon
 from ledgerloom.llm.staging import write_settings, write_shared_file
-from ledgerloom.llm.vocabulary import split_pieces
+from ledgerloom.llm.vocabulary import PieceEncoder, split_pieces
 from ledgerloom.session import run_dir
 
 # Distinct words a task remembers, or counts, at a time.
-REMEMBERED = 1_000_000
-# Beyond so many symbols, the tokenizer's own queue of merges is faster.
-LONG_WORD = 64
-
-
-class Merger:
-    """Merge rules of a vocabulary file."""
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        with open(tokenizer_file, encoding="utf-8") as f:
-            model = json.load(f)["model"]
-        self.ids = model["vocab"]
-        self.end = model.get("end_of_word_suffix") or ""
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-
-    def encode(self, piece: str) -> list[int]:
-        """Ids of one piece of text, as the tokenizer encodes it."""
-        if any(name in piece for name in self.special):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        if piece.isascii() and piece.isalpha():
-            return self.merge(piece.lower())
-        normal = self.tokenizer.normalizer.normalize_str(piece)
-        return [i for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) for i in self.merge(word)]
-
-    def merge(self, word: str) -> list[int]:
-        """Join neighbouring symbols, lowest rank first, leftmost among equals."""
-        if len(word) > LONG_WORD:
-            return [t.id for t in self.tokenizer.model.tokenize(word)]
-        symbols = [*word[:-1], word[-1] + self.end]
-        ranks, none = self.ranks, len(self.ranks)
-        while len(symbols) > 1:
-            found = [ranks.get(pair, none) for pair in zip(symbols, symbols[1:], strict=False)]
-            lowest = min(found)
-            if lowest == none:
-                break
-            at = found.index(lowest)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [self.ids[s] for s in symbols if s in self.ids]
+REMEMBERED = 400_000
 
 
 def count_pieces(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -99,9 +58,9 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
     most_frequent = count_pieces(docs, text_col).filter(usable).orderBy(F.desc("n"), "piece").limit(max_words)
     with write_settings(spark):
         frequent = most_frequent.collect()
-    merger = Merger(tokenizer_file)
+    encode = PieceEncoder(tokenizer_file).encode
     data = io.BytesIO()
-    np.save(data, compile_lexicon({r["piece"].encode(): merger.encode(r["piece"]) for r in frequent}))
+    np.save(data, compile_lexicon({r["piece"].encode(): encode(r["piece"]) for r in frequent}))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = f"{run_dir(spark, 'lexicon')}/{name}"
     write_shared_file(spark, path, data.getvalue())
@@ -115,7 +74,7 @@ def encoder(tokenizer_file: str, lexicon: str) -> Callable[..., Column]:
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r"))
-        merger = Merger(tokenizer_file)
+        merge = PieceEncoder(tokenizer_file).encode
         known: dict[str, bytes] = {}
         for batch in texts:
             ids, ends = [], [0]
@@ -123,8 +82,8 @@ def encoder(tokenizer_file: str, lexicon: str) -> Callable[..., Column]:
                 pieces = split_pieces(text.as_py() or "")
                 if new := list(set(pieces).difference(known)):
                     for piece, number in zip(new, words.find([p.encode() for p in new]), strict=True):
-                        found = words.ids_of(number) if number >= 0 else merger.encode(piece)
-                        known[piece] = np.asarray(found, np.int32).tobytes()
+                        found = words.ids_of(number).tolist() if number >= 0 else merge(piece)
+                        known[piece] = array("i", found).tobytes()
                 ids.append(b"".join([known[p] for p in pieces]))
                 ends.append(ends[-1] + len(ids[-1]) // 4)
                 if len(known) > REMEMBERED:

@@ -11,7 +11,7 @@ of its rank among the documents of its length.
 
 from __future__ import annotations
 
-import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerloom.llm.staging import staged
-from ledgerloom.llm.vocabulary import split_pieces
+from ledgerloom.llm.vocabulary import PieceEncoder, split_pieces
 
 # Lengths are grouped into this many classes when patterns are enumerated.
 CLASSES = 128
 # Documents of one length are ranked in so many independent parts.
 PARTS = 256
 # Encoded pieces remembered at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, length: int, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> DataFrame:
@@ -42,18 +42,15 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int, id_col: str
 
     @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids: binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encode = PieceEncoder(tokenizer_file).encode
         end = np.uint32(end_id).tobytes()
         known: dict[str, bytes] = {}
         for batch in texts:
             ends, rows = [0], []
             for text in batch:
                 pieces = split_pieces(text.as_py() or "")
-                if new := list(set(pieces).difference(known)):
-                    for piece, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                        known[piece] = np.array(e.ids, "<u4").tobytes()
+                for piece in set(pieces).difference(known):
+                    known[piece] = array("I", encode(piece)).tobytes()
                 ids = b"".join([known[p] for p in pieces]) + end
                 rows += [
                     {"piece": n, "start": at // 4, "length": len(ids[at : at + 4 * length]) // 4, "ids": ids[at : at + 4 * length]}

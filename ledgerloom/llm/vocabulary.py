@@ -1,5 +1,5 @@
-"""Splitting text into pieces that a word-level BPE tokenizer encodes alike on
-their own, so that each distinct piece is encoded only once."""
+"""Text in pieces that a word-level BPE tokenizer encodes alike on their own, so
+that each distinct piece is encoded only once."""
 
 from __future__ import annotations
 
@@ -25,3 +25,26 @@ def split_pieces(text: str) -> list[str]:
         except UnicodeEncodeError:
             pass
     return PIECES.findall(text)
+
+
+class PieceEncoder:
+    """Encodes single pieces of text with the vocabulary of a tokenizer file."""
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # How the vocabulary writes the letters from U+00AA to U+00FF.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {i: split(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
+
+    def encode(self, piece: str) -> list[int]:
+        """Ids of ``piece``.  A plain word goes straight to the merge rules."""
+        if piece.isalpha() and max(piece) <= "\xff":
+            return [t.id for t in self.merge(piece.lower().translate(self.letters))]
+        if any(name in piece for name in self.special):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        words = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(piece))
+        return [t.id for word, _ in words for t in self.merge(word)]
