@@ -27,20 +27,27 @@ def amount_or_zero(c: Column | str) -> Column:
     return F.coalesce(plain_decimal(c), F.lit(0).cast(MONEY))
 
 
+def _whole_part(t: Column) -> Column:
+    """The whole part of a plain decimal, read from its text so that no digit
+    is rounded; NULL for other text and numbers beyond a long."""
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
+    return F.when(
+        t.rlike(PLAIN_DECIMAL), F.when(whole != "", whole.try_cast(LongType())).otherwise(F.lit(0).cast(LongType()))
+    )
+
+
 def quantity_cash(c: Column | str) -> Column:
     """A plain number truncated toward zero, else 1."""
     t = strip_ws(c)
-    n = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(DecimalType(38, 4)).try_cast(LongType()))
-    return F.coalesce(n, F.lit(1).cast(LongType()))
+    return F.coalesce(_whole_part(t), F.lit(1).cast(LongType()))
 
 
 def quantity_margin(c: Column | str) -> Column:
     """A number truncated, else the first run of ASCII digits, else 1."""
     t = strip_ws(c)
-    number = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(DecimalType(38, 4)).try_cast(LongType()))
     digits = F.regexp_extract(t, r"([0-9]+)", 1)
     first_run = F.when(digits != "", digits.try_cast(LongType()))
-    return F.coalesce(number, first_run, F.lit(1).cast(LongType()))
+    return F.coalesce(_whole_part(t), first_run, F.lit(1).cast(LongType()))
 
 
 def money(value) -> Column:

@@ -15,14 +15,14 @@ _WS_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]"
 def split_order_cash(cell: Column | str) -> tuple[Column, Column]:
     """Cash rule: split on the first full-width comma only.
 
-    Returns (stock_order, quantity).  The quantity is the text after the comma
-    with '件' removed, if that is all digits, else 1.
+    Returns (stock_order, quantity).  The quantity is the leading digits after
+    the comma, else 1.
     """
     t = F.coalesce(strip_ws(cell), F.lit(""))
     has_comma = F.instr(t, FULLWIDTH_COMMA) > 0
     before = strip_ws(F.substring_index(t, FULLWIDTH_COMMA, 1))
-    after = strip_ws(F.replace(F.split_part(t, F.lit(FULLWIDTH_COMMA), F.lit(2)), F.lit(PIECES), F.lit("")))
-    qty = F.when(after.rlike(r"^[0-9]+$"), after.try_cast(LongType()))
+    after = strip_ws(F.split_part(t, F.lit(FULLWIDTH_COMMA), F.lit(2)))
+    qty = F.regexp_extract(after, r"^([0-9]+)", 1).try_cast(LongType())
     stock_order = F.when(has_comma, before).otherwise(t)
     quantity = F.when(has_comma, F.coalesce(qty, F.lit(1).cast(LongType()))).otherwise(F.lit(1).cast(LongType()))
     return stock_order, quantity

@@ -207,35 +207,23 @@ def shipment_stats(
 
 
 def search_by_keyword(spark: SparkSession, data_dir: str, kind: str = "shipments", keyword: str = "WB2504") -> DataFrame:
-    """One keyword routed by its prefix to the matching cash search."""
+    """One keyword routed by the markers it contains to the matching cash search."""
     f = cash_facts(spark, data_dir)
-    column = search.keyword_column(kind, keyword)
-    arg = keyword.strip()
-    if kind == "transactions":
-        args = {column: arg} if column else {}
-        rows = search.search_transactions(f.transactions, **args)
-    elif kind == "penalties":
-        rows = search.search_penalties(f.penalties, **({column: arg} if column else {}))
-    elif kind == "shipments":
-        names = {"stock_order": "stock_order", "spu_id": "spu", "sku_id": "sku"}
-        if column == "name":
-            rows = search.search_shipments(f.shipments).filter(search.contains_arg("name", arg))
-        else:
-            rows = search.search_shipments(f.shipments, **({names[column]: arg} if column else {}))
-    else:
-        spu = arg if column == "spu_id" else None
-        name = arg if column == "name" else None
-        prod = catalog.product_sales(f.catalogue, f.shipments, spu=spu, name=name)
-        return prod.select(
-            F.lit(kind).alias("kind"),
-            F.lit(None).cast("bigint").alias("upload_id"),
-            F.lit(None).cast("int").alias("sheet_no"),
-            F.lit(None).cast("bigint").alias("row_no"),
-            (F.col(column) if column else F.lit(None).cast("string")).alias("matched"),
-        )
+    searches = {
+        "transactions": lambda: search.search_transactions(f.transactions),
+        "penalties": lambda: search.search_penalties(f.penalties),
+        "shipments": lambda: search.search_shipments(f.shipments),
+        "products": lambda: catalog.product_sales(f.catalogue, f.shipments),
+    }
+    columns = search.keyword_columns(kind, keyword)
+    rows = searches[kind]()
+    for column in columns:
+        rows = rows.filter(search.contains_arg(column, keyword.strip()))
+    place = [("upload_id", "bigint"), ("sheet_no", "int"), ("row_no", "bigint")]
     return rows.select(
-        F.lit(kind).alias("kind"), "upload_id", "sheet_no", "row_no",
-        (F.col(column) if column else F.lit(None).cast("string")).alias("matched"),
+        F.lit(kind).alias("kind"),
+        *[F.lit(None).cast(t).alias(c) if kind == "products" else F.col(c) for c, t in place],
+        (F.col(columns[0]) if columns else F.lit(None).cast("string")).alias("matched"),
     )
 
 

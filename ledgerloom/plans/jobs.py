@@ -374,13 +374,15 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         f.shipments.select(F.lit("shipments").alias("table"), "shop"),
         f.catalogue.select(F.lit("products").alias("table"), "shop"),
     ]
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
+    # One row of no weight per table, so that an empty one has its total of 0.
+    names = [(n, None, 0) for n in ("shops", "transactions", "penalties", "shipments", "products")]
+    tagged = spark.createDataFrame(names, "table string, shop string, weight int")
+    for p in parts:
+        tagged = tagged.unionByName(p.withColumn("weight", F.lit(1)))
     agg = tagged.groupingSets([["table", "shop"], ["table"]], "table", "shop").agg(
-        F.count(F.lit(1)).cast(LongType()).alias("rows"), F.grouping_id().alias("_g")
+        F.sum("weight").cast(LongType()).alias("rows"), F.grouping_id().alias("_g")
     )
-    return agg.select("table", F.when(F.col("_g") == 0, F.col("shop")).alias("shop"), "rows")
+    return agg.filter((F.col("rows") > 0) | (F.col("_g") > 0)).select("table", F.when(F.col("_g") == 0, F.col("shop")).alias("shop"), "rows")
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,10 +393,14 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         f.penalties.select(F.lit("penalties").alias("table"), "day"),
         f.shipments.select(F.lit("shipments").alias("table"), "day"),
     ]
-    tagged = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    # One row of no weight per table, so that an empty one is listed as well.
+    names = [(n, None, 0) for n in ("transactions", "penalties", "shipments")]
+    tagged = spark.createDataFrame(names, "table string, day date, weight int")
+    for p in parts:
+        tagged = tagged.unionByName(p.withColumn("weight", F.lit(1)))
     return tagged.groupBy("table").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.countDistinct("day").cast(LongType()).alias("days"),
-        F.sum(F.col("day").isNull().cast(LongType())).cast(LongType()).alias("rows_without_day"),
+        F.sum(F.when(F.col("day").isNull(), F.col("weight")).otherwise(0)).cast(LongType()).alias("rows_without_day"),
     )

@@ -696,14 +696,14 @@ _DISTINCT_PAY = "(SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM payout
 def _cash_qty(expr: str) -> str:
     t = f"trim({expr}, {WS})"
     return (
-        f"coalesce(CASE WHEN regexp_matches({t}, {PLAIN}) THEN TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38,4))) AS BIGINT) END, 1)"
+        f"coalesce(CASE WHEN regexp_matches({t}, {PLAIN}) THEN TRY_CAST(regexp_extract('0' || ltrim({t}, '+-'), '^([0-9]+)', 1) AS BIGINT) * (CASE WHEN {t} LIKE '-%' THEN -1 ELSE 1 END) END, 1)"
     )
 
 
 def _margin_qty(expr: str) -> str:
     t = f"trim({expr}, {WS})"
     return (
-        f"coalesce(CASE WHEN regexp_matches({t}, {PLAIN}) THEN TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38,4))) AS BIGINT) END, "
+        f"coalesce(CASE WHEN regexp_matches({t}, {PLAIN}) THEN TRY_CAST(regexp_extract('0' || ltrim({t}, '+-'), '^([0-9]+)', 1) AS BIGINT) * (CASE WHEN {t} LIKE '-%' THEN -1 ELSE 1 END) END, "
         f"TRY_CAST(nullif(regexp_extract({t}, '([0-9]+)', 1), '') AS BIGINT), 1)"
     )
 
@@ -999,7 +999,7 @@ SELECT day, CAST(sum(units) AS BIGINT) AS units, CAST(sum(income) AS DECIMAL(38,
 
 def split_order_cells_sql() -> str:
     cell = f"trim(order_cell, {WS})"
-    after = f"trim(replace(split_part({cell}, '，', 2), '件', ''), {WS})"
+    after = f"regexp_extract(trim(split_part({cell}, '，', 2), {WS}), '^([0-9]+)', 1)"
     m_cell = f"trim(string_split({cell}, '/')[-1], {WS})"
     qd = f"regexp_extract({m_cell}, '[,，]{WS_CLASS}*([0-9]+){WS_CLASS}*件', 1)"
     return f"""
