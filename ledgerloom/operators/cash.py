@@ -229,6 +229,6 @@ def price_shipments(lines: DataFrame, cat: DataFrame) -> DataFrame:
     priced = first.join(cat.select(*PRODUCT_KEY, F.col("unit_price").alias("_unit")), PRODUCT_KEY, "left")
     unit = F.coalesce(F.col("_unit"), money(0)).cast(MONEY)
     shipments = priced.withColumn("unit_price", unit).withColumn(
-        "total_amount", (F.col("quantity") * F.col("unit_price")).cast(MONEY)
+        "total_amount", (F.col("quantity") * F.col("unit_price")).try_cast(MONEY)
     )
     return shipments.select(*SHIPMENT_COLUMNS, "uploaded_at")

@@ -51,7 +51,7 @@ def reprice_products(catalogue: DataFrame, shipments: DataFrame, edits: DataFram
     s = shipments.join(price, ["shop", "spu_id", "spec"], "left")
     restated = s.withColumn("_restated", F.col("_new_unit").isNotNull()).withColumn(
         "unit_price", F.coalesce("_new_unit", "unit_price").cast(MONEY)
-    ).withColumn("total_amount", (F.col("quantity") * F.col("unit_price")).cast(MONEY)).drop("_new_unit")
+    ).withColumn("total_amount", (F.col("quantity") * F.col("unit_price")).try_cast(MONEY)).drop("_new_unit")
     counts = restated.filter("_restated").groupBy("shop", "spu_id", "spec").agg(
         F.count(F.lit(1)).cast(LongType()).alias("restated")
     )
@@ -110,8 +110,8 @@ def reprice_field(catalogue: DataFrame, shipments: DataFrame, edits: DataFrame)
     )
     s = shipments.join(ch, margin.VARIANT_KEY, "left")
     restated = (
-        s.withColumn("declared_total", F.when(F.col("_d").isNotNull(), (F.col("quantity") * F.col("_d")).cast(MONEY)).otherwise(F.col("declared_total")))
-        .withColumn("cost_total", F.when(F.col("_c").isNotNull(), (F.col("quantity") * F.col("_c")).cast(MONEY)).otherwise(F.col("cost_total")))
+        s.withColumn("declared_total", F.when(F.col("_d").isNotNull(), (F.col("quantity") * F.col("_d")).try_cast(MONEY)).otherwise(F.col("declared_total")))
+        .withColumn("cost_total", F.when(F.col("_c").isNotNull(), (F.col("quantity") * F.col("_c")).try_cast(MONEY)).otherwise(F.col("cost_total")))
         .drop("_d", "_c")
     )
     return new_cat, restated
@@ -132,7 +132,7 @@ def resync_shipment_prices(
     hit = scope & F.col("_unit").isNotNull()
     name = F.when(hit, F.col("_name")).otherwise(F.col("name"))
     unit = F.when(hit, F.col("_unit")).otherwise(F.col("unit_price")).cast(MONEY)
-    total = F.when(hit, (F.col("quantity") * F.col("_unit")).cast(MONEY)).otherwise(F.col("total_amount"))
+    total = F.when(hit, (F.col("quantity") * F.col("_unit")).try_cast(MONEY)).otherwise(F.col("total_amount"))
     out = s.select(
         *[c for c in shipments.columns if c not in ("name", "unit_price", "total_amount")],
         name.alias("name"), unit.alias("unit_price"), total.alias("total_amount"),

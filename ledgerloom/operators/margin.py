@@ -206,8 +206,8 @@ def price_lines(loaded: DataFrame, products: DataFrame) -> DataFrame:
     units = priced.select(*loaded.columns, unit_declared.alias("unit_declared"), unit_cost.alias("unit_cost"))
     return units.select(
         "*",
-        (F.col("quantity") * F.col("unit_declared")).cast(MONEY).alias("declared_total"),
-        (F.col("quantity") * F.col("unit_cost")).cast(MONEY).alias("cost_total"),
+        (F.col("quantity") * F.col("unit_declared")).try_cast(MONEY).alias("declared_total"),
+        (F.col("quantity") * F.col("unit_cost")).try_cast(MONEY).alias("cost_total"),
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.operators import search
+from ledgerloom.operators import corrections, search
 from ledgerloom.sources import exports, sheets, workbooks
 
 
@@ -74,3 +74,13 @@ def test_csv_export_keeps_the_order_of_the_result(spark, tmp_path):
     assert written.read_bytes().startswith("﻿id".encode()) or written.read_bytes().startswith('"﻿id"'.encode())
     with pytest.raises(ValueError, match="empty"):
         sheets.export_csv(spark, result.filter("id < 0"), str(tmp_path / "none"))
+
+
+def test_a_total_too_large_for_money_is_unknown_and_stops_nothing(spark):
+    # The first quantity is a barcode that slipped into the quantity column.
+    columns = "shop string, spu_id string, spec string, name string, quantity bigint, unit_price decimal(18,4), total_amount decimal(18,4)"
+    lines = spark.createDataFrame([("s", "1", "a", "n", 6901234567890123, None, None), ("s", "1", "a", "n", 2, None, None)], columns)
+    catalogue = spark.createDataFrame([("s", "1", "a", "n", 10)], "shop string, spu_id string, spec string, name string, unit_price int")
+    catalogue = catalogue.withColumn("unit_price", F.col("unit_price").cast("decimal(18,4)"))
+    rows = corrections.resync_shipment_prices(lines, catalogue, "s").orderBy("quantity").collect()
+    assert [r["total_amount"] for r in rows] == [20, None]
