@@ -77,17 +77,16 @@ def encoder(tokenizer_file: str, lexicon: str) -> Callable[..., Column]:
         merge = PieceEncoder(tokenizer_file).encode
         known: dict[str, bytes] = {}
         for batch in texts:
-            ids, ends = [], [0]
-            for text in batch:
-                pieces = split_pieces(text.as_py() or "")
-                if new := list(set(pieces).difference(known)):
-                    for piece, number in zip(new, words.find([p.encode() for p in new]), strict=True):
-                        found = words.ids_of(number).tolist() if number >= 0 else merge(piece)
-                        known[piece] = array("i", found).tobytes()
-                ids.append(b"".join([known[p] for p in pieces]))
-                ends.append(ends[-1] + len(ids[-1]) // 4)
-                if len(known) > REMEMBERED:
-                    known.clear()
+            split = [split_pieces(text.as_py() or "") for text in batch]
+            if len(known) > REMEMBERED:
+                known.clear()
+            # One search of the lexicon for all new pieces of the batch.
+            new = list(set().union(*split).difference(known))
+            for piece, number in zip(new, words.find([p.encode() for p in new]), strict=True):
+                found = words.ids_of(number).tolist() if number >= 0 else merge(piece)
+                known[piece] = array("i", found).tobytes()
+            ids = [b"".join([known[p] for p in pieces]) for pieces in split]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
             yield pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))
             )
