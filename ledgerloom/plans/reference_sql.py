@@ -411,7 +411,7 @@ def statement_all_shops_sql() -> str:
 def cash_shipments_sql() -> str:
     """CTE cship: loaded cash shipments, priced from the catalogue after the
     load (product_prices, then products discovered from first lines)."""
-    cell_after = f"trim(replace(split_part(cell, '，', 2), '件', ''), {WS})"
+    cell_after = f"regexp_extract(trim(split_part(cell, '，', 2), {WS}), '^([0-9]+)', 1)"
     return f"""
 csr AS (SELECT DISTINCT ON (upload_id, sheet_no, row_no) * FROM shipment_rows),
 cship_cells AS (
