@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import io
 import uuid
-from array import array
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,25 +21,25 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.lexicon import LONGEST, Lexicon, compile_lexicon
 from ledgerloom.llm.staging import write_settings, write_shared_file
-from ledgerloom.llm.vocabulary import PieceEncoder, split_pieces
+from ledgerloom.llm.vocabulary import (
+    PieceEncoder,
+    TextEncoder,
+    WordIds,
+    gather,
+    portions,
+    split_pieces,
+)
 from ledgerloom.session import run_dir
 
-# Distinct words a task remembers, or counts, at a time.
-REMEMBERED = 400_000
-
 
 def count_pieces(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each piece of text (``vocabulary.split_pieces``) occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(split_pieces(text.as_py() or ""))
-                if len(counts) > REMEMBERED:
-                    yield pa.record_batch({"piece": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
-                    counts.clear()
-        yield pa.record_batch({"piece": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+            for texts in portions(batch.column(0)):
+                counts = split_pieces(texts).flatten().value_counts()
+                yield pa.record_batch({"piece": counts.field("values"), "n": counts.field("counts")})
 
     parts = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "piece string, n bigint")
     return parts.groupBy("piece").agg(F.sum("n").alias("n"))
@@ -58,9 +56,11 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
     most_frequent = count_pieces(docs, text_col).filter(usable).orderBy(F.desc("n"), "piece").limit(max_words)
     with write_settings(spark):
         frequent = most_frequent.collect()
-    encode = PieceEncoder(tokenizer_file).encode
+    words = [r["piece"] for r in frequent]
+    ids, counts = PieceEncoder(tokenizer_file).encode(words)
+    of_words = np.split(ids, np.cumsum(counts)[:-1]) if words else []
     data = io.BytesIO()
-    np.save(data, compile_lexicon({r["piece"].encode(): encode(r["piece"]) for r in frequent}))
+    np.save(data, compile_lexicon({w.encode(): i.tolist() for w, i in zip(words, of_words, strict=True)}))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = f"{run_dir(spark, 'lexicon')}/{name}"
     write_shared_file(spark, path, data.getvalue())
@@ -75,21 +75,19 @@ def encoder(tokenizer_file: str, lexicon: str) -> Callable[..., Column]:
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r"))
         merge = PieceEncoder(tokenizer_file).encode
-        known: dict[str, bytes] = {}
+
+        def look_up(pieces: list[str]) -> WordIds:
+            numbers = words.find([p.encode() for p in pieces])
+            unseen = np.flatnonzero(numbers < 0)
+            ids, counts = merge([pieces[i] for i in unseen])
+            numbers[unseen] = len(words.ends) - 1 + np.arange(len(unseen))
+            counts = np.concatenate([np.diff(words.ends), counts])
+            return gather(np.concatenate([words.ids, ids]), counts, numbers), counts[numbers]
+
+        encode_texts = TextEncoder(look_up)
         for batch in texts:
-            split = [split_pieces(text.as_py() or "") for text in batch]
-            if len(known) > REMEMBERED:
-                known.clear()
-            # One search of the lexicon for all new pieces of the batch.
-            new = list(set().union(*split).difference(known))
-            for piece, number in zip(new, words.find([p.encode() for p in new]), strict=True):
-                found = words.ids_of(number).tolist() if number >= 0 else merge(piece)
-                known[piece] = array("i", found).tobytes()
-            ids = [b"".join([known[p] for p in pieces]) for pieces in split]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-            yield pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))
-            )
+            coded = [encode_texts(some) for some in portions(batch)]
+            yield pa.concat_arrays([pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())) for ids, at in coded])
 
     return encode
 

@@ -11,7 +11,6 @@ of its rank among the documents of its length.
 
 from __future__ import annotations
 
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -22,14 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerloom.llm.staging import staged
-from ledgerloom.llm.vocabulary import PieceEncoder, split_pieces
+from ledgerloom.llm.vocabulary import PieceEncoder, TextEncoder, portions
 
 # Lengths are grouped into this many classes when patterns are enumerated.
 CLASSES = 128
 # Documents of one length are ranked in so many independent parts.
 PARTS = 256
-# Encoded pieces remembered at a time.
-REMEMBERED = 400_000
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, length: int, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> DataFrame:
@@ -42,29 +39,28 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, length: int, id_col: str
 
     @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids: binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = PieceEncoder(tokenizer_file).encode
-        end = np.uint32(end_id).tobytes()
-        known: dict[str, bytes] = {}
+        encode = TextEncoder(PieceEncoder(tokenizer_file).encode)
         for batch in texts:
-            ends, rows = [0], []
-            for text in batch:
-                pieces = split_pieces(text.as_py() or "")
-                for piece in set(pieces).difference(known):
-                    known[piece] = array("I", encode(piece)).tobytes()
-                ids = b"".join([known[p] for p in pieces]) + end
-                rows += [
-                    {"piece": n, "start": at // 4, "length": len(ids[at : at + 4 * length]) // 4, "ids": ids[at : at + 4 * length]}
-                    for n, at in enumerate(range(0, len(ids), 4 * length))
-                ]
-                ends.append(len(rows))
-                if len(known) > REMEMBERED:
-                    known.clear()
-            fields = pa.array(rows, pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), fields)
+            yield pa.concat_arrays([_cut_ids(*encode(some), length, end_id) for some in portions(batch)])
 
     return docs.select(F.col(id_col), F.inline(cut(F.col(text_col))))
 
 
+def _cut_ids(ids: np.ndarray, begins: np.ndarray, length: int, end_id: int) -> pa.ListArray:
+    """Pieces of each text, whose ids start at ``begins``, with ``end_id`` added."""
+    ended = np.insert(ids, begins[1:], end_id).astype("<u4")
+    begins = begins + np.arange(len(begins))
+    n_pieces = -(-np.diff(begins) // length)
+    ends = np.cumsum([0, *n_pieces])
+    piece = np.arange(ends[-1]) - np.repeat(ends[:-1], n_pieces)
+    start = piece * length
+    at = np.append(np.repeat(begins[:-1], n_pieces) + start, len(ended))
+    # The pieces lie one after the other in ``ended``, so they share its memory.
+    binary = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer((4 * at).astype(np.int32)), pa.py_buffer(ended)])
+    columns = [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(np.diff(at), pa.int64()), binary]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"]))
+
+
 def fit_nonnegative(a: np.ndarray, b: np.ndarray, rounds: int) -> np.ndarray:
     """Non-negative least squares by the active-set method of Lawson and Hanson:
     x >= 0 with small ``|a x - b|``, at most ``rounds`` columns entering."""

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ledgerloom.llm.lexicon import Lexicon, compile_lexicon
 from ledgerloom.llm.packing import pack_documents, plan_sequences
 from ledgerloom.llm.quality import judge_quality
 from ledgerloom.llm.sharding import assign_shards
+from ledgerloom.llm.vocabulary import PieceEncoder, TextEncoder
 
 
 @pytest.fixture(scope="module")
@@ -164,3 +166,16 @@ def test_empty_tables_give_empty_results(nothing, vocabulary):
     assert assign_shards(nothing, "doc_id", [1.0] * 4, 1.0).count() == 0
     assert judge_quality(nothing).count() == 0
     assert learn_languages(nothing).languages == []
+
+
+def test_odd_texts_encode_like_the_tokenizer(vocabulary):
+    from tokenizers import Tokenizer
+
+    texts = [
+        "", None, "A.B,c;D x1.y", "J̌. x", "<|endoftext|>Hello.<|ENDOFTEXT|> it's I'M don't", "ΣΑΣ. ŒUVRE",
+        "a b\tc\x1cd\r\ne  f", "µ ª ß ẞ Ÿ", "日本語。 한국어 3.5, 2nd.", "x" * 5000 + ".", "İx é.", "***a***$b", "\0a\0.",
+    ]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    ids, at = TextEncoder(PieceEncoder(vocabulary).encode)(pa.array(texts).fill_null(""))
+    for i, text in enumerate(texts):
+        assert ids[at[i] : at[i + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
