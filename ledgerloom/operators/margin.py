@@ -95,6 +95,7 @@ def shipment_lines(shipment_rows: DataFrame, uploads: DataFrame) -> DataFrame:
         sku.alias("custom_sku"),
         _blank_null("spu_id").alias("spu_id"),
         _blank_null("skc_id").alias("skc_id"),
+        _blank_null("sku_id").alias("sku_id"),
         name.alias("name"),
         _blank_null("spec").alias("spec"),
         qty.alias("quantity"),
@@ -215,11 +216,11 @@ def load_shipments(
     shipment_rows: DataFrame, uploads: DataFrame, products: DataFrame, as_of: _dt.date
 ) -> DataFrame:
     """Loaded, priced and dated shipments (SHIPMENT_COLUMNS plus
-    uploaded_at, unit_declared and unit_cost)."""
+    sku_id, uploaded_at, unit_declared and unit_cost)."""
     loaded = dedupe_shipments(shipment_lines(shipment_rows, uploads))
     priced = price_lines(loaded, products)
     dated = _dated(priced, order_day_margin("stock_order"), as_of)
-    return dated.select(*SHIPMENT_COLUMNS, "uploaded_at", "unit_declared", "unit_cost")
+    return dated.select(*SHIPMENT_COLUMNS, "sku_id", "uploaded_at", "unit_declared", "unit_cost")
 
 
 # --------------------------------------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerloom.functions import MONEY, MONEY_SUM, month_start, ratio
+from ledgerloom.functions import MONEY, MONEY_SUM, month_start, ratio, strip_ws
 
 AMOUNTS = [
     "declared", "cost", "activity", "service", "ad", "delivery_fine", "manual_cost",
@@ -275,3 +275,25 @@ def payout_by_shop_month(stacked_by_month: DataFrame) -> DataFrame:
     return payout_metrics(df, with_discount_diff=False).select(
         "shop", F.col("period").alias("month"), *SHOP_MONTH_REPORT[2:]
     )
+
+
+def product_profit(shipments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Payout-basis profit per shop and SKU over all days.
+
+    Costs that belong to a shop (ads, service, delivery fines) are left out.
+    Lines without an SKU form the row ``''``.
+    """
+    sku = F.regexp_replace(F.coalesce(strip_ws("sku_id"), F.lit("")), r"^([0-9]+)\.0$", "$1").alias("sku_id")
+    arrival = F.struct("uploaded_at", "upload_id", "sheet_no", "row_no").alias("arrival")
+    shipped = shipments.select("shop", sku, "name", arrival, F.col("quantity").alias("qty"), F.col("cost_total").alias("cost"))
+    paid = ledger.select("shop", sku, "income", "subsidy", "refund", "fine")
+    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM) for c in ("cost", "income", "refund", "subsidy", "fine")}
+    sums = shipped.unionByName(paid, allowMissingColumns=True).groupBy("shop", "sku_id").agg(
+        F.min_by("name", "arrival").alias("name"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast(LongType()).alias("qty"),
+        *[(F.abs(t) if c in ("refund", "fine") else t).alias(c) for c, t in total.items()],
+    )
+    gross = F.col("income") - F.col("cost") - F.col("refund") - F.col("subsidy") - F.col("fine")
+    return sums.withColumn("gross_profit", gross.cast(MONEY_SUM)).select(
+        "*", ratio("gross_profit", "cost").alias("roi"), ratio("refund", "income").alias("refund_rate")
+    )

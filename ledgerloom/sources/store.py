@@ -8,9 +8,11 @@ written files instead of from the raw exports.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions import month_start
 
@@ -21,28 +23,50 @@ class Store:
     Every write of a table goes to a new version folder (``name/v1``,
     ``name/v2``, ...) and becomes the current version only once complete, so
     a job can read one version while writing the next, and a failed write
-    never damages the current one.
+    never damages the current one.  A file ``_schema`` beside the data marks a
+    complete version, so a later session can open the same folder and go on.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions: dict[str, int] = {}
-        self.schemas: dict[str, object] = {}
+        self.versions: dict[str, int] = {}  # 0: no such table
+        self.schemas: dict[str, StructType] = {}
 
     def path(self, name: str, version: int | None = None) -> str:
-        v = self.versions.get(name, 0) if version is None else version
+        v = self.version(name) if version is None else version
         return f"{self.root}/{name}/v{v}"
 
+    def version(self, name: str) -> int:
+        """The current version of table ``name``, or 0; looked up once."""
+        if name not in self.versions:
+            marks = self._files().globStatus(self._hadoop_path(f"{self.root}/{name}/v*/_schema"))
+            self.versions[name] = max((int(m.getPath().getParent().getName()[1:]) for m in marks or []), default=0)
+        return self.versions[name]
+
     def has(self, name: str) -> bool:
-        return name in self.versions
+        return self.version(name) > 0
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in self.schemas:
-            # An empty table has no files to infer a schema from.
-            reader = reader.schema(self.schemas[name])
-        return reader.parquet(self.path(name))
+        # An empty table may have no files to infer a schema from.
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+
+    def schema(self, name: str) -> StructType:
+        if name not in self.schemas:
+            file = self._files().open(self._hadoop_path(f"{self.path(name)}/_schema"))
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+            finally:
+                file.close()
+            self.schemas[name] = StructType.fromJson(json.loads(text))
+        return self.schemas[name]
+
+    def _hadoop_path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        """Spark's file system for the store's folder."""
+        return self._hadoop_path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def write(
         self,
@@ -52,9 +76,13 @@ class Store:
         mode: str = "errorifexists",
     ) -> DataFrame:
         """Write ``df`` as table ``name`` and return the table read back, with
-        the columns in ``df``'s order."""
+        the columns in ``df``'s order.
+
+        What a failed write left behind stays unused: its number is passed over.
+        """
         columns = df.columns
-        version = self.versions.get(name, 0) + 1
+        taken = self._files().globStatus(self._hadoop_path(f"{self.root}/{name}/v*"))
+        version = max((int(t.getPath().getName()[1:]) for t in taken or []), default=0) + 1
         writer = df.write.mode(mode)
         if partition_by:
             # Rebalance by the partition columns: AQE sizes the output tasks,
@@ -63,6 +91,11 @@ class Store:
             df = df.hint("rebalance", *partition_by)
             writer = df.write.mode(mode).partitionBy(*partition_by)
         writer.parquet(self.path(name, version))
+        mark = self._files().create(self._hadoop_path(f"{self.path(name, version)}/_schema"), True)
+        try:
+            mark.write(df.schema.json().encode())
+        finally:
+            mark.close()
         self.versions[name] = version
         self.schemas[name] = df.schema
         return self.read(name).select(*columns)
