@@ -8,9 +8,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import catalog, cash, reconcile, search, statements
+from ledgerloom.operators import catalog, cash, reconcile, search, statements, uploads
 from ledgerloom.operators.shops import resolve_uploads
-from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts
+from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts, new_store
 from ledgerloom.sources.raw import RawTables
 
 def _biggest_shop(spark: SparkSession, data_dir: str) -> str:
@@ -25,19 +25,34 @@ def _biggest_shop(spark: SparkSession, data_dir: str) -> str:
 # --------------------------------------------------------------------------
 
 
+def _stored_load(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    f = cash_facts(spark, data_dir)
+    store = new_store(spark, f"load-{target}")
+    loaded = store.write_facts(target, getattr(f, target))
+    store.write("load_outcomes", f.outcomes(target, loaded))
+    return loaded
+
+
 def load_cash_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction lines loaded under cash rules."""
-    return cash_facts(spark, data_dir).transactions.select(*cash.TRANSACTION_COLUMNS)
+    """Load transaction lines under cash rules into the stored transactions
+    table, with the outcome per upload beside it."""
+    return _stored_load(spark, data_dir, "transactions").select(*cash.TRANSACTION_COLUMNS)
 
 
 def load_cash_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After-sales fine lines loaded under cash rules."""
-    return cash_facts(spark, data_dir).penalties.select(*cash.PENALTY_COLUMNS)
+    """Load after-sales fine lines under cash rules into the stored penalties
+    table, with the outcome per upload beside it."""
+    return _stored_load(spark, data_dir, "penalties").select(*cash.PENALTY_COLUMNS)
 
 
 def load_cash_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipment lines loaded and priced under cash rules."""
-    return cash_facts(spark, data_dir).shipments.select(*cash.SHIPMENT_COLUMNS)
+    """Load and price shipment lines under cash rules; writes the catalogue with
+    the products they add, then the shipments table."""
+    f = cash_facts(spark, data_dir)
+    store = new_store(spark, "load-shipments")
+    catalogue = store.write("catalogue", cash.full_catalogue(f.shipment_lines, f.raw.products))
+    loaded = store.write_facts("shipments", cash.price_shipments(f.shipment_lines, catalogue))
+    return loaded.select(*cash.SHIPMENT_COLUMNS)
 
 
 def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +79,10 @@ def attach_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop and day: sales, refunds, subsidies and penalties."""
-    return statements.daily_summary(cash_facts(spark, data_dir).stacked)
+    """Per shop and day: sales, refunds, subsidies and penalties, written as the
+    stored daily summary."""
+    summary = statements.daily_summary(cash_facts(spark, data_dir).stacked)
+    return new_store(spark, "daily-summary").write("daily_summary", summary)
 
 
 def all_shop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +92,7 @@ def all_shop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_net_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense and net per shop-day of the summary."""
-    return statements.daily_net_income(daily_summary(spark, data_dir))
+    return statements.daily_net_income(statements.daily_summary(cash_facts(spark, data_dir).stacked))
 
 
 def monthly_statement(
@@ -160,6 +177,18 @@ def unpaid_orders(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -
     return reconcile.unpaid_orders(f.shipments, f.transactions, as_of)
 
 
+def payout_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each shop-month's shipped value paid out after so many months."""
+    f = cash_facts(spark, data_dir)
+    return reconcile.payout_cohorts(f.shipments, f.transactions)
+
+
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat lines of earlier files, under another shop above all."""
+    raw = RawTables(spark, data_dir)
+    return uploads.repeated_uploads([raw.shipment_rows_raw, raw.payout_rows_raw, raw.fine_rows_raw], raw.uploads)
+
+
 # --------------------------------------------------------------------------
 # Searches
 # --------------------------------------------------------------------------
@@ -266,7 +295,6 @@ def export_csv(
     ``keyword`` filters the stock order of transactions and shipments, the
     violation id of penalties and the SPU of products.
     """
-    from ledgerloom.plans.common import new_store
     from ledgerloom.sources.sheets import export_csv as write_csv
 
     f = cash_facts(spark, data_dir)

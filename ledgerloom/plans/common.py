@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import cash, margin, statements
+from ledgerloom.operators import cash, margin, statements, uploads
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.store import Store
 from ledgerloom.session import run_dir
@@ -96,6 +97,19 @@ class CashFacts:
     def catalogue(self) -> DataFrame:
         return self._shipment_load[1]
 
+    def outcomes(self, target: str, loaded: DataFrame) -> DataFrame:
+        """Inserted, skipped and rejected lines per upload, given what a load
+        of ``target`` (transactions, penalties or shipments) kept."""
+        raw, rejected = self.raw, ~F.col("known")
+        if target == "transactions":
+            lines = cash.transaction_lines(raw.payout_rows_raw, raw.uploads, raw.shops)
+        elif target == "penalties":
+            lines = cash.penalty_lines(raw.fine_rows_raw, raw.uploads, raw.shops)
+            rejected = rejected | F.col("bad_amount")
+        else:
+            lines = self.shipment_lines
+        return uploads.outcomes(target, lines, loaded, lines.filter(rejected))
+
     @property
     def stacked(self) -> DataFrame:
         return statements.stacked_cash_facts(self.transactions, self.penalties)

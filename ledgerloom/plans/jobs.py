@@ -41,7 +41,7 @@ def run_margin_load(
     shipments: bool = True, ledger: bool = True,
 ) -> MarginLoad:
     """Load every upload under the margin rules and write shipments, ledger,
-    catalogue and one upload record per file."""
+    catalogue and one upload record per file of the kinds loaded."""
     raw = RawTables(spark, data_dir)
     ship = led = cat = None
     accepted = []
@@ -60,7 +60,9 @@ def run_margin_load(
     for a in accepted[1:]:
         counts = counts.unionByName(a)
     per_upload = counts.groupBy("upload_id").agg(F.sum("n").cast(LongType()).alias("accepted"))
-    records = store.write("uploads", uploads.register_uploads(raw.uploads, per_upload))
+    kinds = ["shipment"] * shipments + ["settlement"] * ledger
+    files = raw.uploads.filter(F.col("upload_type").isin(kinds))
+    records = store.write("uploads", uploads.register_uploads(files, per_upload))
     return MarginLoad(store, ship, led, cat, records)
 
 
@@ -149,17 +151,10 @@ def cash_outcomes(
     loaders over all uploads.  Loaded tables already written can be passed in
     and are then counted instead of loaded again."""
     f = cash_facts(spark, data_dir)
-    raw = f.raw
-    tx_lines = cash.transaction_lines(raw.payout_rows_raw, raw.uploads, raw.shops)
-    pen_lines = cash.penalty_lines(raw.fine_rows_raw, raw.uploads, raw.shops)
-    ship_lines = f.shipment_lines
-    tx = transactions if transactions is not None else f.transactions
-    pen = penalties if penalties is not None else f.penalties
-    ship = shipments if shipments is not None else f.shipments
     return (
-        uploads.outcomes("transactions", tx_lines, tx, tx_lines.filter(~F.col("known")))
-        .unionByName(uploads.outcomes("penalties", pen_lines, pen, pen_lines.filter(~F.col("known") | F.col("bad_amount"))))
-        .unionByName(uploads.outcomes("shipments", ship_lines, ship, ship_lines.filter(~F.col("known"))))
+        f.outcomes("transactions", f.transactions if transactions is None else transactions)
+        .unionByName(f.outcomes("penalties", f.penalties if penalties is None else penalties))
+        .unionByName(f.outcomes("shipments", f.shipments if shipments is None else shipments))
     )
 
 

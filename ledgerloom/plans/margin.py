@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ledgerloom.functions import MONEY, MONEY_SUM, in_period
-from ledgerloom.operators import catalog, dashboard, margin
-from ledgerloom.plans.common import AS_OF, MONTH, YEAR, margin_facts
+from ledgerloom.operators import catalog, dashboard, margin, uploads
+from ledgerloom.plans.common import AS_OF, MONTH, YEAR, margin_facts, new_store
 from ledgerloom.sources.raw import RawTables
 
 # Page of the catalogue shown by default.
@@ -19,18 +19,30 @@ PAGE = 1
 
 
 def load_margin_shipments(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Shipment lines loaded, deduplicated and priced under margin rules."""
-    return margin_facts(spark, data_dir, as_of).shipments.select(*margin.SHIPMENT_COLUMNS)
+    """Load, deduplicate and price shipment lines under margin rules; writes the
+    shipments table and the catalogue with the products they add."""
+    f = margin_facts(spark, data_dir, as_of)
+    store = new_store(spark, "load-shipments")
+    loaded = store.write_facts("shipments", f.shipments)
+    store.write("catalogue", margin.catalogue_table(f.raw.products, margin.inherit_prices(loaded, f.raw.products)))
+    return loaded.select(*margin.SHIPMENT_COLUMNS)
 
 
 def load_margin_transactions(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Transaction lines loaded into the ledger under margin rules."""
-    return margin_facts(spark, data_dir, as_of).transactions.select(*margin.LEDGER_COLUMNS)
+    """Load transaction lines into the stored ledger under margin rules."""
+    loaded = margin_facts(spark, data_dir, as_of).transactions
+    return new_store(spark, "load-transactions").write_facts("ledger", loaded).select(*margin.LEDGER_COLUMNS)
 
 
 def load_margin_fines(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Fine lines loaded into the ledger under margin rules."""
-    return margin_facts(spark, data_dir, as_of).fines.select(*margin.LEDGER_COLUMNS)
+    """Load fine lines into the stored ledger under margin rules, with the
+    outcome per upload (lines without a violation id are rejected) beside it."""
+    f = margin_facts(spark, data_dir, as_of)
+    store = new_store(spark, "load-fines")
+    loaded = store.write_facts("ledger", f.fines)
+    lines = margin.fine_lines(f.raw.fine_rows_raw, f.raw.uploads, as_of)
+    store.write("load_outcomes", uploads.outcomes("fines", lines, loaded, lines.filter(F.col("violation_id").isNull())))
+    return loaded.select(*margin.LEDGER_COLUMNS)
 
 
 def unified_ledger(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -74,8 +86,12 @@ def price_shipments(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF)
 
 
 def upsert_daily_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop-day inputs after applying hand-entered figures."""
-    return margin.upsert_daily_inputs(RawTables(spark, data_dir).daily_entries)
+    """Apply hand-entered figures to the stored daily inputs; the entries refused
+    are written beside them."""
+    entries = RawTables(spark, data_dir).daily_entries
+    store = new_store(spark, "daily-inputs")
+    store.write("rejected_entries", margin.daily_entry_status(entries).filter("rejected").drop("rejected"))
+    return store.write("daily_inputs", margin.upsert_daily_inputs(entries))
 
 
 # --------------------------------------------------------------------------

@@ -90,3 +90,9 @@ def payout_profit_by_shop_month(spark: SparkSession, data_dir: str, as_of: _dt.d
     facts = margin_facts(spark, data_dir, as_of)
     stacked = profit.stacked_inputs(facts.shipments, facts.ledger, facts.daily_inputs, "month")
     return profit.payout_by_shop_month(stacked)
+
+
+def product_profit(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Payout-basis profit of every product, per shop and SKU."""
+    f = margin_facts(spark, data_dir, as_of)
+    return profit.product_profit(f.shipments, f.ledger)

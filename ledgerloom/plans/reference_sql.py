@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from ledgerloom.labels import ALL_SHOPS, FINE_TYPE, REFUND, SALE, SUBSIDY, WHITESPACE
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR
+from ledgerloom.sources.raw import FINE_CELLS, PAYOUT_CELLS, SHIPMENT_CELLS
 
 # White space as a SQL string literal and as a regular-expression class.
 WS = "'" + WHITESPACE.replace("'", "''") + "'"
@@ -1407,3 +1408,65 @@ FROM product_prices
 UNION ALL
 SELECT NULL, shop, spu_id, skc_id, NULL, name, spec, declared_price, cost_price FROM reg"""
     )
+
+
+def product_profit_sql() -> str:
+    return f"""
+    WITH s AS ({load_margin_shipments_sql()}), l AS ({unified_ledger_sql()}),
+    arrived AS (SELECT s.*, r.sku_id, u.uploaded_at FROM s JOIN shipment_rows r USING (upload_id, sheet_no, row_no) JOIN uploads u USING (upload_id)),
+    facts AS (
+        SELECT shop, sku_id, name, uploaded_at, upload_id, sheet_no, row_no, quantity, cost_total, 0 AS income, 0 AS refund, 0 AS subsidy, 0 AS fine FROM arrived
+        UNION ALL
+        SELECT shop, sku_id, NULL, NULL, NULL, NULL, NULL, 0, 0, income, refund, subsidy, fine FROM l
+    ),
+    sums AS (
+        SELECT shop, regexp_replace(trim(coalesce(sku_id, '')), '^([0-9]+)\\.0$', '\\1') AS sku_id,
+            first(name ORDER BY uploaded_at, upload_id, sheet_no, row_no) FILTER (upload_id IS NOT NULL) AS name,
+            sum(quantity)::BIGINT AS qty, sum(cost_total) AS cost, sum(income) AS income, abs(sum(refund)) AS refund,
+            sum(subsidy) AS subsidy, abs(sum(fine)) AS fine
+        FROM facts GROUP BY 1, 2
+    )
+    SELECT *, income - cost - refund - subsidy - fine AS gross_profit,
+        CASE WHEN cost = 0 THEN 0 ELSE (income - cost - refund - subsidy - fine)::DOUBLE / cost::DOUBLE END AS roi,
+        CASE WHEN income = 0 THEN 0 ELSE refund::DOUBLE / income::DOUBLE END AS refund_rate
+    FROM sums"""
+
+
+def repeated_uploads_sql() -> str:
+    tables = {"shipment_rows": SHIPMENT_CELLS, "payout_rows": PAYOUT_CELLS, "fine_rows": FINE_CELLS}
+    found = " UNION ALL ".join(
+        f"SELECT upload_id, first_value(upload_id) OVER (PARTITION BY {', '.join(cells)} ORDER BY uploaded_at, upload_id) AS first_upload_id "
+        f"FROM {table} JOIN uploads USING (upload_id)"
+        for table, cells in tables.items()
+    )
+    return f"""
+    WITH found AS ({found}),
+    pairs AS (SELECT upload_id, first_upload_id, count(*) AS repeated FROM found GROUP BY ALL),
+    shares AS (SELECT *, sum(repeated) OVER (PARTITION BY upload_id)::BIGINT AS lines FROM pairs)
+    SELECT upload_id, first_upload_id, u.shop_name AS shop, f.shop_name AS first_shop,
+        trim(coalesce(u.shop_name, '')) <> trim(coalesce(f.shop_name, '')) AS other_shop,
+        repeated, lines, repeated / lines AS share
+    FROM shares JOIN uploads u USING (upload_id) JOIN uploads f ON f.upload_id = first_upload_id
+    WHERE upload_id <> first_upload_id"""
+
+
+def payout_cohorts_sql() -> str:
+    return f"""
+    WITH s AS ({load_cash_shipments_sql()}), t AS ({load_cash_transactions_sql()}),
+    orders AS (SELECT shop, stock_order, date_trunc('month', day)::DATE AS month, sum(total_amount) AS value FROM s WHERE day IS NOT NULL GROUP BY ALL),
+    posted AS (
+        SELECT *, coalesce(
+            try_cast(regexp_extract(replace(trim(posted_at), '/', '-'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE),
+            DATE '1899-12-30' + try_cast(floor(try_cast(trim(posted_at) AS DOUBLE)) AS INTEGER)
+        ) AS posted FROM t WHERE txn_type = '销售回款'
+    ),
+    lags AS (
+        SELECT shop, month, datediff('month', month, posted) AS lag, amount FROM orders JOIN posted USING (shop, stock_order)
+        UNION ALL SELECT DISTINCT shop, month, 0, 0 FROM orders
+    ),
+    paid AS (SELECT shop, month, lag, sum(amount) AS paid FROM lags GROUP BY ALL),
+    shipped AS (SELECT shop, month, sum(value) AS shipped FROM orders GROUP BY ALL),
+    so_far AS (SELECT *, sum(paid) OVER (PARTITION BY shop, month ORDER BY lag NULLS LAST) AS paid_to_date FROM paid)
+    SELECT shop, month, lag::INTEGER AS lag, shipped, paid, paid_to_date,
+        CASE WHEN shipped > 0 THEN 100 * paid_to_date::DOUBLE / shipped::DOUBLE ELSE 0 END AS rate
+    FROM so_far JOIN shipped USING (shop, month)"""

@@ -7,21 +7,22 @@ import re
 import pytest
 
 from ledgerloom.plans import cash, cleaning, margin, profit
+from ledgerloom.plans.common import cash_facts, margin_facts
 
 JOBS = {
     "payout_profit_monthly": profit.payout_profit_monthly,
     "payout_profit_daily": profit.payout_profit_daily,
     "shipment_profit_daily": profit.shipment_profit_daily,
     "payout_profit_by_shop_month": profit.payout_profit_by_shop_month,
-    "load_margin_shipments": margin.load_margin_shipments,
+    "load_margin_shipments": lambda spark, folder: margin_facts(spark, folder).shipments,
     "unified_ledger": margin.unified_ledger,
     "headline_kpis": margin.headline_kpis,
     "shop_volume_share": margin.shop_volume_share,
     "trace_order": margin.trace_order,
     "product_groups": margin.product_groups,
-    "load_cash_transactions": cash.load_cash_transactions,
-    "load_cash_shipments": cash.load_cash_shipments,
-    "daily_summary": cash.daily_summary,
+    "load_cash_transactions": lambda spark, folder: cash_facts(spark, folder).transactions,
+    "load_cash_shipments": lambda spark, folder: cash_facts(spark, folder).shipments,
+    "daily_net_income": cash.daily_net_income,
     "statement_all_shops": cash.statement_all_shops,
     "shop_board": cash.shop_board,
     "reconcile_shipments": cash.reconcile_shipments,

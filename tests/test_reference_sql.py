@@ -53,6 +53,9 @@ CASES = {
     "attach_shops": (cash.attach_shops, ref.attach_shops_sql),
     "unpriced_products": (margin.unpriced_products, ref.unpriced_products_sql),
     "search_products": (margin.search_products, ref.search_products_sql),
+    "product_profit": (profit.product_profit, ref.product_profit_sql),
+    "repeated_uploads": (cash.repeated_uploads, ref.repeated_uploads_sql),
+    "payout_cohorts": (cash.payout_cohorts, ref.payout_cohorts_sql),
     "load_margin_transactions": (margin.load_margin_transactions, ref.load_margin_transactions_sql),
     "load_margin_fines": (margin.load_margin_fines, ref.load_margin_fines_sql),
     "price_shipments": (margin.price_shipments, ref.price_shipments_sql),
