@@ -54,7 +54,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences of 2048 tokens."""
+    """Pack the token ids of every document into training sequences of 2048."""
     return pack_documents(docs, word_vocabulary(), 2048)
 
 

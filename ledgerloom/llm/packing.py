@@ -244,12 +244,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: list[str]) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens.
 
-    One row per piece with its place and the checksum ``ids_crc32`` of its ids.
-    ``cut_documents`` gives the ids themselves.  Empty and NULL texts are one
-    token long.
+    One row per piece as ``cut_documents`` gives it, with its place: the ``ids``
+    of a sequence's rows, joined in order of ``offset``, are the sequence.  Empty
+    and NULL texts are one token long.
     """
-    cut = cut_documents(docs, tokenizer_file, capacity, id_col, text_col)
-    pieces = staged(
-        cut.select(id_col, "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "document-pieces"
-    )
+    pieces = staged(cut_documents(docs, tokenizer_file, capacity, id_col, text_col), "document-pieces")
     return pack_pieces(pieces, capacity, [id_col, "piece"])

@@ -41,8 +41,11 @@ def hex_digest(text: Column) -> Column:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2048 tokens."""
-    return pack_documents(read_documents(spark, data_dir), word_vocabulary(), 2048)
+    """Every document's place in training sequences of 2048 tokens, with a
+    checksum of the token ids there."""
+    return pack_documents(read_documents(spark, data_dir), word_vocabulary(), 2048).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import gzip
 import os
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -60,11 +59,11 @@ def test_packing_keeps_every_token_once(docs, ids, vocabulary):
     rows = pack_documents(docs, vocabulary, 256).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
-        pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
+        pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"], bytes(r["ids"])))
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
     for i, tokens in ids.items():
         raw = np.array([*tokens, 0], "<u4")
-        want = [(n, s, len(raw[s : s + 256]), zlib.crc32(raw[s : s + 256].tobytes())) for n, s in enumerate(range(0, len(raw), 256))]
+        want = [(n, s, len(raw[s : s + 256]), raw[s : s + 256].tobytes()) for n, s in enumerate(range(0, len(raw), 256))]
         assert sorted(pieces[i]) == want
     for places in sequences.values():
         end = 0
