@@ -4,10 +4,10 @@ Base rules look at one document: too few words, or too large a share of its
 words in repeated 8-word windows.  The cross-document rule hashes every line,
 counts in how many different texts of the same host it occurs, and treats lines
 above a limit as boilerplate (menus, footers, licence notes).  A document that
-is mostly boilerplate is rejected.
+is mostly boilerplate is rejected; the others lose those lines.
 
-Everything is built from DataFrame functions.  Only hashes and counts are
-shuffled, never text.
+Everything is built from DataFrame functions.  Lines are counted and compared by
+hash; text is only moved when what is left of it is asked for.
 """
 
 from __future__ import annotations
@@ -107,21 +107,25 @@ def judge_quality(
 ) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``boilerplate_words``
     (words in lines found in more than ``max_docs_per_host`` different texts of
-    its host) and ``kept``.
+    its host), ``kept``, and ``text_col``: the text of a kept document without
+    those lines, NULL for a rejected one.
 
     A document is kept if the base rules pass and at least ``min_left_pct``
     percent of its words, and ``min_words`` of them, lie outside boilerplate.
     Copies of one text count once, so a clean text is not rejected for having
     been copied.  NULL and empty texts fail the base rules; a NULL host is a
-    host of its own.  ``id_col`` should be unique: rows that repeat an id share
-    the sum of their boilerplate.
+    host of its own.  Ids may repeat or be NULL.
     """
-    lines = F.transform(
-        F.filter(F.split(F.coalesce(F.col("text"), F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
-        lambda x: F.struct(
-            F.xxhash64(F.lower(F.regexp_replace(F.btrim(x), SPACES, " "))).alias("line"),
-            F.size(words_of(x)).alias("words"),
+    lines = F.filter(
+        F.transform(
+            F.split(F.coalesce(F.col("text"), F.lit("")), "\n"),
+            lambda x, i: F.struct(
+                i.alias("no"),
+                F.xxhash64(F.lower(F.regexp_replace(F.btrim(x), SPACES, " "))).alias("line"),
+                F.size(words_of(x)).alias("words"),
+            ),
         ),
+        lambda x: x["words"] > 0,
     )
     # Names inside are fixed, so that other columns of the input cannot clash.
     plain = docs.select(
@@ -130,7 +134,8 @@ def judge_quality(
     measured = staged(
         text_measures(plain)
         .withColumns({"lines": lines, "content": F.xxhash64(F.coalesce("text", F.lit("")))})
-        .drop("text"),
+        # Rows that agree in all three have the same boilerplate.
+        .withColumn("row", F.xxhash64("id", "host", "content")),
         "line-hashes",
     )
     texts = measured.select("host", "content", F.array_distinct("lines.line").alias("lines"))
@@ -143,22 +148,31 @@ def judge_quality(
         .select("host", "line")
     )
     boilerplate = (
-        measured.select("id", "host", F.inline("lines"))
+        measured.select("row", "host", F.inline("lines"))
         .join(frequent, ["host", "line"])
-        .groupBy("id")
-        .agg(F.sum("words").alias("boilerplate_words"))
+        .groupBy("row")
+        .agg(F.collect_set(F.struct("no", "words")).alias("found"))
+        .select(
+            "row",
+            F.col("found.no").alias("gone"),
+            F.aggregate("found", F.lit(0).cast("long"), lambda n, x: n + x["words"]).alias("boilerplate_words"),
+        )
     )
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")
     )
     left = F.col("n_words") - F.col("boilerplate_words")
+    other_lines = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i))
+    cleaned = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(other_lines, "\n"))
     return (
         measured.drop("lines", "content", "host")
-        .join(boilerplate, "id", "left")
+        .join(boilerplate, "row", "left")
         .fillna(0, ["boilerplate_words"])
         .withColumn("base_failed", base_failed)
         .withColumn(
             "kept", ~F.col("base_failed") & (left >= min_words) & (100 * left >= min_left_pct * F.col("n_words"))
         )
-        .withColumnRenamed("id", id_col)
+        .withColumn("text", F.when(F.col("kept"), cleaned))
+        .drop("row", "gone")
+        .withColumnsRenamed({"id": id_col, "text": text_col})
     )

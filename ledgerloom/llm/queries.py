@@ -89,7 +89,7 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict for every document."""
-    return judge_quality(read_documents(spark, data_dir))
+    return judge_quality(read_documents(spark, data_dir)).drop("text")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,17 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert kept == {9, *range(20, 26)}
 
 
+def test_kept_documents_lose_their_boilerplate(spark):
+    menu = "Home  News About"
+    own = " ".join(f"own{i}" for i in range(30))
+    rows = [(i, f"{menu}\n\n{own} {i}\n home news about\nend {i}", "a") for i in (1, 2, 3, 3, None, None)]
+    rows += [(3, f"{menu}\n{own}", "b"), (4, f"{menu}\nshort", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, body string, source string")
+    got = judge_quality(docs, text_col="body", max_docs_per_host=3).collect()
+    want = [(i, f"\n{own} {i}\nend {i}", 6) for i in (1, 2, 3, 3, None, None)] + [(3, f"{menu}\n{own}", 0), (4, None, 3)]
+    assert sorted(map(str, want)) == sorted(str((r["doc_id"], r["body"], r["boilerplate_words"])) for r in got)
+
+
 def test_languages_are_told_apart(spark):
     rng = np.random.default_rng(6)
     kinds = {"aa": ["tra", "lo", "mi"], "bb": ["sch", "und", "ei"]}
