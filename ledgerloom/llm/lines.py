@@ -98,14 +98,15 @@ def _probe(key: tuple, probes: pa.Table, shards: pa.Table) -> pa.Table:
 
 def _repeated_lines(hashed: DataFrame, min_docs: int) -> DataFrame:
     """Hashes of lines found in at least ``min_docs`` documents, with the
-    largest document id among them."""
+    largest document id among them.  Lines that only rows without an id hold are
+    left out, as those rows lose no line."""
     per_doc = hashed.select("doc", F.explode(F.array_distinct(
         F.transform("lines", lambda x: F.struct(x["key"].alias("key"), x["check"].alias("check")))
     )).alias("line"))
     return (
         per_doc.groupBy("line.key", "line.check")
         .agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper"))
-        .filter(F.col("n_docs") >= min_docs)
+        .filter((F.col("n_docs") >= min_docs) & F.col("keeper").isNotNull())
         .select("key", "check", "keeper")
     )
 

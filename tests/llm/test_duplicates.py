@@ -51,6 +51,15 @@ def test_lines_match_brute_force(docs, texts):
         assert (r["text"], r["n_lines"], r["n_dropped"]) == ("\n".join(left), len(lines), len(lines) - len(left))
 
 
+def test_lines_held_only_by_rows_without_id_stay(spark):
+    # Ids above 2**53 would not survive a detour through floating point either.
+    shared, unnamed = "a line that several documents share", "a line of documents without an id"
+    rows = [(2**60 + i, f"{shared}\nown {i}") for i in range(3)] + [(None, unnamed)] * 3
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(2**60, "own 0"), (2**60 + 1, "own 1"), (2**60 + 2, f"{shared}\nown 2")] + [(None, unnamed)] * 3
+    assert sorted(map(str, want)) == sorted(str((r["doc_id"], r["text"])) for r in got)
+
+
 def test_lookup_table_finds_its_keys_only():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(0, 2**63, 5000).astype(np.uint64))
