@@ -119,11 +119,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, f"{folder}/records", spark.read.parquet(f"{folder}/index"))
     number = r"<urn:page:(-?\d+)>"
     pages = records.select(
-        F.regexp_extract("record_id", number, 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"),
         F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
         F.coalesce(base32_sha1(F.col("payload")), "payload_digest").alias("payload_digest"),
         "record_type",
-        F.regexp_extract("refers_to", number, 1).cast("long").alias("refers_to"),
+        F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"),
     )
     return staged(pages, "archived-pages")
 

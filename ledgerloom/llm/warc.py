@@ -41,14 +41,16 @@ def base32_sha1(data: Column) -> Column:
 
 
 def find_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``id`` and ``refers_to`` of pages whose payload, of at least ``min_bytes``,
-    a page with a smaller id has as well.  ``pages``: ``id`` and ``payload``."""
+    """``id``, ``digest`` and ``refers_to`` of pages whose payload, of at least
+    ``min_bytes``, a page with a smaller id has as well, each once.  ``pages``:
+    ``id``, ``payload`` and its ``digest``."""
     digests = staged(
-        pages.select("id", F.octet_length("payload").alias("bytes"), F.sha1("payload").alias("digest")), "payload-digests"
+        pages.select("id", F.octet_length("payload").alias("bytes"), "digest"), "payload-digests"
     ).filter(F.col("bytes") >= min_bytes)
     shared = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     # Written first, so that the join with the pages is planned by its real size.
-    return staged(digests.join(shared, "digest").filter("id > refers_to").select("id", "refers_to"), "revisits")
+    found = digests.join(shared, "digest").filter("id > refers_to").select("id", "digest", "refers_to")
+    return staged(found.distinct(), "revisits")
 
 
 def write_archives(
@@ -59,10 +61,13 @@ def write_archives(
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the smallest id is a response; the others become revisits, which name it and
     leave the payload out.  NULL html is an empty payload; a NULL url is left out.
+    Ids may repeat, with equal or different payloads; a page without an id is
+    always a response.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     plain = pages.select(F.col(id_col).cast("string").alias("name"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    joined = plain.join(find_revisits(plain, min_bytes), "id", "left")
+    plain = plain.withColumn("digest", F.sha1("payload"))
+    joined = plain.join(find_revisits(plain, min_bytes), ["id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),

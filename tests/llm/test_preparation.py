@@ -18,6 +18,7 @@ from ledgerloom.llm.language import identify_language, learn_languages, train_ne
 from ledgerloom.llm.lexicon import Lexicon, compile_lexicon
 from ledgerloom.llm.packing import pack_documents, plan_sequences
 from ledgerloom.llm.quality import judge_quality
+from ledgerloom.llm.queries import archived_pages
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.vocabulary import PieceEncoder, TextEncoder
 
@@ -171,6 +172,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert [bytes(r["payload"]) for r in one] == [b"<p>one</p>"]
 
 
+def test_archives_hold_every_payload_of_repeated_and_missing_ids(spark, tmp_path):
+    same, other = "<p>one</p>", "<p>another</p>"
+    pages = [(3, same), (5, same), (5, same), (5, other), (None, same), (None, "")]
+    table = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id bigint, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    got = [(r["page_id"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in archived_pages(spark, str(tmp_path)).collect()]
+    want = [(3, "response", None, 10), *[(5, "revisit", 3, 10)] * 2, (5, "response", None, 14)]
+    want += [(None, "response", None, 10), (None, "response", None, 0)]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+
+
 def test_empty_tables_give_empty_results(nothing, vocabulary):
     assert pack_documents(nothing, vocabulary).count() == 0
     assert assign_shards(nothing, "doc_id", [1.0] * 4, 1.0).count() == 0
