@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.language import UNDETERMINED, identify_language, learn_languages
+from ledgerloom.llm.language import MIN_SCORE, UNDETERMINED, identify_language, learn_languages
 from ledgerloom.llm.lines import drop_repeated_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.passages import drop_repeated_passages
@@ -26,9 +26,10 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in one of the languages of the labelled ones."""
+    """Drop documents that score less than ``MIN_SCORE`` in every language of the
+    labelled ones."""
     network = learn_languages(docs)
-    return docs.filter(identify_language(F.col("text"), network)["lang"] != UNDETERMINED)
+    return docs.filter(identify_language(F.col("text"), network, MIN_SCORE)["lang"] != UNDETERMINED)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
