@@ -39,10 +39,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    firsts = staged(groups.filter("doc_id = component_id").select("doc_id"), "group-firsts")
-    return docs.join(firsts.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the
+    smallest id, or any one if several have that id or none has an id."""
+    # Written first, so that the numbers stay the same whenever they are read.
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(numbered.select(place.alias("place"), "text"), id_col="place", shingle=4, max_bits=4)
+    firsts = staged(groups.filter("place = component_id").select(F.col("place.row").alias("_row")), "group-firsts")
+    return numbered.join(firsts.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,3 +19,13 @@ def test_only_texts_in_learned_languages_stay(spark):
     docs = spark.createDataFrame(rows + [(-1 - i, t, None, 0) for i, t in enumerate(others)], SCHEMA)
     kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert kept == set(range(2000))
+
+
+def test_one_of_each_group_stays_with_or_without_ids(spark):
+    def text(name: str) -> str:
+        return " ".join(f"{name}{i}" for i in range(50))
+
+    rows = [(7, "a"), (3, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (4, "d"), (4, "d"), (4, "e")]
+    docs = spark.createDataFrame([(i, text(name), None, 0) for i, name in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"][0]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda x: x[1]) == [(3, "a"), (None, "b"), (None, "c"), (4, "d"), (4, "e")]
