@@ -50,12 +50,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop passages of 100 bytes or more that occur earlier.
-
-    A character of which only some bytes are left is dropped as well.
-    """
-    left = F.make_valid_utf8(F.col("left").cast("string"))
-    return _with_text(drop_repeated_passages(docs), F.replace(left, F.lit("�"), F.lit("")), docs.columns)
+    """Drop passages of 100 bytes or more that occur earlier, with the characters
+    they cut in half; other texts stay as they are."""
+    left = drop_repeated_passages(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("left").cast("string")).otherwise(F.col("text"))
+    return _with_text(left, text, docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -318,7 +318,14 @@ def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
-def cutter(length: int) -> Callable[..., Column]:
+def _character_edge(raw: bytes, at: int, step: int) -> int:
+    """The nearest start of a UTF-8 character from ``at`` on, in steps of ``step``."""
+    while 0 < at < len(raw) and raw[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def cutter(length: int, whole_characters: bool = False) -> Callable[..., Column]:
     """UDF from (text as binary, spans of repeated starts) to what is left."""
 
     @F.arrow_udf("struct<left: binary, n_removed: bigint, n_spans: bigint>")
@@ -328,10 +335,13 @@ def cutter(length: int) -> Callable[..., Column]:
             raw = text.as_py() or b""
             left, at, end, n_spans = [], 0, -1, 0
             for start, n in sorted((s["start"], s["n"]) for s in spans.as_py() or ()):
+                to = start + n + length - 1
+                if whole_characters:
+                    start, to = _character_edge(raw, start, -1), _character_edge(raw, to, 1)
                 if start > end:
                     left.append(raw[at:start])
                     n_spans += 1
-                at = end = max(end, start + n + length - 1)
+                at = end = max(end, to)
             kept = b"".join([*left, raw[at:]])
             out.append({"left": kept, "n_removed": len(raw) - len(kept), "n_spans": n_spans})
         return pa.array(out, pa.struct([("left", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
@@ -340,7 +350,12 @@ def cutter(length: int) -> Callable[..., Column]:
 
 
 def drop_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, most: int = ANCHOR_SEGMENTS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 100,
+    most: int = ANCHOR_SEGMENTS,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also
     starts earlier: in a row with a smaller id, or earlier in the same text.
@@ -349,7 +364,8 @@ def drop_repeated_passages(
     ``docs``; columns of those names are replaced.  NULL text counts as empty.
     Rows with a NULL id stay whole and do not count as occurrences.  Ids should
     be unique: equal rows leave each other alone, but rows that share an id and
-    not the text lose the spans found in either.
+    not the text lose the spans found in either.  With ``whole_characters``, a
+    character of which a removed passage holds some bytes is removed with it.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).filter(
         "id IS NOT NULL"
@@ -380,5 +396,5 @@ def drop_repeated_passages(
     )
     kept = [c for c in docs.columns if c not in ("left", "n_removed", "n_spans")]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("id")).join(spans.hint("merge"), "id", "left")
-    cut = rows.select("row", cutter(length)(F.col("row")[text_col].cast("binary"), F.col("spans")).alias("cut"))
+    cut = rows.select("row", cutter(length, whole_characters)(F.col("row")[text_col].cast("binary"), F.col("spans")).alias("cut"))
     return cut.select(*[F.col("row")[c].alias(c) for c in kept], "cut.left", "cut.n_removed", "cut.n_spans")

@@ -29,3 +29,13 @@ def test_one_of_each_group_stays_with_or_without_ids(spark):
     docs = spark.createDataFrame([(i, text(name), None, 0) for i, name in rows], SCHEMA)
     kept = [(r["doc_id"], r["text"][0]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=lambda x: x[1]) == [(3, "a"), (None, "b"), (None, "c"), (4, "d"), (4, "e")]
+
+
+def test_removed_passages_take_only_halved_characters_along(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    # Made up for the test: texts that held a replacement character from the start.
+    # The last bytes of "é" and "è" differ, so the passage ends inside a character.
+    rows = [(1, f"{passage}é"), (2, f"\ufffd before {passage}è after \ufffd"), (3, "odd \ufffd text")]
+    docs = spark.createDataFrame([(i, t, None, 0) for i, t in rows], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: rows[0][1], 2: "\ufffd before  after \ufffd", 3: rows[2][1]}
