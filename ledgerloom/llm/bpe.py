@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.lexicon import LONGEST, Lexicon, compile_lexicon
-from ledgerloom.llm.staging import write_settings, write_shared_file
+from ledgerloom.llm.sampling import most_frequent
+from ledgerloom.llm.staging import staged, write_shared_file
 from ledgerloom.llm.vocabulary import (
     PieceEncoder,
     TextEncoder,
@@ -46,17 +47,15 @@ def count_pieces(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str, text_col: str = "text", max_words: int = 100_000) -> str:
-    """Compile the ``max_words`` most frequent words of ``docs`` with their ids.
+    """Compile the most frequent words of ``docs``, at most ``max_words``, with their ids.
 
     Writes the lexicon to the shared folder, hands it to every executor, and
     returns the name under which workers find it.
     """
     spark = docs.sparkSession
     usable = F.octet_length("piece").between(1, LONGEST) & ~F.contains("piece", F.lit("\0"))
-    most_frequent = count_pieces(docs, text_col).filter(usable).orderBy(F.desc("n"), "piece").limit(max_words)
-    with write_settings(spark):
-        frequent = most_frequent.collect()
-    words = [r["piece"] for r in frequent]
+    counts = staged(count_pieces(docs, text_col).filter(usable), "word-counts")
+    words = sorted(r["piece"] for r in most_frequent(counts, "n", max_words).select("piece").collect())
     ids, counts = PieceEncoder(tokenizer_file).encode(words)
     of_words = np.split(ids, np.cumsum(counts)[:-1]) if words else []
     data = io.BytesIO()

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.sampling import first_by_hash
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16  # per width
@@ -179,18 +181,16 @@ def learn_languages(
     """Train on at most ``max_texts`` rows of ``labelled``, chosen by a hash of
     their id, and at most a kilobyte from a place in each that the hash gives.
 
-    Rows without text or language are passed over.
+    Rows without id, text or language are passed over.
     """
     raw = F.col(text_col).cast("binary")
     mark = F.xxhash64(id_col)
     start = F.pmod(mark, F.greatest(F.octet_length(raw) - 1024, F.lit(1))).cast("int") + 1
-    sample = (
-        labelled.filter(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
-        .select(mark.alias("mark"), F.substring(raw, start, 1024).alias("piece"), F.col(lang_col).alias("lang"))
-        .orderBy("mark")
-        .limit(max_texts)
-        .collect()
+    usable = F.col(id_col).isNotNull() & F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0)
+    pieces = labelled.filter(usable).select(
+        mark.alias("mark"), F.substring(raw, start, 1024).alias("piece"), F.col(lang_col).alias("lang")
     )
+    sample = first_by_hash(pieces, "mark", max_texts).collect()
     return train_network([bytes(r["piece"]) for r in sample], [r["lang"] for r in sample])
 
 

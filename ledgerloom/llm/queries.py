@@ -11,6 +11,7 @@ from ledgerloom.llm.bpe import build_lexicon, decoder, encoder
 from ledgerloom.llm.copies import find_copies
 from ledgerloom.llm.language import identify_language, learn_languages
 from ledgerloom.llm.lines import drop_repeated_lines
+from ledgerloom.llm.neighbours import learn_quality, quality_score
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.passages import drop_repeated_passages
 from ledgerloom.llm.quality import judge_quality
@@ -110,6 +111,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"), "languages")
 
 
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four fifths."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    kept_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    labelled = learn_quality(docs.join(labels.filter(~kept_back), "doc_id"))
+    scores = staged(docs.select("doc_id", kept_back.alias("held_out"), quality_score(F.col("text"), labelled, docs).alias("score")), "quality-scores")
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, normalise those, and read them back."""
     folder = run_dir(spark, "web-archives")
