@@ -1,7 +1,7 @@
 """Loading exports under the cash rules.
 
 The cash rules are strict: only uploads of a known shop load, text cells are
-trimmed, amounts must be plain decimals, dates come from the stock order or
+trimmed (but for a transaction's posting time, which stays as exported), amounts must be plain decimals, dates come from the stock order or
 the posting time, and duplicates are judged per upload -- a line is skipped
 when an earlier upload already loaded an equal key, while lines of one upload
 never skip each other (except shipments, where the first line of a key wins
@@ -51,6 +51,7 @@ SHIPMENT_COLUMNS = [
     "name", "spec", "quantity", "unit_price", "total_amount", "day",
 ]
 PRODUCT_KEY = ["shop", "spu_id", "spec"]
+CATALOGUE_VALUES = ["skc_id", "sku_id", "name", "unit_price", "cost_price"]
 TRANSACTION_KEY = ["shop", "sku_id", "posted_at", "txn_type", "day"]
 PENALTY_KEY = ["shop", "violation_id", "sku_id", "posted_at", "day"]
 SHIPMENT_KEY = ["shop", "stock_order", "sku_id"]
@@ -73,9 +74,9 @@ def transaction_lines(payout_rows: DataFrame, uploads: DataFrame, shops: DataFra
     t = _tagged(payout_rows, uploads, shops)
     text = {
         c: clean_text(c)
-        for c in ["stock_order", "order_id", "after_sale_id", "order_type", "sku_id", "sku_code", "spec", "txn_type", "currency", "posted_at"]
+        for c in ["stock_order", "order_id", "after_sale_id", "order_type", "sku_id", "sku_code", "spec", "txn_type", "currency"]
     }
-    day = F.coalesce(order_day_cash(text["stock_order"]), posting_day_cash(text["posted_at"]))
+    day = F.coalesce(order_day_cash(text["stock_order"]), posting_day_cash(clean_text("posted_at")))
     return t.select(
         "upload_id", "sheet_no", "row_no", "uploaded_at", "known", "shop",
         text["stock_order"].alias("stock_order"),
@@ -93,7 +94,7 @@ def transaction_lines(payout_rows: DataFrame, uploads: DataFrame, shops: DataFra
         text["txn_type"].alias("txn_type"),
         amount_or_zero("amount_text").alias("amount"),
         text["currency"].alias("currency"),
-        text["posted_at"].alias("posted_at"),
+        F.coalesce("posted_at", F.lit("")).alias("posted_at"),
         day.alias("day"),
     )
 
@@ -182,12 +183,17 @@ def catalogue(products: DataFrame) -> DataFrame:
 
 def discover_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Product keys seen in known-shop shipment lines (duplicates included)
-    but absent from the catalogue, each from its first line in arrival order."""
+    but absent from product_prices, each from its first line in arrival order."""
+    return unseen_products(lines, catalogue(products))
+
+
+def unseen_products(lines: DataFrame, known_products: DataFrame) -> DataFrame:
+    """Product keys of known-shop lines that ``known_products`` lacks."""
     known = lines.filter(F.col("known"))
     first = known.groupBy(*PRODUCT_KEY).agg(
         F.min(F.struct(*[F.col(c) for c in ARRIVAL], "skc_id", "sku_id", "name", "file_declared", "file_cost")).alias("_f")
     )
-    unseen = first.join(catalogue(products).select(*PRODUCT_KEY), PRODUCT_KEY, "left_anti")
+    unseen = first.join(known_products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_anti")
     return unseen.select(
         *PRODUCT_KEY,
         F.col("_f.skc_id").alias("skc_id"),
@@ -198,15 +204,23 @@ def discover_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def registered_products(products: DataFrame) -> DataFrame:
+    """product_prices as a catalogue with nothing discovered yet."""
+    return catalogue(products).select(*PRODUCT_KEY, *CATALOGUE_VALUES, F.lit(False).alias("discovered"))
+
+
+def discovered_products(lines: DataFrame, known_products: DataFrame) -> DataFrame:
+    """Catalogue rows for the products that ``lines`` add to ``known_products``."""
+    return unseen_products(lines, known_products).withColumnRenamed("declared_price", "unit_price").select(
+        *PRODUCT_KEY, *CATALOGUE_VALUES, F.lit(True).alias("discovered")
+    )
+
+
 def full_catalogue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The catalogue after a load: product_prices plus discovered products,
     one row per (shop, spu_id, spec)."""
-    known = catalogue(products).select(*PRODUCT_KEY, "skc_id", "sku_id", "name", "unit_price", "cost_price", F.lit(False).alias("discovered"))
-    new = discover_products(lines, products).select(
-        *PRODUCT_KEY, "skc_id", "sku_id", "name",
-        F.col("declared_price").alias("unit_price"), "cost_price", F.lit(True).alias("discovered"),
-    )
-    return known.unionByName(new)
+    known = registered_products(products)
+    return known.unionByName(discovered_products(lines, known))
 
 
 def load_shipments(
@@ -225,7 +239,11 @@ def load_shipments(
 def price_shipments(lines: DataFrame, cat: DataFrame) -> DataFrame:
     """The first line of each shipment key of known shops, priced from the
     catalogue after the load."""
-    first = first_row_per_key(lines.filter(F.col("known")), SHIPMENT_KEY)
+    return price_lines(first_row_per_key(lines.filter(F.col("known")), SHIPMENT_KEY), cat)
+
+
+def price_lines(first: DataFrame, cat: DataFrame) -> DataFrame:
+    """Shipment lines with their price in ``cat``, 0 if it has none."""
     priced = first.join(cat.select(*PRODUCT_KEY, F.col("unit_price").alias("_unit")), PRODUCT_KEY, "left")
     unit = F.coalesce(F.col("_unit"), money(0)).cast(MONEY)
     shipments = priced.withColumn("unit_price", unit).withColumn(

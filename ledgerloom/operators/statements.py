@@ -179,32 +179,3 @@ def available_dates(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.union(p)
     return out.distinct().orderBy("table", F.col("day").desc())
-
-
-def refresh_summary(
-    stored: DataFrame, transactions: DataFrame, penalties: DataFrame, new_upload_ids: DataFrame, store=None
-) -> DataFrame:
-    """Replace the stored summary rows (shop rows and all-shop rows) of the
-    shop-days and days the new uploads touched; keep the others.
-
-    Only touched keys are recomputed, from all loaded lines.  With ``store``
-    the new version is written as ``daily_summary`` and read back.
-    """
-    ids = new_upload_ids.select("upload_id")
-    new_t = transactions.join(ids, "upload_id", "left_semi")
-    new_p = penalties.join(ids, "upload_id", "left_semi")
-    new_days = stacked_cash_facts(new_t, new_p).select("shop", "day").distinct()
-    touched = new_days.unionByName(new_days.select(F.lit(None).cast("string").alias("shop"), "day")).distinct()
-
-    def keyed(df: DataFrame, how: str) -> DataFrame:
-        t = touched.select(F.col("shop").alias("_ts"), F.col("day").alias("_td"))
-        cond = F.col("shop").eqNullSafe(F.col("_ts")) & (F.col("day") == F.col("_td"))
-        return df.join(t, cond, how)
-
-    full = all_shop_summary(stacked_cash_facts(transactions, penalties))
-    recomputed = keyed(full, "left_semi")
-    kept = keyed(stored, "left_anti")
-    result = kept.select(*SUMMARY_COLUMNS).unionByName(recomputed.select(*SUMMARY_COLUMNS))
-    if store is not None:
-        return store.write("daily_summary", result)
-    return result

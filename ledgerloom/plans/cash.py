@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import catalog, cash, reconcile, search, statements, uploads
 from ledgerloom.operators.shops import resolve_uploads
+from ledgerloom.plans.cash_load import load_cash_uploads
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts, new_store
 from ledgerloom.sources.raw import RawTables
 
@@ -26,11 +27,9 @@ def _biggest_shop(spark: SparkSession, data_dir: str) -> str:
 
 
 def _stored_load(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    f = cash_facts(spark, data_dir)
-    store = new_store(spark, f"load-{target}")
-    loaded = store.write_facts(target, getattr(f, target))
-    store.write("load_outcomes", f.outcomes(target, loaded))
-    return loaded
+    raw = RawTables(spark, data_dir)
+    load = load_cash_uploads(new_store(spark, f"load-{target}"), raw, raw.uploads, targets=[target], summary=False)
+    return load.table(target)
 
 
 def load_cash_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +47,7 @@ def load_cash_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_cash_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and price shipment lines under cash rules; writes the catalogue with
     the products they add, then the shipments table."""
-    f = cash_facts(spark, data_dir)
-    store = new_store(spark, "load-shipments")
-    catalogue = store.write("catalogue", cash.full_catalogue(f.shipment_lines, f.raw.products))
-    loaded = store.write_facts("shipments", cash.price_shipments(f.shipment_lines, catalogue))
-    return loaded.select(*cash.SHIPMENT_COLUMNS)
+    return _stored_load(spark, data_dir, "shipments").select(*cash.SHIPMENT_COLUMNS)
 
 
 def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """End-to-end jobs that write stored tables.
 
-Each job runs in a fresh store under the session's shared folder and writes
-its tables there: facts are partitioned by month, other tables are plain.
+Each job writes its tables to a store, as a rule a fresh one under the session's
+shared folder: facts are partitioned by month, other tables are plain.
 Reading a written table back cuts the plan's lineage, so later steps (and a
 lost executor) restart from the written files, not from the raw exports.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerloom.operators import cash, corrections, margin, profit, statements, uploads
+from ledgerloom.operators import corrections, margin, profit, uploads
+from ledgerloom.plans.cash_load import CashLoad, load_cash_uploads
 from ledgerloom.plans.common import AS_OF, cash_facts, new_store
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.store import Store
@@ -143,19 +144,11 @@ def monthly_close(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -
 # --------------------------------------------------------------------------
 
 
-def cash_outcomes(
-    spark: SparkSession, data_dir: str, transactions: DataFrame | None = None,
-    penalties: DataFrame | None = None, shipments: DataFrame | None = None,
-) -> DataFrame:
+def cash_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """(upload_id, target, inserted, skipped, rejected) of the three cash
-    loaders over all uploads.  Loaded tables already written can be passed in
-    and are then counted instead of loaded again."""
-    f = cash_facts(spark, data_dir)
-    return (
-        f.outcomes("transactions", f.transactions if transactions is None else transactions)
-        .unionByName(f.outcomes("penalties", f.penalties if penalties is None else penalties))
-        .unionByName(f.outcomes("shipments", f.shipments if shipments is None else shipments))
-    )
+    loaders over all uploads."""
+    raw = RawTables(spark, data_dir)
+    return load_cash_uploads(new_store(spark, "cash-outcomes"), raw, raw.uploads, summary=False).outcomes
 
 
 def margin_outcomes(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -184,57 +177,61 @@ def load_outcomes(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -
     return c.select(F.lit("cash").alias("rules"), *cols).unionByName(m.select(F.lit("margin").alias("rules"), *cols))
 
 
-@dataclass
-class CashLoad:
-    store: Store
-    transactions: DataFrame
-    penalties: DataFrame
-    shipments: DataFrame
-    catalogue: DataFrame
-
-
 def run_cash_load(spark: SparkSession, data_dir: str, store: Store) -> CashLoad:
-    """Load every upload under the cash rules and write the fact tables, the
-    catalogue and the stored daily summary.  Shipments are priced from the
-    written catalogue, so the shipment lines are not worked out twice."""
-    f = cash_facts(spark, data_dir)
-    tx = store.write_facts("transactions", f.transactions)
-    pen = store.write_facts("penalties", f.penalties)
-    cat = store.write("catalogue", cash.full_catalogue(f.shipment_lines, f.raw.products))
-    ship = store.write_facts("shipments", cash.price_shipments(f.shipment_lines, cat))
-    store.write("daily_summary", statements.all_shop_summary(statements.stacked_cash_facts(tx, pen)))
-    return CashLoad(store, tx, pen, ship, cat)
+    """Load every upload under the cash rules into ``store``: fact tables,
+    catalogue, daily summary and outcomes."""
+    raw = RawTables(spark, data_dir)
+    return load_cash_uploads(store, raw, raw.uploads)
 
 
-def cash_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_import(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The cash import job: load shipments, transactions and penalties of
     every upload, refresh the stored daily summaries, and report per upload
-    and target the inserted, skipped and rejected lines."""
-    load = run_cash_load(spark, data_dir, new_store(spark, "cash-import"))
-    outcomes = cash_outcomes(spark, data_dir, load.transactions, load.penalties, load.shipments)
-    out = load.store.write("load_outcomes", outcomes)
-    return out.select("upload_id", "target", "inserted", "skipped", "rejected")
+    and target the inserted, skipped and rejected lines.
+
+    With the ``store`` of an earlier run, only lines it lacks are added.
+    """
+    return run_cash_load(spark, data_dir, store or new_store(spark, "cash-import")).outcomes
+
+
+def import_new_uploads(
+    spark: SparkSession, data_dir: str, since: _dt.datetime = _dt.datetime(2025, 7, 1)
+) -> DataFrame:
+    """Add the uploads that arrived from ``since`` on to tables that an earlier
+    session stored, and return every stored line, ``added`` or not.
+
+    The earlier session is the cash import of the older uploads; this job only
+    opens its store.
+    """
+    raw = RawTables(spark, data_dir)
+    new = F.col("uploaded_at") >= F.lit(since)
+    root = load_cash_uploads(new_store(spark, "import-new-uploads"), raw, raw.uploads.filter(~new)).store.root
+    load = load_cash_uploads(Store(spark, root), raw, raw.uploads.filter(new))
+    ids = raw.uploads.filter(new).select("upload_id", F.lit(True).alias("added"))
+    stored = None
+    for name, amount in (("transactions", "amount"), ("penalties", "amount"), ("shipments", "unit_price")):
+        lines = load.table(name).select(
+            F.lit(name).alias("table"), "upload_id", "sheet_no", "row_no", "shop", "day", F.col(amount).alias("amount")
+        )
+        stored = lines if stored is None else stored.unionByName(lines)
+    return stored.join(ids, "upload_id", "left").select(
+        "table", "upload_id", "sheet_no", "row_no", "shop", "day", "amount", F.coalesce("added", F.lit(False)).alias("added")
+    )
 
 
 def refresh_summary(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
-    """Stored summary refreshed after loading the latest uploads: touched
-    shop-days and all-shop days are recomputed, the rest kept as stored.
+    """The stored summary after loading the latest uploads: days they touch are
+    worked out anew, others stay as stored.
 
     The latest uploads are those of the final ``window_days`` of upload time.
     """
     raw = RawTables(spark, data_dir)
     store = new_store(spark, "refresh-summary")
-    cutoff = raw.uploads.agg(F.max("uploaded_at")).scalar() - F.expr(f"INTERVAL {window_days} DAYS")
-    new_ids = raw.uploads.filter(F.col("uploaded_at") > cutoff).select("upload_id")
-    old = raw.uploads.join(new_ids, "upload_id", "left_anti")
-
-    before_tx = cash.load_transactions(raw.payout_rows_raw, old, raw.shops)
-    before_pen = cash.load_penalties(raw.fine_rows_raw, old, raw.shops)
-    stored = store.write("daily_summary", statements.all_shop_summary(statements.stacked_cash_facts(before_tx, before_pen)))
-
-    tx = store.write_facts("transactions", cash.load_transactions(raw.payout_rows_raw, raw.uploads, raw.shops))
-    pen = store.write_facts("penalties", cash.load_penalties(raw.fine_rows_raw, raw.uploads, raw.shops))
-    return statements.refresh_summary(stored, tx, pen, new_ids, store)
+    latest = raw.uploads.agg(F.max("uploaded_at")).first()[0]
+    new = F.col("uploaded_at") > F.lit(latest) - F.expr(f"INTERVAL {window_days} DAYS")
+    for uploads_then in (raw.uploads.filter(~new), raw.uploads.filter(new)):
+        load = load_cash_uploads(store, raw, uploads_then, targets=("transactions", "penalties"))
+    return load.table("daily_summary")
 
 
 # --------------------------------------------------------------------------
@@ -248,7 +245,7 @@ def reprice_products(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "reprice-products")
     load = run_cash_load(spark, data_dir, store)
     edits = RawTables(spark, data_dir).price_edits
-    new_cat, restated, _ = corrections.reprice_products(load.catalogue, load.shipments, edits)
+    new_cat, restated, _ = corrections.reprice_products(load.table("catalogue"), load.table("shipments"), edits)
     cat = store.write("catalogue", new_cat)
     store.write_facts("shipments", restated)
     return cat.select("shop", "spu_id", "spec", "name", "unit_price", "cost_price", "restated")
@@ -277,7 +274,7 @@ def resync_shipment_prices(
     load = run_cash_load(spark, data_dir, store)
     if shop is None:
         shop = RawTables(spark, data_dir).shops.orderBy("display_order").select("shop_name").first()[0]
-    synced = corrections.resync_shipment_prices(load.shipments, load.catalogue, shop, spu_id, spec)
+    synced = corrections.resync_shipment_prices(load.table("shipments"), load.table("catalogue"), shop, spu_id, spec)
     out = store.write_facts("shipments", synced)
     return out.select("upload_id", "sheet_no", "row_no", "name", "unit_price", "total_amount", "changed")
 

@@ -333,10 +333,10 @@ cash_tx_cells AS (
       THEN TRY_CAST(trunc(TRY_CAST(trim(p.qty_text, {WS}) AS DECIMAL(38,4))) AS BIGINT) END, 1) AS quantity,
     {_amount('p.coupon_text')} AS coupon, {_amount('p.store_coupon_text')} AS store_coupon,
     {_amount('p.declared_discount_text')} AS declared_discount, {_clean('p.txn_type')} AS txn_type,
-    {_amount('p.amount_text')} AS amount, {_clean('p.currency')} AS currency, {_clean('p.posted_at')} AS posted_at
+    {_amount('p.amount_text')} AS amount, {_clean('p.currency')} AS currency, coalesce(p.posted_at, '') AS posted_at
   FROM cpr p JOIN kup k ON p.upload_id = k.upload_id
 ),
-cash_tx_dated AS (SELECT *, coalesce({_cash_order_day('stock_order')}, {_cash_posting_day('posted_at')}) AS day FROM cash_tx_cells),
+cash_tx_dated AS (SELECT *, coalesce({_cash_order_day('stock_order')}, {_cash_posting_day(_clean('posted_at'))}) AS day FROM cash_tx_cells),
 ctx AS (
   SELECT * FROM cash_tx_dated
   QUALIFY day IS NULL OR upload_id = first_value(upload_id) OVER (

@@ -139,7 +139,7 @@ def test_filler_rows_are_dropped_and_blank_custom_skus_never_dedupe(spark):
          (1, 1, 6, "WB250410000001", "CZ1 ", "商品")],
         "upload_id long, sheet_no int, row_no long, order_cell string, custom_sku string, goods_name string",
     )
-    for c in ["spu_id", "skc_id", "spec", "qty_text", "shop_cell"]:
+    for c in ["spu_id", "skc_id", "sku_id", "spec", "qty_text", "shop_cell"]:
         rows = rows.withColumn(c, F.lit(None).cast("string"))
     uploads = spark.createDataFrame([_upload(1, A, "shipment", 20)], "upload_id long, filename string, shop_name string, upload_type string, uploaded_at timestamp, file_format string, encoding string, header_variant int, revoked_at timestamp")
     kept = margin_ops.dedupe_shipments(margin_ops.shipment_lines(rows, uploads)).collect()

@@ -25,7 +25,7 @@ def test_a_second_store_reads_and_extends_the_first(spark, tmp_path):
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
     numbers = spark.range(3)
     Store(spark, str(tmp_path)).write("numbers", numbers)
-    numbers.limit(1).write.parquet(f"{tmp_path}/numbers/v2")
+    numbers.limit(1).write.parquet(f"{tmp_path}/numbers/version=2")
     store = Store(spark, str(tmp_path))
     assert store.read("numbers").count() == 3
     assert store.write("numbers", numbers.limit(2)).count() == 2
