@@ -75,7 +75,7 @@ def _pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
     )
 
 
-DROPS = "doc bigint, no int"
+DROPS = "doc bigint, mark bigint, no int"
 
 
 def _probe(key: tuple, probes: pa.Table, shards: pa.Table) -> pa.Table:
@@ -93,7 +93,7 @@ def _probe(key: tuple, probes: pa.Table, shards: pa.Table) -> pa.Table:
         found = table.find(probes["key"].to_numpy().view(np.uint64), probes["check"].to_numpy())
         known = found >= 0
         drops[known] = table.value[found[known]] != docs[known]
-    return pa.table({"doc": docs[drops], "no": probes["no"].to_numpy()[drops]})
+    return pa.table({c: probes[c].to_numpy()[drops] for c in ("doc", "mark", "no")})
 
 
 def _repeated_lines(hashed: DataFrame, min_docs: int) -> DataFrame:
@@ -112,10 +112,12 @@ def _repeated_lines(hashed: DataFrame, min_docs: int) -> DataFrame:
 
 
 def dropped_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> DataFrame:
-    """Per document that loses lines: ``doc`` and ``drops`` (line numbers from 0)."""
+    """Per document that loses lines: ``doc``, ``mark`` (a hash of its text, as ids may
+    repeat) and ``drops`` (line numbers from 0)."""
     hashed = staged(
         docs.select(
             F.col(id_col).cast("long").alias("doc"),
+            F.xxhash64(text_col).alias("mark"),
             line_hashes(min_chars)(F.col(text_col).cast("binary")).alias("lines"),
         ).filter(F.size("lines") > 0),
         "line-hashes",
@@ -125,7 +127,7 @@ def dropped_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, m
 
     # The check half deals out shards, so it is independent of the hash inside.
     shard = F.pmod(F.col("check"), F.lit(n_shards)).cast("int")
-    loose = hashed.filter("doc IS NOT NULL").select("doc", F.inline("lines")).withColumn("shard", shard)
+    loose = hashed.filter("doc IS NOT NULL").select("doc", "mark", F.inline("lines")).withColumn("shard", shard)
     # One row per shard, so its size is known before it is broadcast.
     lanes = F.broadcast(
         loose.groupBy("shard").agg(F.ceil(F.count("*") / LANE_PROBES).cast("int").alias("lanes"))
@@ -138,10 +140,10 @@ def dropped_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, m
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     )
     probes = loose.join(lanes, "shard").select(
-        "shard", F.pmod(F.xxhash64("doc"), "lanes").cast("int").alias("lane"), "doc", "no", "key", "check"
+        "shard", F.pmod(F.xxhash64("doc"), "lanes").cast("int").alias("lane"), "doc", "mark", "no", "key", "check"
     )
     drops = probes.groupBy("shard", "lane").cogroup(arrays.groupBy("shard", "lane")).applyInArrow(_probe, DROPS)
-    return staged(drops.groupBy("doc").agg(F.collect_set("no").alias("drops")), "dropped-lines")
+    return staged(drops.groupBy("doc", "mark").agg(F.collect_set("no").alias("drops")), "dropped-lines")
 
 
 def drop_repeated_lines(
@@ -154,13 +156,14 @@ def drop_repeated_lines(
     document with the largest id holding it, every time it occurs there.  Adds
     ``n_lines`` (before dropping) and ``n_dropped``; columns of those names are
     replaced.  NULL text counts as one empty line and becomes empty.  Rows with
-    a NULL id count as holders but lose no line.
+    a NULL id count as holders but lose no line.  Rows that share an id each keep
+    the lines that their id keeps.
     """
     drops = dropped_lines(docs, id_col, text_col, min_chars, min_docs)
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("doc"))
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("mark"))
     # The drops grow with the corpus, so the join is planned alike at every size.
-    joined = rows.join(drops.hint("merge"), "doc", "left")
+    joined = rows.join(drops.hint("merge"), ["doc", "mark"], "left")
     lines = F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n")
     n_dropped = F.greatest(F.coalesce(F.size("drops"), F.lit(0)), F.lit(0))
     # Only texts that lose lines travel to Python.

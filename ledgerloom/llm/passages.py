@@ -349,6 +349,17 @@ def cutter(length: int, whole_characters: bool = False) -> Callable[..., Column]
     return cut
 
 
+def _with_clear_ids(rows: DataFrame, text_col: str) -> DataFrame:
+    """``rows`` (``row``, ``id``) with an id for one text only; others lose theirs."""
+    mark = F.xxhash64(F.col("row")[text_col])
+    marks = rows.filter("id IS NOT NULL").groupBy("id").agg(F.min(mark).alias("first"), F.max(mark).alias("last"))
+    shared = staged(marks.filter("first < last").select("id", "first"), "shared-ids")
+    if not shared.head(1):
+        return rows
+    known = rows.join(shared.hint("merge"), "id", "left")
+    return known.select("row", F.when(F.col("first").isNull() | (F.col("first") == mark), F.col("id")).alias("id"))
+
+
 def drop_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -362,14 +373,14 @@ def drop_repeated_passages(
 
     Adds ``left`` (binary: the bytes that stay), ``n_removed`` and ``n_spans`` to
     ``docs``; columns of those names are replaced.  NULL text counts as empty.
-    Rows with a NULL id stay whole and do not count as occurrences.  Ids should
-    be unique: equal rows leave each other alone, but rows that share an id and
-    not the text lose the spans found in either.  With ``whole_characters``, a
-    character of which a removed passage holds some bytes is removed with it.
+    Rows with a NULL id stay whole and do not count as occurrences, and so do, of
+    rows that share an id and not the text, all but those with one of the texts.
+    Equal rows leave each other alone.  With ``whole_characters``, a character of
+    which a removed passage holds some bytes is removed with it.
     """
-    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).filter(
-        "id IS NOT NULL"
-    )
+    kept = [c for c in docs.columns if c not in ("left", "n_removed", "n_spans")]
+    whole = _with_clear_ids(docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("id")), text_col)
+    plain = whole.select("id", F.col("row")[text_col].cast("binary").alias("text")).filter("id IS NOT NULL")
     sampled = staged(
         plain.select("id", sampler(length)("id", "text").alias("found")).select("id", "found.open", "found.copies"),
         "text-segments",
@@ -394,7 +405,6 @@ def drop_repeated_passages(
         .agg(F.collect_list(F.struct("start", "n")).alias("spans")),
         "repeated-spans",
     )
-    kept = [c for c in docs.columns if c not in ("left", "n_removed", "n_spans")]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).cast("long").alias("id")).join(spans.hint("merge"), "id", "left")
+    rows = whole.join(spans.hint("merge"), "id", "left")
     cut = rows.select("row", cutter(length, whole_characters)(F.col("row")[text_col].cast("binary"), F.col("spans")).alias("cut"))
     return cut.select(*[F.col("row")[c].alias(c) for c in kept], "cut.left", "cut.n_removed", "cut.n_spans")

@@ -33,6 +33,20 @@ def write_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+# Where ``staged`` notes the folders it writes, while a ``recorded`` block runs.
+_records: list[list[str]] = []
+
+
+@contextmanager
+def recorded(folders: list[str]) -> Iterator[None]:
+    """Add the folders that ``staged`` writes in a block to ``folders``."""
+    _records.append(folders)
+    try:
+        yield
+    finally:
+        _records.pop()
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -40,11 +54,23 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     start from the written files.
     """
     path = run_dir(df.sparkSession, label)
+    if _records:
+        _records[-1].append(path)
     with write_settings(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(folders: list[str], in_use: DataFrame) -> None:
+    """Delete recorded folders, but for those that ``in_use`` reads."""
+    spark = in_use.sparkSession
+    read = {part for file in in_use.inputFiles() for part in file.split("/")}
+    for folder in [f for f in folders if f.rsplit("/", 1)[1] not in read]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        folders.remove(folder)
+
+
 def write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
     """Write one small file through Spark's file system for ``path``, so that
     it works on any store the cluster can reach."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -39,3 +40,19 @@ def test_removed_passages_take_only_halved_characters_along(spark):
     docs = spark.createDataFrame([(i, t, None, 0) for i, t in rows], SCHEMA)
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
     assert got == {1: rows[0][1], 2: "\ufffd before  after \ufffd", 3: rows[2][1]}
+
+
+def test_the_whole_pipeline_packs_and_cleans_up(spark, texts, docs, tmp_path):
+    """Texts without known language all stay; every stage's leftovers go."""
+    folder = str(tmp_path / "corpus")
+    docs.withColumn("lang", F.lit(None).cast("string")).withColumn("_row", F.lit("kept")).write.parquet(f"{folder}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert {p["doc_id"] for p in pieces} <= set(texts) and len({p["doc_id"] for p in pieces}) > 40
+    assert all(len(p["ids"]) == 4 * p["length"] for p in pieces)
+    left = {f.rsplit("/", 1)[1].rsplit("-", 1)[0] for f in corpus_pipeline._folders}
+    assert "pipeline-passages" in left and not left & {"pipeline-lines", "line-hashes", "numbered-documents", "text-segments"}
+
+
+def test_an_empty_corpus(spark, nothing, tmp_path):
+    nothing.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
