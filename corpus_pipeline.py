@@ -7,6 +7,9 @@ duplicates, drop long passages seen earlier, and pack the rest into sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.passages import drop_repeated_passages
 from ledgerloom.llm.queries import read_documents, word_vocabulary
 from ledgerloom.llm.simhash import near_duplicates
-from ledgerloom.llm.staging import staged
+from ledgerloom.llm.staging import discard, recorded, staged
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -27,8 +32,11 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score less than ``MIN_SCORE`` in every language of the
-    labelled ones."""
+    labelled ones.  If no document has a language, there is nothing to go by and all
+    stay."""
     network = learn_languages(docs)
+    if not network.languages:
+        return docs
     return docs.filter(identify_language(F.col("text"), network, MIN_SCORE)["lang"] != UNDETERMINED)
 
 
@@ -41,12 +49,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the
     smallest id, or any one if several have that id or none has an id."""
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
     # Written first, so that the numbers stay the same whenever they are read.
-    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("_row").alias("row"))
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.col(row).alias("row"))
     groups = near_duplicates(numbered.select(place.alias("place"), "text"), id_col="place", shingle=4, max_bits=4)
-    firsts = staged(groups.filter("place = component_id").select(F.col("place.row").alias("_row")), "group-firsts")
-    return numbered.join(firsts.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    firsts = staged(groups.filter("place = component_id").select(F.col("place.row").alias(row)), "group-firsts")
+    return numbered.join(firsts.hint("merge"), row, "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +73,33 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, word_vocabulary(), 2048)
 
 
+# What the stages of the current run wrote for themselves.
+_folders: list[str] = []
+
+
+def _step(stage: Stage, first: bool = False) -> Stage:
+    """``stage``, which first deletes what the stages before it no longer need.
+
+    Their results have been written by then, so lost executors can start from those.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if first:
+            _folders.clear()
+        discard(_folders, docs)
+        with recorded(_folders):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", known_language),
-    ("lines", without_repeated_lines),
-    ("near-duplicates", one_of_each_group),
-    ("passages", without_repeated_passages),
-    ("packing", packed),
+    ("language", _step(known_language, first=True)),
+    ("lines", _step(without_repeated_lines)),
+    ("near-duplicates", _step(one_of_each_group)),
+    ("passages", _step(without_repeated_passages)),
+    ("packing", _step(packed)),
 ]
 
 
@@ -75,5 +107,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        result = stage(spark, docs, sf_dir)
+        with recorded(_folders):
+            docs = staged(result, f"pipeline-{name}")
     return STAGES[-1][1](spark, docs, sf_dir)
