@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import catalog, cash, reconcile, search, statements, uploads
+from ledgerloom.operators import catalog, cash, quarantine, reconcile, search, statements, uploads
 from ledgerloom.operators.shops import resolve_uploads
 from ledgerloom.plans.cash_load import load_cash_uploads
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts, new_store
@@ -302,3 +302,24 @@ def export_csv(
     else:
         result = catalog.product_sales(f.catalogue, f.shipments, shop, spu=keyword)
     return write_csv(spark, result, new_store(spark, "export").path(f"{kind}_export", 1))
+
+
+# --------------------------------------------------------------------------
+# Checks before a load
+# --------------------------------------------------------------------------
+
+
+def quarantine_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement lines that the loaders would misread, with reasons.
+
+    Writes the sound lines (``clean_payouts``, ``clean_fines``) and those set aside, with
+    all their cells, to a store.
+    """
+    raw, store = RawTables(spark, data_dir), new_store(spark, "quarantine-settlements")
+    found = None
+    for table, rows in (("payouts", "payout_rows"), ("fines", "fine_rows")):
+        checked = store.stage(quarantine.check_settlements(raw.table(rows), raw.uploads, raw.shops, table == "fines"))
+        store.write(f"clean_{table}", checked.filter(F.size("reasons") == 0).drop("reasons", "amount"))
+        aside = quarantine.quarantined(table, store.write(f"quarantined_{table}", checked.filter(F.size("reasons") > 0)))
+        found = aside if found is None else found.unionByName(aside)
+    return found
