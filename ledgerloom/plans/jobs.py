@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerloom.operators import corrections, margin, profit, uploads
+from ledgerloom.functions import clean_text
+from ledgerloom.operators import cash, corrections, margin, profit, uploads
 from ledgerloom.plans.cash_load import CashLoad, load_cash_uploads
 from ledgerloom.plans.common import AS_OF, cash_facts, new_store
 from ledgerloom.sources.raw import RawTables
@@ -357,14 +358,17 @@ def reset_tables(spark: SparkSession, data_dir: str, mode: str = "clear") -> Dat
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the cash fact and catalogue tables, per shop and in total."""
+    """Rows of the cash fact and catalogue tables, per shop and in total.  Products
+    are counted as registered, repeats included, with those that shipments add."""
     f = cash_facts(spark, data_dir)
+    products = f.raw.products.select(clean_text("shop_name").alias("shop"))
+    products = products.unionByName(cash.discover_products(f.shipment_lines, f.raw.products).select("shop"))
     parts = [
         f.raw.shops.select(F.lit("shops").alias("table"), F.col("shop_name").alias("shop")),
         f.transactions.select(F.lit("transactions").alias("table"), "shop"),
         f.penalties.select(F.lit("penalties").alias("table"), "shop"),
         f.shipments.select(F.lit("shipments").alias("table"), "shop"),
-        f.catalogue.select(F.lit("products").alias("table"), "shop"),
+        products.select(F.lit("products").alias("table"), "shop"),
     ]
     # One row of no weight per table, so that an empty one has its total of 0.
     names = [(n, None, 0) for n in ("shops", "transactions", "penalties", "shipments", "products")]

@@ -903,7 +903,8 @@ t AS (
   UNION ALL SELECT 'transactions', shop FROM ctx
   UNION ALL SELECT 'penalties', shop FROM cpen
   UNION ALL SELECT 'shipments', shop FROM cship
-  UNION ALL SELECT 'products', shop FROM ccat
+  UNION ALL SELECT 'products', """ + _clean("shop_name") + """ FROM product_prices
+  UNION ALL SELECT 'products', d.shop FROM cdisc d ANTI JOIN ccat0 c ON c.shop = d.shop AND c.spu_id = d.spu_id AND c.spec = d.spec
 )
 SELECT tbl AS "table", CASE WHEN grouping(shop) = 0 THEN shop END AS shop, CAST(count(*) AS BIGINT) AS "rows"
 FROM t GROUP BY GROUPING SETS ((tbl, shop), (tbl))"""
