@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ledgerloom.functions import MONEY, MONEY_SUM, in_period
-from ledgerloom.operators import catalog, dashboard, margin, uploads
-from ledgerloom.plans.common import AS_OF, MONTH, YEAR, margin_facts, new_store
+from ledgerloom.operators import cash, catalog, dashboard, margin, restatements, uploads
+from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts, margin_facts, new_store
 from ledgerloom.sources.raw import RawTables
 
 # Page of the catalogue shown by default.
@@ -241,3 +241,22 @@ def trace_order(spark: SparkSession, data_dir: str, q: str = "WB2504", as_of: _d
         F.col("sku_id").alias("sku_or_skc"), "day", F.col("amount").cast(MONEY).alias("amount"),
     )
     return s.unionByName(l).orderBy(F.col("day").desc(), "side", "upload_id", "sheet_no", "row_no")
+
+
+# --------------------------------------------------------------------------
+# Restatements
+# --------------------------------------------------------------------------
+
+
+def restated_months(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """How far months already reported still moved, by when it became known."""
+    facts = margin_facts(spark, data_dir, as_of)
+    return restatements.restated_months(facts.shipments, facts.ledger, facts.raw.uploads)
+
+
+def explain_book_gap(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Why cash and margin books show different payout money, per shop and cause."""
+    facts, cash_side = margin_facts(spark, data_dir, as_of), cash_facts(spark, data_dir)
+    raw = facts.raw
+    lines = cash.transaction_lines(raw.payout_rows_raw, raw.uploads, raw.shops)
+    return restatements.explain_book_gap(lines, cash_side.transactions, facts.transactions)
