@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import catalog, cash, quarantine, reconcile, search, statements, uploads
+from ledgerloom.operators import catalog, cash, forecast, quarantine, reconcile, search, statements, uploads
 from ledgerloom.operators.shops import resolve_uploads
 from ledgerloom.plans.cash_load import load_cash_uploads
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts, new_store
@@ -178,6 +178,14 @@ def payout_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.payout_cohorts(f.shipments, f.transactions)
 
 
+def forecast_payouts(spark: SparkSession, data_dir: str, cut: _dt.date = _dt.date(2025, 6, 1)) -> DataFrame:
+    """Payouts expected in the year after the month of ``cut`` for goods shipped by then,
+    beside what came."""
+    # A few rows per shop and month, which the forecast reads several times.
+    cohorts = new_store(spark, "forecast-payouts").write("payout_cohorts", payout_cohorts(spark, data_dir))
+    return forecast.forecast_payouts(cohorts, cut)
+
+
 def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads that repeat lines of earlier files, under another shop above all."""
     raw = RawTables(spark, data_dir)

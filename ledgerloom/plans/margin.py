@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ledgerloom.functions import MONEY, MONEY_SUM, in_period
-from ledgerloom.operators import cash, catalog, dashboard, margin, restatements, uploads
+from ledgerloom.operators import cash, catalog, dashboard, margin, price_history, restatements, uploads
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts, margin_facts, new_store
 from ledgerloom.sources.raw import RawTables
 
@@ -260,3 +260,12 @@ def explain_book_gap(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF
     raw = facts.raw
     lines = cash.transaction_lines(raw.payout_rows_raw, raw.uploads, raw.shops)
     return restatements.explain_book_gap(lines, cash_side.transactions, facts.transactions)
+
+
+def ship_date_prices(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """What shipped goods were worth at the prices of their own day, beside today's.
+    Writes the price history."""
+    facts = margin_facts(spark, data_dir, as_of)
+    edits = facts.raw.price_edits
+    history = new_store(spark, "ship-date-prices").write("price_history", price_history.price_history(edits))
+    return price_history.ship_date_prices(facts.shipments, history, edits)
