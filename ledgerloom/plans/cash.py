@@ -12,6 +12,7 @@ from ledgerloom.operators import catalog, cash, forecast, quarantine, reconcile,
 from ledgerloom.operators.shops import resolve_uploads
 from ledgerloom.plans.cash_load import load_cash_uploads
 from ledgerloom.plans.common import AS_OF, MONTH, YEAR, cash_facts, new_store
+from ledgerloom.session import run_dir
 from ledgerloom.sources.raw import RawTables
 
 def _biggest_shop(spark: SparkSession, data_dir: str) -> str:
@@ -309,7 +310,7 @@ def export_csv(
         result = search.search_shipments(f.shipments, shop=shop, stock_order=keyword)
     else:
         result = catalog.product_sales(f.catalogue, f.shipments, shop, spu=keyword)
-    return write_csv(spark, result, new_store(spark, "export").path(f"{kind}_export", 1))
+    return write_csv(spark, result, run_dir(spark, f"export-{kind}"))
 
 
 # --------------------------------------------------------------------------

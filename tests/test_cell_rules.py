@@ -70,12 +70,20 @@ def test_csv_export_keeps_the_order_of_the_result(spark, tmp_path):
     result = spark.range(2000).repartition(7).orderBy(F.desc("id"))
     rows = sheets.export_csv(spark, result, str(tmp_path / "out")).collect()
     assert [r["fields"][0] for r in rows[1:]] == [str(i) for i in range(1999, -1, -1)]
-    (written,) = (tmp_path / "out").glob("*.csv")
-    assert written.read_bytes().startswith("﻿id".encode()) or written.read_bytes().startswith('"﻿id"'.encode())
+    # One file, without what the tasks wrote on the way.
+    (written,) = [p for p in (tmp_path / "out").iterdir() if not p.name.startswith(".")]
+    assert written.read_bytes().startswith("\ufeffid\n1999\n".encode())
     with pytest.raises(ValueError, match="empty"):
         sheets.export_csv(spark, result.filter("id < 0"), str(tmp_path / "none"))
 
 
+def test_csv_export_keeps_cells_as_they_are(spark, tmp_path):
+    cells = [(1, ' a "b", c '), (2, "two\nlines"), (3, None), (4, ""), (5, "back\\slash")]
+    result = spark.createDataFrame(cells, 'no int, `a,"b` string').orderBy("no")
+    rows = [r["fields"] for r in sheets.export_csv(spark, result, str(tmp_path / "out")).collect()]
+    assert rows[0][1] == 'a,"b' and rows[1:] == [[str(n), text or ""] for n, text in cells]
+
+
 def test_a_total_too_large_for_money_is_unknown_and_stops_nothing(spark):
     # The first quantity is a barcode that slipped into the quantity column.
     columns = "shop string, spu_id string, spec string, name string, quantity bigint, unit_price decimal(18,4), total_amount decimal(18,4)"
