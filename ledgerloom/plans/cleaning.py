@@ -40,16 +40,13 @@ def coerce_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     parts = []
     for table, name in (("payout", "payout_rows"), ("shipment", "shipment_rows")):
-        rows = raw.rows(name)
-        for rules, fn in (("cash", quantity_cash), ("margin", quantity_margin)):
-            parts.append(rows.select(
-                F.lit(rules).alias("rules"), F.lit(table).alias("table"),
-                "upload_id", "sheet_no", "row_no", fn("qty_text").alias("quantity"),
-            ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        both = F.array(*[
+            F.struct(F.lit(rules).alias("rules"), fn("qty_text").alias("quantity"))
+            for rules, fn in (("cash", quantity_cash), ("margin", quantity_margin))
+        ])
+        lines = raw.rows(name).select(F.lit(table).alias("table"), "upload_id", "sheet_no", "row_no", F.inline(both))
+        parts.append(lines.select("rules", "table", "upload_id", "sheet_no", "row_no", "quantity"))
+    return parts[0].unionByName(parts[1])
 
 
 def split_order_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,14 @@ def test_the_window_check_sees_a_window_without_keys(spark, small_dir):
 def test_fill_down_windows_are_bucketed(spark, small_dir):
     plan = _plan(cleaning.fill_merged_cells(spark, small_dir))
     assert "_bucket" in plan
+
+
+def test_both_quantity_rules_share_one_read_of_each_table(spark, small_dir):
+    plan = _plan(cleaning.coerce_quantities(spark, small_dir))
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_lines_are_not_sorted_before_they_are_dealt_out(spark, small_dir):
+    plan = _plan(cleaning.clean_text_job(spark, small_dir))
+    assert plan.index("SortAggregate") < plan.index("Exchange hashpartitioning")
+    assert "SortAggregate" not in plan[plan.index("Exchange hashpartitioning"):]

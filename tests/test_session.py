@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerloom.session import TARGET_PARTITION_BYTES, scale_conf
+from ledgerloom.session import SHUFFLE_PARTITION_BYTES, TARGET_PARTITION_BYTES, bound_partitions, scale_conf
 
 
 def test_small_input_keeps_every_core_busy():
@@ -17,3 +17,12 @@ def test_large_input_gets_partitions_of_the_target_size():
     assert partitions * TARGET_PARTITION_BYTES >= hundred_tb
     assert partitions == hundred_tb // TARGET_PARTITION_BYTES
     assert conf["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+
+
+def test_merged_partitions_are_small_unless_the_session_has_a_size(spark):
+    session, key = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    bound_partitions(session)
+    assert session.conf.get(key) == str(SHUFFLE_PARTITION_BYTES)
+    session.conf.set(key, "32m")
+    bound_partitions(session)
+    assert session.conf.get(key) == "32m"
