@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType
 
 from ledgerloom.functions import clean_text
 from ledgerloom.operators import cash, corrections, margin, profit, uploads
+from ledgerloom.operators.ordering import ARRIVAL, first_row_per_key
 from ledgerloom.plans.cash_load import CashLoad, load_cash_uploads
 from ledgerloom.plans.common import AS_OF, cash_facts, new_store
 from ledgerloom.sources.raw import RawTables
@@ -156,14 +157,15 @@ def margin_outcomes(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF)
     """(upload_id, target, inserted, skipped, rejected) of the three margin
     loaders over all uploads."""
     raw = RawTables(spark, data_dir)
-    ship_lines = margin.shipment_lines(raw.table("shipment_rows"), raw.uploads)
-    shipments = margin.dedupe_shipments(ship_lines)
-    tx_lines = margin.transaction_lines(raw.table("payout_rows"), raw.uploads, as_of)
-    fine_lines = margin.fine_lines(raw.table("fine_rows"), raw.uploads, as_of)
+    # Counting needs only the keys of a line and its place in the order of arrival.
+    ship_lines = margin.shipment_lines(raw.table("shipment_rows"), raw.uploads).select(*ARRIVAL, "custom_sku", "rejected")
+    tx_lines = margin.transaction_lines(raw.table("payout_rows"), raw.uploads, as_of).select(*ARRIVAL, *margin.TRANSACTION_KEY)
+    fine_lines = margin.fine_lines(raw.table("fine_rows"), raw.uploads, as_of).select(*ARRIVAL, "violation_id")
+    fines = first_row_per_key(fine_lines.filter("violation_id IS NOT NULL"), ["violation_id"])
     return (
-        uploads.outcomes("shipments", ship_lines, shipments, ship_lines.filter(F.col("rejected")))
-        .unionByName(uploads.outcomes("transactions", tx_lines, margin.load_transactions(raw.table("payout_rows"), raw.uploads, as_of)))
-        .unionByName(uploads.outcomes("fines", fine_lines, margin.load_fines(raw.table("fine_rows"), raw.uploads, as_of), fine_lines.filter(F.col("violation_id").isNull())))
+        uploads.outcomes("shipments", ship_lines, margin.dedupe_shipments(ship_lines), ship_lines.filter("rejected"))
+        .unionByName(uploads.outcomes("transactions", tx_lines, first_row_per_key(tx_lines, margin.TRANSACTION_KEY)))
+        .unionByName(uploads.outcomes("fines", fine_lines, fines, fine_lines.filter("violation_id IS NULL")))
     )
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerloom.plans import cash, cleaning, margin, profit
+from ledgerloom.plans import cash, cleaning, jobs, margin, profit
 from ledgerloom.plans.common import cash_facts, margin_facts
 
 JOBS = {
@@ -71,3 +71,7 @@ def test_lines_are_not_sorted_before_they_are_dealt_out(spark, small_dir):
     plan = _plan(cleaning.clean_text_job(spark, small_dir))
     assert plan.index("SortAggregate") < plan.index("Exchange hashpartitioning")
     assert "SortAggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_counting_outcomes_reads_only_keys(spark, small_dir):
+    assert "spec#" not in _plan(jobs.margin_outcomes(spark, small_dir))
