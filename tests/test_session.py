@@ -26,3 +26,14 @@ def test_merged_partitions_are_small_unless_the_session_has_a_size(spark):
     session.conf.set(key, "32m")
     bound_partitions(session)
     assert session.conf.get(key) == "32m"
+
+
+def test_shuffles_over_large_tables_start_with_more_partitions(spark):
+    session, key = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    bound_partitions(session, 1024**2)
+    assert session.conf.get(key, None) is None
+    bound_partitions(session, 10 * 1024**3)
+    assert int(session.conf.get(key)) * SHUFFLE_PARTITION_BYTES >= 2 * 10 * 1024**3
+    most = session.conf.get(key)
+    bound_partitions(session, 1024**2)
+    assert session.conf.get(key) == most
