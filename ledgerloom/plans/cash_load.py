@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import month_start
 from ledgerloom.operators import cash, statements
 from ledgerloom.operators.ordering import earliest_upload_per_key, first_row_per_key
-from ledgerloom.sources.raw import RawTables
+from ledgerloom.sources.raw import POSITION, RawTables
 from ledgerloom.sources.store import Store, in_months, months_of
 
 TARGETS = ("shipments", "transactions", "penalties")
@@ -109,8 +109,9 @@ def _add_shipments(store: Store, raw: RawTables, uploads: DataFrame) -> tuple[Da
 
 
 def _outcomes(target: str, lines: DataFrame, added: DataFrame) -> DataFrame:
-    """(upload_id, target, inserted, skipped, rejected), from one count of each table."""
-    seen = lines.select("upload_id", F.lit(1).alias("line"), F.col("rejected").cast("int").alias("rejected"), F.lit(0).alias("inserted"))
+    """(upload_id, target, inserted, skipped, rejected), from one count of each table.
+    Repeated copies of a file line count once."""
+    seen = lines.select(*POSITION, "rejected").dropDuplicates(POSITION).select("upload_id", F.lit(1).alias("line"), F.col("rejected").cast("int").alias("rejected"), F.lit(0).alias("inserted"))
     kept = added.select("upload_id", F.lit(0).alias("line"), F.lit(0).alias("rejected"), F.lit(1).alias("inserted"))
     counts = seen.unionByName(kept).groupBy("upload_id").agg(*[F.sum(c).alias(c) for c in ("line", "rejected", "inserted")])
     return counts.select(

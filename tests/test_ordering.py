@@ -91,3 +91,12 @@ def test_earliest_upload_keeps_all_lines_of_the_winning_upload(spark):
     df = df.withColumn("uploaded_at", F.to_timestamp("uploaded_at"))
     got = sorted((r.upload_id, r.row_no) for r in earliest_upload_per_key(df, ["key"]).collect())
     assert got == [(7, 2), (9, 2), (9, 3)]
+
+
+def test_earliest_upload_moves_rows_once_and_drops_copies_of_a_line(spark):
+    rows = [("2025-01-01", 9, 1, 2, "k"), ("2025-01-01", 9, 1, 2, "k"), ("2025-01-03", 7, 1, 2, None), ("2025-01-03", 7, 1, 2, None)]
+    df = spark.createDataFrame(rows, "uploaded_at string, upload_id long, sheet_no int, row_no long, key string")
+    first = earliest_upload_per_key(df, ["key"])
+    assert sorted((r.upload_id, r.row_no) for r in first.collect()) == [(7, 2), (9, 2)]
+    plan = earliest_upload_per_key(df, ["key"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
