@@ -54,7 +54,8 @@ def line_hashes(min_chars: int) -> Column:
                 pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["no", "key", "check"])
             )
 
-    return hashes
+    # Marked so, or Spark would run it again for a filter on its result.
+    return hashes.asNondeterministic()
 
 
 def _pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
@@ -168,7 +169,9 @@ def drop_repeated_lines(
     n_dropped = F.greatest(F.coalesce(F.size("drops"), F.lit(0)), F.lit(0))
     # Only texts that lose lines travel to Python.
     changed = F.when(n_dropped > 0, F.col("row")[text_col].cast("binary"))
-    text = F.coalesce(_without(changed, F.col("drops")).cast("string"), F.col("row")[text_col], F.lit(""))
+    # Marked so, or Spark would run it again for a filter on the new text.
+    without = _without.asNondeterministic()
+    text = F.coalesce(without(changed, F.col("drops")).cast("string"), F.col("row")[text_col], F.lit(""))
     columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept]
     return joined.select(
         *columns, F.size(lines).cast("long").alias("n_lines"), n_dropped.cast("long").alias("n_dropped")

@@ -346,7 +346,8 @@ def cutter(length: int, whole_characters: bool = False) -> Callable[..., Column]
             out.append({"left": kept, "n_removed": len(raw) - len(kept), "n_spans": n_spans})
         return pa.array(out, pa.struct([("left", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    return cut
+    # Marked so, or Spark would run it again for a filter on what is left.
+    return cut.asNondeterministic()
 
 
 def _with_clear_ids(rows: DataFrame, text_col: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,6 +43,14 @@ def test_removed_passages_take_only_halved_characters_along(spark):
     assert got == {1: rows[0][1], 2: "\ufffd before  after \ufffd", 3: rows[2][1]}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.without_repeated_lines, corpus_pipeline.without_repeated_passages])
+def test_texts_are_cut_once_each(spark, docs, stage):
+    """A filter on the new text does not make Python cut it a second time."""
+    cut = stage(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    plan = cut._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_the_whole_pipeline_packs_and_cleans_up(spark, texts, docs, tmp_path):
     """Texts without known language all stay; every stage's leftovers go."""
     folder = str(tmp_path / "corpus")
