@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 
@@ -84,6 +85,24 @@ def test_csv_export_keeps_cells_as_they_are(spark, tmp_path):
     assert rows[0][1] == 'a,"b' and rows[1:] == [[str(n), text or ""] for n, text in cells]
 
 
+def test_long_csv_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "PIECE_LINES", 8)
+    texts = ["plain", 'one "quoted"\nword', "\n\n", "a\r\nb", '"', "", "x\n" * 9]
+    rows = [[str(i), texts[i * i % len(texts)]] for i in range(400)]
+    with open(tmp_path / "long.csv", "w", encoding="utf-8-sig", newline="") as out:
+        csv.writer(out, lineterminator="\n").writerows(rows)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = exports.long_csv_lines(spark, str(tmp_path / "long.csv"), 2)
+        text = spark.read.text(str(tmp_path / "long.csv"))
+        assert text.rdd.getNumPartitions() > 5
+        found = {r["line_no"]: [c or "" for c in r["cells"]] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == dict(enumerate(rows, 1))
+
+
 def test_a_total_too_large_for_money_is_unknown_and_stops_nothing(spark):
     # The first quantity is a barcode that slipped into the quantity column.
     columns = "shop string, spu_id string, spec string, name string, quantity bigint, unit_price decimal(18,4), total_amount decimal(18,4)"
