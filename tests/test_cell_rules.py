@@ -67,6 +67,24 @@ def test_workbook_cells_without_a_reference_follow_each_other():
     ]
 
 
+def test_a_folder_of_csv_files_is_read_by_pattern(spark, tmp_path):
+    for name in ("1.csv", "2.csv", "notes.txt", "older/3.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"name\n{name}\n", encoding="utf-8")
+    lines = exports.csv_lines(spark, str(tmp_path), pattern="*.csv").filter("line_no = 2").collect()
+    assert sorted(r["cells"][0] for r in lines) == ["1.csv", "2.csv"]
+
+
+def test_workbook_texts_are_plain_or_formatted():
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    strings = "<si><t>plain</t></si><si><r><t>in </t></r><r><t>runs</t></r></si><si><t/></si><si/>"
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as z:
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{strings}</sst>')
+    with zipfile.ZipFile(data) as z:
+        assert workbooks._shared_strings(z) == ["plain", "in runs", "", ""]
+
+
 def test_csv_export_keeps_the_order_of_the_result(spark, tmp_path):
     result = spark.range(2000).repartition(7).orderBy(F.desc("id"))
     rows = sheets.export_csv(spark, result, str(tmp_path / "out")).collect()
